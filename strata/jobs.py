@@ -22,9 +22,12 @@ from strata.functions import (
 from strata.operators import approx
 from strata.operators.history import current_rows
 from strata.operators.keys import assign_keys
-from strata.plans import checks, gold, marts, silver
-from strata.schemas import RAW, RAW_TABLES
-from strata.sources.tables import read_table
+from strata.plans import checks, gold, incremental, loads, marts, silver
+from strata.schemas import RAW, RAW_TABLES, SILVER
+from strata.session import run_folder
+from strata.sources import extract
+from strata.sources.tables import read_table, replace_table
+from strata.streaming import sales as sales_streams
 
 AS_OF = DEFAULT_AS_OF
 
@@ -379,3 +382,137 @@ def check_text_length(spark: SparkSession, root: str) -> DataFrame:
 
 def check_duplicate_lines(spark: SparkSession, root: str) -> DataFrame:
     return checks.check_duplicate_lines(raw(spark, root, "crm_sales_details"))
+
+
+# --- extract ingest ----------------------------------------------------------
+
+def _parsed(spark, root):
+    return extract.parse_lines(read_table(spark, root, "extract_lines"))
+
+
+def ingest_sales_extract(spark: SparkSession, root: str) -> DataFrame:
+    """Good sales extract lines as typed rows with their file and line."""
+    return extract.typed_rows(_parsed(spark, root), "crm_sales_details", keep_position=True)
+
+
+def ingest_customer_extract(spark: SparkSession, root: str) -> DataFrame:
+    """Good CRM customer extract lines as typed rows with their file and line."""
+    return extract.typed_rows(_parsed(spark, root), "crm_cust_info", keep_position=True)
+
+
+def ingest_location_extract(spark: SparkSession, root: str) -> DataFrame:
+    """Good ERP location extract lines as typed rows with their file and line."""
+    return extract.typed_rows(_parsed(spark, root), "erp_loc_a101", keep_position=True)
+
+
+def ingest_demographics_extract(spark: SparkSession, root: str) -> DataFrame:
+    """Good ERP demographics extract lines as typed rows with their file and line."""
+    return extract.typed_rows(_parsed(spark, root), "erp_cust_az12", keep_position=True)
+
+
+def quarantine_bad_extract_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Bad extract data lines, stored as the quarantine table of a raw load."""
+    bronze_root = run_folder(spark, "quarantine")
+    loads.load_bronze(spark, read_table(spark, root, "extract_lines"), bronze_root)
+    return read_table(spark, bronze_root, loads.QUARANTINE)
+
+
+# --- layer loads -------------------------------------------------------------
+
+def load_bronze(spark: SparkSession, root: str) -> DataFrame:
+    """Load the delivered extract lines into raw tables; per-file counts."""
+    return loads.load_bronze(spark, read_table(spark, root, "extract_lines"), run_folder(spark, "bronze"))
+
+
+def load_silver(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild the six cleaned tables from the raw tables; row count per table."""
+    return loads.load_silver(spark, root, run_folder(spark, "silver"), AS_OF)
+
+
+def build_gold(spark: SparkSession, root: str) -> DataFrame:
+    """Clean the raw tables, then build, write and publish the gold datasets."""
+    work = run_folder(spark, "gold")
+    loads.load_silver(spark, root, f"{work}/silver", AS_OF)
+    return loads.build_gold(spark, f"{work}/silver", f"{work}/gold")
+
+
+def publish_gold_views(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the gold datasets by name; one row per published column."""
+    build_gold(spark, root).collect()
+    return loads.published_columns(spark)
+
+
+def quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Violations per layer, table and rule, stored as a table."""
+    work = run_folder(spark, "quality")
+    loads.load_silver(spark, root, f"{work}/silver", AS_OF)
+    return loads.write_quality_report(spark, root, f"{work}/silver", f"{work}/report", AS_OF)
+
+
+def load_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Audit rows of a raw load of the delivery followed by a cleaned load."""
+    work = run_folder(spark, "audit")
+    audit = loads.Audit()
+    loads.load_bronze(spark, read_table(spark, root, "extract_lines"), f"{work}/bronze", audit)
+    loads.load_silver(spark, root, f"{work}/silver", AS_OF, audit=audit)
+    return audit.frame(spark)
+
+
+def warehouse_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Silver, gold and quality report in dependency order; rows written per stage."""
+    return loads.warehouse_refresh(spark, root, run_folder(spark, "refresh"), AS_OF)
+
+
+def rerun_after_failure(spark: SparkSession, root: str) -> DataFrame:
+    """A cleaned load stopped after three tables, then resumed; row count per table."""
+    silver_root = run_folder(spark, "rerun") + "/silver"
+    loads.load_silver(spark, root, silver_root, AS_OF, tables=loads.SILVER_ORDER[:3])
+    return loads.load_silver(spark, root, silver_root, AS_OF, skip_done=True)
+
+
+def incremental_delivery_append(spark: SparkSession, root: str) -> DataFrame:
+    """The stored raw sales table after appending the delivered sales extract twice."""
+    raw_root = run_folder(spark, "append")
+    replace_table(raw(spark, root, "crm_sales_details"), raw_root, "crm_sales_details")
+    lines = read_table(spark, root, "extract_lines")
+    incremental.append_delivery(spark, lines, raw_root)
+    incremental.append_delivery(spark, lines, raw_root)
+    return read_table(spark, raw_root, "crm_sales_details", RAW["crm_sales_details"])
+
+
+def merge_customer_delivery(spark: SparkSession, root: str) -> DataFrame:
+    """Stored cleaned customers after merging the delivered customer extract twice."""
+    silver_root = run_folder(spark, "merge")
+    incremental.stored_customers(spark, raw(spark, root, "crm_cust_info"), silver_root, AS_OF)
+    new_rows = extract.typed_rows(_parsed(spark, root), "crm_cust_info")
+    incremental.merge_customers(spark, new_rows, silver_root, AS_OF)
+    return incremental.merge_customers(spark, new_rows, silver_root, AS_OF)
+
+
+# --- streams -----------------------------------------------------------------
+
+def stream_silver_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Raw sales cleaned as a stream into an append-only table, run, restarted, read back."""
+    work = run_folder(spark, "stream-silver")
+    for _ in range(2):
+        stream = sales_streams.raw_sales_stream(spark, root, max_files_per_trigger=1)
+        sales_streams.clean_sales_stream(stream, f"{work}/silver_sales", f"{work}/checkpoint", AS_OF)
+    return spark.read.schema(SILVER["crm_sales_details"]).parquet(f"{work}/silver_sales")
+
+
+def stream_sales_by_order_date(spark: SparkSession, root: str) -> DataFrame:
+    """Per order date line count and repaired amount, kept by a restartable stream."""
+    work = run_folder(spark, "stream-by-date")
+    for _ in range(2):
+        stream = sales_streams.raw_sales_stream(spark, root, max_files_per_trigger=1)
+        sales_streams.sales_by_order_date_stream(stream, work, f"{work}/checkpoint", AS_OF)
+    return read_table(spark, work, "sales_by_order_date")
+
+
+def stream_quality_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Running counts of the four sales rules, kept by restartable streams."""
+    work = run_folder(spark, "stream-quality")
+    for _ in range(2):
+        stream = sales_streams.raw_sales_stream(spark, root, max_files_per_trigger=1)
+        sales_streams.quality_count_streams(stream, work, f"{work}/checkpoint")
+    return sales_streams.quality_counts(spark, work)

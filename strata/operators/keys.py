@@ -8,6 +8,8 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.session import shared_dir
+
 _PID = "__key_part"
 _MID = "__key_pos"
 
@@ -29,6 +31,7 @@ def assign_keys(df: DataFrame, order_by: Sequence[Column], name: str,
     makes the call eager.
     """
     spark = df.sparkSession
+    shared_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     tagged = (df.repartitionByRange(n, *order_by)
                 .sortWithinPartitions(*order_by)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -35,8 +36,14 @@ def shared_dir(spark: SparkSession) -> str:
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    if not path and spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no cluster folder; it gets its own scratch folder.
+        path = tempfile.mkdtemp(prefix="strata-")
+        spark.conf.set("spark.checkpoint.dir", path)
     if not path:
         raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
 

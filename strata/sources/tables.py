@@ -43,6 +43,9 @@ class _FS:
     def exists(self, p: str) -> bool:
         return bool(self.fs.exists(self.path(p)))
 
+    def is_dir(self, p: str) -> bool:
+        return self.exists(p) and bool(self.fs.getFileStatus(self.path(p)).isDirectory())
+
     def mkdirs(self, p: str) -> None:
         self.fs.mkdirs(self.path(p))
 
