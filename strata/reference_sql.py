@@ -445,3 +445,181 @@ WHERE bdate < DATE '1924-01-01' OR CAST(bdate AS TIMESTAMP) > {AS_OF_SQL}
 CHECK_DUPLICATE_LINES = """
 SELECT *, count(*) AS copies FROM crm_sales_details GROUP BY ALL HAVING count(*) > 1
 """
+
+
+# --- delivered extract lines ---------------------------------------------------
+
+def _extract_sql() -> str:
+    """CTE ``parsed``: data lines of delivered files with table, fields and first bad reason."""
+    from strata.schemas import RAW, TEXT_LIMIT
+    from pyspark.sql import types as T
+    files = (("cust_info", "crm_cust_info"), ("sales_details", "crm_sales_details"),
+             ("cust_az12", "erp_cust_az12"), ("loc_a101", "erp_loc_a101"))
+    table_case = " ".join(f"WHEN file_name LIKE '%{frag}%' THEN '{t}'" for frag, t in files)
+    reasons = []
+    for _, t in files:
+        fields = RAW[t].fields
+
+        def v(i):
+            return f"NULLIF(f[{i + 1}], '')"
+        ints = [f"({v(i)} IS NOT NULL AND (NOT regexp_full_match({v(i)}, '-?[0-9]+') OR "
+                f"try_cast({v(i)} AS {'BIGINT' if isinstance(fd.dataType, T.LongType) else 'INTEGER'}) IS NULL))"
+                for i, fd in enumerate(fields) if isinstance(fd.dataType, (T.IntegerType, T.LongType))]
+        dates = [f"({v(i)} IS NOT NULL AND (NOT regexp_full_match({v(i)}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') OR "
+                 f"try_strptime({v(i)}, '%Y-%m-%d') IS NULL))"
+                 for i, fd in enumerate(fields) if isinstance(fd.dataType, T.DateType)]
+        texts = [f"coalesce(length({v(i)}) > {TEXT_LIMIT}, false)"
+                 for i, fd in enumerate(fields) if isinstance(fd.dataType, T.StringType)]
+        parts = [f"WHEN len(f) <> {len(fields)} THEN 'field_count'"]
+        if ints:
+            parts.append(f"WHEN {' OR '.join(ints)} THEN 'bad_integer'")
+        if dates:
+            parts.append(f"WHEN {' OR '.join(dates)} THEN 'bad_date'")
+        parts.append(f"WHEN {' OR '.join(texts)} THEN 'too_long'")
+        reasons.append(f"WHEN table_name = '{t}' THEN CASE {' '.join(parts)} END")
+    return f"""
+split_lines AS (
+  SELECT file_name, line_no, line, CASE {table_case} END AS table_name,
+         string_split(regexp_replace(line, '\\r$', ''), ',') AS f
+  FROM extract_lines WHERE line_no > 1),
+parsed AS (
+  SELECT *, CASE {' '.join(reasons)} END AS reason FROM split_lines WHERE table_name IS NOT NULL)
+"""
+
+
+def _typed(table: str, keep_position: bool) -> str:
+    from strata.schemas import RAW
+    from pyspark.sql import types as T
+    cols = []
+    for i, fd in enumerate(RAW[table].fields):
+        v = f"NULLIF(f[{i + 1}], '')"
+        if isinstance(fd.dataType, T.DateType):
+            v = f"CAST(strptime({v}, '%Y-%m-%d') AS DATE)"
+        elif isinstance(fd.dataType, T.LongType):
+            v = f"CAST({v} AS BIGINT)"
+        elif isinstance(fd.dataType, T.IntegerType):
+            v = f"CAST({v} AS INTEGER)"
+        cols.append(f"{v} AS {fd.name}")
+    pos = "file_name, line_no, " if keep_position else ""
+    return f"SELECT {pos}{', '.join(cols)} FROM parsed WHERE table_name = '{table}' AND reason IS NULL"
+
+
+EXTRACT_CTES = _extract_sql()
+
+INGEST_SALES_EXTRACT = _with(EXTRACT_CTES, _typed("crm_sales_details", True))
+INGEST_CUSTOMER_EXTRACT = _with(EXTRACT_CTES, _typed("crm_cust_info", True))
+INGEST_LOCATION_EXTRACT = _with(EXTRACT_CTES, _typed("erp_loc_a101", True))
+INGEST_DEMOGRAPHICS_EXTRACT = _with(EXTRACT_CTES, _typed("erp_cust_az12", True))
+
+QUARANTINE_BAD_EXTRACT_LINES = _with(EXTRACT_CTES, """
+SELECT file_name, line_no, line, reason FROM parsed WHERE reason IS NOT NULL
+""")
+
+LOAD_BRONZE = _with(EXTRACT_CTES, """
+SELECT file_name, table_name, count(*) AS lines_read, count(*) FILTER (WHERE reason IS NULL) AS rows_loaded,
+       count(*) FILTER (WHERE reason IS NOT NULL) AS rows_rejected
+FROM parsed GROUP BY 1, 2
+""")
+
+STREAM_DELIVERY_INGEST = LOAD_BRONZE
+
+INCREMENTAL_DELIVERY_APPEND = _with(EXTRACT_CTES, f"""
+SELECT * FROM crm_sales_details
+UNION ALL
+{_typed("crm_sales_details", False)}
+""")
+
+MERGE_CUSTOMER_DELIVERY = _with(EXTRACT_CTES + ",\n" + SILVER_CTES.replace(
+    "FROM crm_cust_info WHERE cst_id IS NOT NULL",
+    "FROM (SELECT * FROM crm_cust_info UNION ALL " + _typed("crm_cust_info", False)
+    + ") WHERE cst_id IS NOT NULL"), "SELECT * FROM s_customers")
+
+# --- loads and reports ------------------------------------------------------------
+
+LOAD_SILVER = _with(SILVER_CTES, """
+SELECT 'crm_cust_info' AS table_name, count(*) AS row_count FROM s_customers
+UNION ALL SELECT 'crm_prd_info', count(*) FROM s_products
+UNION ALL SELECT 'crm_sales_details', count(*) FROM s_sales
+UNION ALL SELECT 'erp_cust_az12', count(*) FROM s_demographics
+UNION ALL SELECT 'erp_loc_a101', count(*) FROM s_locations
+UNION ALL SELECT 'erp_px_cat_g1v2', count(*) FROM s_categories
+""")
+
+RERUN_AFTER_FAILURE = LOAD_SILVER
+
+BUILD_GOLD = _with(GOLD_CTES, """
+SELECT 'dim_customers' AS dataset_name, count(*) AS row_count FROM d_customers
+UNION ALL SELECT 'dim_products', count(*) FROM d_products
+UNION ALL SELECT 'fact_sales', count(*) FROM f_sales
+""")
+
+
+def _layer_report(layer: str, cust: str, prd: str, sales: str, demo: str) -> str:
+    bad_key = "({0} <= 0 OR length(CAST({0} AS VARCHAR)) <> 8 OR {0} < 19000101 OR {0} > 20500101)"
+    rows = [
+        f"SELECT '{layer}' AS layer, 'crm_cust_info' AS table_name, 'customer_key' AS rule, "
+        f"(SELECT count(*) FROM (SELECT cst_id FROM {cust} GROUP BY cst_id "
+        f"HAVING count(*) > 1 OR cst_id IS NULL)) AS violations",
+        f"SELECT '{layer}', 'crm_cust_info', 'untrimmed_names', count(*) FILTER (WHERE "
+        f"cst_firstname <> trim(cst_firstname, ' ') OR cst_lastname <> trim(cst_lastname, ' ')) FROM {cust}",
+        f"SELECT '{layer}', 'crm_prd_info', 'product_key', (SELECT count(*) FROM (SELECT prd_id FROM {prd} "
+        f"GROUP BY prd_id HAVING count(*) > 1 OR prd_id IS NULL))",
+        f"SELECT '{layer}', 'crm_prd_info', 'product_cost', count(*) FILTER (WHERE prd_cost IS NULL OR prd_cost < 0) "
+        f"FROM {prd}",
+        f"SELECT '{layer}', 'crm_prd_info', 'product_dates', count(*) FILTER (WHERE prd_end_dt < prd_start_dt) "
+        f"FROM {prd}",
+        f"SELECT '{layer}', 'crm_sales_details', 'sales_date_order', count(*) FILTER (WHERE "
+        f"sls_order_dt > sls_ship_dt OR sls_order_dt > sls_due_dt) FROM {sales}",
+        f"SELECT '{layer}', 'crm_sales_details', 'sales_measures', (SELECT count(*) FROM (SELECT DISTINCT "
+        f"sls_sales, sls_quantity, sls_price FROM {sales} WHERE {_BAD_TRIPLE}))",
+        f"SELECT '{layer}', 'erp_cust_az12', 'birthdate_range', count(*) FILTER (WHERE bdate < DATE '1924-01-01' "
+        f"OR CAST(bdate AS TIMESTAMP) > {AS_OF_SQL}) FROM {demo}",
+    ]
+    if layer == "bronze":
+        for col, rule in (("sls_order_dt", "order_date_keys"), ("sls_ship_dt", "ship_date_keys"),
+                          ("sls_due_dt", "due_date_keys")):
+            rows.append(f"SELECT '{layer}', 'crm_sales_details', '{rule}', count(*) FILTER (WHERE "
+                        f"{bad_key.format(col)}) FROM {sales}")
+    else:
+        rows.append(f"SELECT '{layer}', 'erp_loc_a101', 'location_orphans', (SELECT count(*) FROM (SELECT DISTINCT "
+                    f"cid FROM s_locations l WHERE cid IS NOT NULL AND NOT EXISTS (SELECT 1 FROM s_customers c "
+                    f"WHERE {_fold('c.cst_key')} = {_fold('l.cid')})))")
+    return "\nUNION ALL\n".join(rows)
+
+
+QUALITY_REPORT = _with(SILVER_CTES, _layer_report(
+    "bronze", "crm_cust_info", "crm_prd_info", "crm_sales_details", "erp_cust_az12")
+    + "\nUNION ALL\n" + _layer_report("silver", "s_customers", "s_products", "s_sales", "s_demographics"))
+
+WAREHOUSE_REFRESH = _with(GOLD_CTES, f"""
+SELECT 'silver' AS stage, table_name AS name, row_count FROM (
+  SELECT 'crm_cust_info' AS table_name, count(*) AS row_count FROM s_customers
+  UNION ALL SELECT 'crm_prd_info', count(*) FROM s_products
+  UNION ALL SELECT 'crm_sales_details', count(*) FROM s_sales
+  UNION ALL SELECT 'erp_cust_az12', count(*) FROM s_demographics
+  UNION ALL SELECT 'erp_loc_a101', count(*) FROM s_locations
+  UNION ALL SELECT 'erp_px_cat_g1v2', count(*) FROM s_categories)
+UNION ALL SELECT 'gold', 'dim_customers', count(*) FROM d_customers
+UNION ALL SELECT 'gold', 'dim_products', count(*) FROM d_products
+UNION ALL SELECT 'gold', 'fact_sales', count(*) FROM f_sales
+UNION ALL SELECT 'quality', 'quality_report', CAST(20 AS BIGINT)
+""")
+
+# --- streams -------------------------------------------------------------------------
+
+STREAM_SILVER_SALES = SILVER_SALES
+
+STREAM_SALES_BY_ORDER_DATE = _with(SILVER_CTES, """
+SELECT sls_order_dt AS order_date, count(*) AS line_count, CAST(sum(sls_sales) AS BIGINT) AS sales_amount
+FROM s_sales GROUP BY 1
+""")
+
+STREAM_QUALITY_COUNTS = f"""
+SELECT 'order_date_key' AS rule, count(*) FILTER (WHERE sls_order_dt <= 0 OR length(CAST(sls_order_dt AS VARCHAR)) <> 8
+       OR sls_order_dt < 19000101 OR sls_order_dt > 20500101) AS violations FROM crm_sales_details
+UNION ALL SELECT 'date_order', count(*) FILTER (WHERE sls_order_dt > sls_ship_dt OR sls_order_dt > sls_due_dt)
+  FROM crm_sales_details
+UNION ALL SELECT 'measures', count(*) FILTER (WHERE {_BAD_TRIPLE}) FROM crm_sales_details
+UNION ALL SELECT 'duplicate_line', (SELECT count(*) FROM crm_sales_details)
+                                   - (SELECT count(*) FROM (SELECT DISTINCT * FROM crm_sales_details))
+"""

@@ -64,6 +64,22 @@ PAIRS = {
     "check_orphan_locations_null_aware": ref.CHECK_ORPHAN_LOCATIONS_NULL_AWARE,
     "check_birthdate_range": ref.CHECK_BIRTHDATE_RANGE,
     "check_duplicate_lines": ref.CHECK_DUPLICATE_LINES,
+    "ingest_sales_extract": ref.INGEST_SALES_EXTRACT,
+    "ingest_customer_extract": ref.INGEST_CUSTOMER_EXTRACT,
+    "ingest_location_extract": ref.INGEST_LOCATION_EXTRACT,
+    "ingest_demographics_extract": ref.INGEST_DEMOGRAPHICS_EXTRACT,
+    "quarantine_bad_extract_lines": ref.QUARANTINE_BAD_EXTRACT_LINES,
+    "load_bronze": ref.LOAD_BRONZE,
+    "incremental_delivery_append": ref.INCREMENTAL_DELIVERY_APPEND,
+    "merge_customer_delivery": ref.MERGE_CUSTOMER_DELIVERY,
+    "load_silver": ref.LOAD_SILVER,
+    "rerun_after_failure": ref.RERUN_AFTER_FAILURE,
+    "build_gold": ref.BUILD_GOLD,
+    "quality_report": ref.QUALITY_REPORT,
+    "warehouse_refresh": ref.WAREHOUSE_REFRESH,
+    "stream_silver_sales": ref.STREAM_SILVER_SALES,
+    "stream_sales_by_order_date": ref.STREAM_SALES_BY_ORDER_DATE,
+    "stream_quality_counts": ref.STREAM_QUALITY_COUNTS,
 }
 
 
