@@ -110,12 +110,26 @@ def int_to_date(c: Column | str, strict: bool = False) -> Column:
 
     Zero, NULL, a decimal text (minus sign included) of other than eight
     characters, or eight digits that are not a calendar date give NULL.  No
-    range test applies.  With ``strict=True`` an eight-character value that
-    is not a date raises instead.
+    range test applies.  The date is assembled arithmetically (year, month
+    and day by integer division, the day checked against the month's last
+    day), which avoids running a text parser on every value.  With
+    ``strict=True`` an eight-character value that is not a date raises
+    instead.
     """
-    s = _col(c).cast("string")
-    parse = F.to_date(s, "yyyyMMdd") if strict else F.try_to_date(s, "yyyyMMdd")
-    return F.when((_col(c) != 0) & (F.length(s) == 8), parse)
+    v = _col(c)
+    year = F.call_function("div", v, F.lit(10000))
+    month = F.pmod(F.call_function("div", v, F.lit(100)), F.lit(100))
+    day = F.pmod(v, F.lit(100))
+    eight = (v >= 10000000) & (v <= 99999999)
+    first = F.make_date(year, month, F.lit(1))
+    in_month = (month >= 1) & (month <= 12)
+    valid = F.when(eight & in_month, (day >= 1) & (day <= F.dayofmonth(F.last_day(first))))
+    parsed = F.date_add(first, (day - 1).cast("int"))
+    if strict:
+        bad = F.raise_error(F.concat(F.lit("not a yyyyMMdd date: "), v.cast("string")))
+        return F.when(~eight | (v == 0), F.lit(None).cast("date")).when(valid, parsed).otherwise(
+            bad.cast("date"))
+    return F.when(valid, parsed)
 
 
 def null_after(c: Column | str, as_of: datetime | date) -> Column:
