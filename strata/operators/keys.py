@@ -5,6 +5,7 @@ from __future__ import annotations
 from itertools import accumulate
 from typing import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,17 +28,23 @@ def assign_keys(df: DataFrame, order_by: Sequence[Column], name: str,
     reach the driver, where their prefix sums become each partition's offset.
 
     Rows that tie on the whole order land in one partition; the result does
-    not depend on where the bounds fall, only on the order.  The checkpoint
-    makes the call eager.
+    not depend on where the bounds fall, only on the order.  The input is
+    persisted while the bounds are sampled and the checkpoint is written, so
+    the plan feeding it runs once; a lost cached block is recomputed from
+    its lineage.  The checkpoint makes the call eager.
     """
     spark = df.sparkSession
     shared_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tagged = (df.repartitionByRange(n, *order_by)
-                .sortWithinPartitions(*order_by)
-                .withColumn(_PID, F.spark_partition_id())
-                .withColumn(_MID, F.monotonically_increasing_id())
-                .checkpoint(eager=True))
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        tagged = (source.repartitionByRange(n, *order_by)
+                        .sortWithinPartitions(*order_by)
+                        .withColumn(_PID, F.spark_partition_id())
+                        .withColumn(_MID, F.monotonically_increasing_id())
+                        .checkpoint(eager=True))
+    finally:
+        source.unpersist()
     counts = dict(tagged.groupBy(_PID).count().collect())
     pids = sorted(counts)
     starts = [0] + list(accumulate(counts[p] for p in pids))[:-1]

@@ -21,12 +21,14 @@ def table_path(root: str, name: str) -> str:
 
 def read_table(spark: SparkSession, root: str, name: str,
                schema: T.StructType | None = None) -> DataFrame:
-    """Read table ``name`` under ``root``; with ``schema``, select and cast its columns by name."""
-    df = spark.read.parquet(table_path(root, name))
-    if schema is not None:
-        from pyspark.sql import functions as F
-        df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-    return df
+    """Read table ``name`` under ``root``.
+
+    With ``schema`` the declared columns are read by name (no schema
+    inference pass over file footers) and returned in declared order.
+    """
+    if schema is None:
+        return spark.read.parquet(table_path(root, name))
+    return spark.read.schema(schema).parquet(table_path(root, name))
 
 
 class _FS:
