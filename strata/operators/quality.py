@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import date, datetime
 from functools import reduce
-from typing import Iterable, Sequence
+from typing import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,19 +45,22 @@ def untrimmed(df: DataFrame, cols: Sequence[str], side: str = "both") -> DataFra
 
 
 def value_counts(df: DataFrame, table: str, cols: Sequence[str],
-                 keep: Column | None = None) -> DataFrame:
+                 keep: Callable[[Column], Column] | None = None) -> DataFrame:
     """``(table_name, column_name, value, row_count)`` for each distinct value.
 
     All columns are counted in one scan: the row is unpivoted into
-    ``(column_name, value)`` pairs, optionally filtered by ``keep`` (an
-    expression over ``value``), and counted with partial aggregation.
-    NULL is a value of its own.
+    ``(column_name, value)`` pairs and counted with partial aggregation.
+    NULL is a value of its own.  ``keep`` maps a column to a predicate; with
+    it, rows where no column qualifies are dropped before the unpivot, and
+    pairs that do not qualify after it, so clean rows are never expanded.
     """
+    if keep is not None:
+        df = df.filter(_any(keep(F.col(c)) for c in cols))
     pairs = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
         for c in cols])).alias("p")).select("p.column_name", "p.value")
     if keep is not None:
-        pairs = pairs.filter(keep)
+        pairs = pairs.filter(keep(F.col("value")))
     return (pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("row_count"))
                  .select(F.lit(table).alias("table_name"), "column_name", "value", "row_count"))
 
@@ -135,7 +138,7 @@ def out_of_range(col: str, lo: date, as_of: datetime | date) -> Column:
 
 def long_text(df: DataFrame, table: str, cols: Sequence[str], limit: int = 50) -> DataFrame:
     """``(table_name, column_name, value, char_length, row_count)`` of values over ``limit`` characters."""
-    counted = value_counts(df, table, cols, keep=F.length("value") > limit)
+    counted = value_counts(df, table, cols, keep=lambda c: F.length(c) > limit)
     return counted.select("table_name", "column_name", "value",
                           F.length("value").alias("char_length"), "row_count")
 

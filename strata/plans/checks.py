@@ -61,7 +61,7 @@ def check_lookup_keys(demographics: DataFrame, locations: DataFrame, categories:
 
 def check_whitespace(tables: dict[str, DataFrame]) -> DataFrame:
     """Distinct padded text values of the reviewed columns, with row counts."""
-    return _union([q.value_counts(tables[t], t, cols, keep=q.padded("value"))
+    return _union([q.value_counts(tables[t], t, cols, keep=q.padded)
                    for t, cols in WHITESPACE_COLUMNS.items()])
 
 

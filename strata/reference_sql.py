@@ -623,3 +623,15 @@ UNION ALL SELECT 'measures', count(*) FILTER (WHERE {_BAD_TRIPLE}) FROM crm_sale
 UNION ALL SELECT 'duplicate_line', (SELECT count(*) FROM crm_sales_details)
                                    - (SELECT count(*) FROM (SELECT DISTINCT * FROM crm_sales_details))
 """
+
+
+def _text_length_sql() -> str:
+    from strata.schemas import RAW, TEXT_LIMIT
+    parts = [f"SELECT '{t}' AS table_name, '{f.name}' AS column_name, {f.name} AS value FROM {t}"
+             for t, schema in RAW.items() for f in schema.fields if f.dataType.typeName() == "string"]
+    return (f"SELECT table_name, column_name, value, CAST(length(value) AS INTEGER) AS char_length, "
+            f"count(*) AS row_count FROM (\n  " + "\n  UNION ALL ".join(parts)
+            + f")\nWHERE length(value) > {TEXT_LIMIT}\nGROUP BY 1, 2, 3\n")
+
+
+CHECK_TEXT_LENGTH = _text_length_sql()

@@ -64,6 +64,7 @@ PAIRS = {
     "check_orphan_locations_null_aware": ref.CHECK_ORPHAN_LOCATIONS_NULL_AWARE,
     "check_birthdate_range": ref.CHECK_BIRTHDATE_RANGE,
     "check_duplicate_lines": ref.CHECK_DUPLICATE_LINES,
+    "check_text_length": ref.CHECK_TEXT_LENGTH,
     "ingest_sales_extract": ref.INGEST_SALES_EXTRACT,
     "ingest_customer_extract": ref.INGEST_CUSTOMER_EXTRACT,
     "ingest_location_extract": ref.INGEST_LOCATION_EXTRACT,
