@@ -516,3 +516,15 @@ def stream_quality_counts(spark: SparkSession, root: str) -> DataFrame:
         stream = sales_streams.raw_sales_stream(spark, root, max_files_per_trigger=1)
         sales_streams.quality_count_streams(stream, work, f"{work}/checkpoint")
     return sales_streams.quality_counts(spark, work)
+
+
+# --- added marts -------------------------------------------------------------
+
+def customer_attribute_history(spark: SparkSession, root: str) -> DataFrame:
+    """Type-2 history of each CRM customer's cleaned attributes by create date."""
+    return silver.customer_attribute_history(raw(spark, root, "crm_cust_info"))
+
+
+def shipping_delay_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Per order year: lines, mean and longest days to ship, lines shipped after due."""
+    return marts.shipping_delay_by_year(_silver(spark, root, "crm_sales_details"))

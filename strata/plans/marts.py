@@ -123,3 +123,20 @@ def sales_product_version_at_order(sales: DataFrame, products: DataFrame) -> Dat
     matched = versions_at(sales, "sls_prd_key", "sls_order_dt", products, "prd_key",
                           "prd_start_dt", "prd_end_dt", ["prd_id", "cat_id"])
     return matched.select("sls_ord_num", "sls_prd_key", "sls_order_dt", "prd_id", "cat_id")
+
+
+def shipping_delay_by_year(sales: DataFrame) -> DataFrame:
+    """Per order year: lines with both dates, mean and longest days to ship, lines shipped after due.
+
+    Reads cleaned sales lines directly; no dimension is needed, so there is
+    one partial-then-final aggregation and no join.
+    """
+    days = F.datediff("sls_ship_dt", "sls_order_dt")
+    lines = sales.filter(F.col("sls_order_dt").isNotNull() & F.col("sls_ship_dt").isNotNull())
+    return (lines.groupBy(F.year("sls_order_dt").alias("order_year"))
+                 .agg(F.count(F.lit(1)).alias("line_count"),
+                      F.avg(days).alias("avg_ship_days"),
+                      F.max(days).alias("max_ship_days"),
+                      F.count_if(F.col("sls_ship_dt") > F.col("sls_due_dt")).alias("shipped_after_due"))
+                 .select(F.col("order_year").cast("int"), "line_count", "avg_ship_days",
+                         F.col("max_ship_days").cast("int"), "shipped_after_due"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions import (
@@ -141,3 +141,27 @@ SILVER_BUILDS = {
     "erp_loc_a101": silver_locations,
     "erp_px_cat_g1v2": silver_categories,
 }
+
+
+
+def customer_attribute_history(raw: DataFrame) -> DataFrame:
+    """Type-2 history of each customer id: one row per distinct raw version.
+
+    Exact repeats collapse into one version.  Versions of an id are ordered
+    oldest first (NULL create dates first), ties in the reverse of the
+    newest-row order, so the last version is the row the cleaned customer
+    table keeps (``is_current``).  A version is valid from its create date
+    to the day before the next version's; the last one is open-ended.
+    Attributes are shown cleaned: names trimmed, codes decoded.
+    """
+    versions = raw.filter(F.col("cst_id").isNotNull()).distinct()
+    order = [F.col("cst_create_date").asc_nulls_first()] + [F.col(c).desc_nulls_last() for c in CUSTOMER_TIEBREAK]
+    w = Window.partitionBy("cst_id").orderBy(*order)
+    return versions.select(
+        "cst_id", "cst_key",
+        trim_spaces("cst_firstname").alias("first_name"), trim_spaces("cst_lastname").alias("last_name"),
+        decode("cst_marital_status", MARITAL_STATUS).alias("marital_status"),
+        decode("cst_gndr", CRM_GENDER).alias("gender"),
+        F.col("cst_create_date").alias("valid_from"),
+        F.date_sub(F.lead("cst_create_date").over(w), 1).alias("valid_to"),
+        F.lead(F.lit(1)).over(w).isNull().alias("is_current"))

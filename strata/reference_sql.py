@@ -635,3 +635,26 @@ def _text_length_sql() -> str:
 
 
 CHECK_TEXT_LENGTH = _text_length_sql()
+
+
+# --- added marts ------------------------------------------------------------------
+
+_HISTORY_ORDER = ("cst_create_date ASC NULLS FIRST, cst_key DESC NULLS LAST, cst_firstname DESC NULLS LAST, "
+                  "cst_lastname DESC NULLS LAST, cst_marital_status DESC NULLS LAST, cst_gndr DESC NULLS LAST")
+
+CUSTOMER_ATTRIBUTE_HISTORY = f"""
+WITH versions AS (SELECT DISTINCT * FROM crm_cust_info WHERE cst_id IS NOT NULL)
+SELECT cst_id, cst_key, trim(cst_firstname, ' ') AS first_name, trim(cst_lastname, ' ') AS last_name,
+       {_marital('cst_marital_status')} AS marital_status, {_crm_gender('cst_gndr')} AS gender,
+       cst_create_date AS valid_from,
+       lead(cst_create_date) OVER (PARTITION BY cst_id ORDER BY {_HISTORY_ORDER}) - 1 AS valid_to,
+       lead(1) OVER (PARTITION BY cst_id ORDER BY {_HISTORY_ORDER}) IS NULL AS is_current
+FROM versions
+"""
+
+SHIPPING_DELAY_BY_YEAR = _with(SILVER_CTES, """
+SELECT CAST(year(sls_order_dt) AS INTEGER) AS order_year, count(*) AS line_count,
+       avg(sls_ship_dt - sls_order_dt) AS avg_ship_days, CAST(max(sls_ship_dt - sls_order_dt) AS INTEGER)
+       AS max_ship_days, count(*) FILTER (WHERE sls_ship_dt > sls_due_dt) AS shipped_after_due
+FROM s_sales WHERE sls_order_dt IS NOT NULL AND sls_ship_dt IS NOT NULL GROUP BY 1
+""")

@@ -65,6 +65,8 @@ PAIRS = {
     "check_birthdate_range": ref.CHECK_BIRTHDATE_RANGE,
     "check_duplicate_lines": ref.CHECK_DUPLICATE_LINES,
     "check_text_length": ref.CHECK_TEXT_LENGTH,
+    "customer_attribute_history": ref.CUSTOMER_ATTRIBUTE_HISTORY,
+    "shipping_delay_by_year": ref.SHIPPING_DELAY_BY_YEAR,
     "ingest_sales_extract": ref.INGEST_SALES_EXTRACT,
     "ingest_customer_extract": ref.INGEST_CUSTOMER_EXTRACT,
     "ingest_location_extract": ref.INGEST_LOCATION_EXTRACT,
