@@ -7,6 +7,8 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.operators.windows import within_keys
+
 
 def _cols(cs: Sequence[Column | str]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cs]
@@ -31,7 +33,8 @@ def keep_latest(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column],
         for k in keys:
             df = df.filter(F.col(k).isNotNull())
     tmp = "__version_rank"
-    return rank_versions(df, keys, order_by, tmp).filter(F.col(tmp) == 1).drop(tmp)
+    w = Window.partitionBy(*_cols(keys)).orderBy(*order_by)
+    return df.withColumn(tmp, F.row_number().over(w)).filter(F.col(tmp) == 1).drop(tmp)
 
 
 def newest_first(date_col: str, tiebreak: Sequence[str] = ()) -> list[Column]:
@@ -47,10 +50,12 @@ def derive_validity(df: DataFrame, key: Column, start: str, order: Sequence[Colu
     ``order`` starts.  The last version of a key, or one followed by a NULL
     start, gets a NULL (open) end.  Any end date the source states is ignored.
     """
-    w = Window.partitionBy(key).orderBy(*order)
     start_date = F.col(start).cast("date")
-    return (df.withColumn(start_name, start_date)
-              .withColumn(end_name, F.date_sub(F.lead(start_date).over(w), 1)))
+    keyed = df.withColumn("__version_key", key)
+    ranged = within_keys(keyed, ["__version_key"], order, leads={"__next_start": start_date})
+    return (ranged.withColumn(start_name, start_date)
+                  .withColumn(end_name, F.date_sub(F.col("__next_start"), 1))
+                  .drop("__version_key", "__next_start"))
 
 
 def current_rows(df: DataFrame, end: str = "end_date") -> DataFrame:

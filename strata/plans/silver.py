@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions import (
@@ -20,6 +20,7 @@ from strata.functions import (
     standardize, strip_chars, strip_prefix, trim_spaces,
 )
 from strata.operators.history import derive_validity, keep_latest, newest_first, rank_versions
+from strata.operators.windows import within_keys
 from strata.schemas import SILVER
 
 CUSTOMER_TIEBREAK = ("cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr")
@@ -156,12 +157,12 @@ def customer_attribute_history(raw: DataFrame) -> DataFrame:
     """
     versions = raw.filter(F.col("cst_id").isNotNull()).distinct()
     order = [F.col("cst_create_date").asc_nulls_first()] + [F.col(c).desc_nulls_last() for c in CUSTOMER_TIEBREAK]
-    w = Window.partitionBy("cst_id").orderBy(*order)
-    return versions.select(
+    ranged = within_keys(versions, ["cst_id"], order, leads={"__next": F.col("cst_create_date")},
+                         last="is_current")
+    return ranged.select(
         "cst_id", "cst_key",
         trim_spaces("cst_firstname").alias("first_name"), trim_spaces("cst_lastname").alias("last_name"),
         decode("cst_marital_status", MARITAL_STATUS).alias("marital_status"),
         decode("cst_gndr", CRM_GENDER).alias("gender"),
         F.col("cst_create_date").alias("valid_from"),
-        F.date_sub(F.lead("cst_create_date").over(w), 1).alias("valid_to"),
-        F.lead(F.lit(1)).over(w).isNull().alias("is_current"))
+        F.date_sub(F.col("__next"), 1).alias("valid_to"), "is_current")
