@@ -13,6 +13,7 @@ from strata.session import shared_dir
 
 _PID = "__key_part"
 _MID = "__key_pos"
+_TIE = "__key_tie"
 
 
 def assign_keys(df: DataFrame, order_by: Sequence[Column], name: str,
@@ -27,8 +28,9 @@ def assign_keys(df: DataFrame, order_by: Sequence[Column], name: str,
     partitioning.  Only the partition counts -- one number per partition --
     reach the driver, where their prefix sums become each partition's offset.
 
-    Rows that tie on the whole order land in one partition; the result does
-    not depend on where the bounds fall, only on the order.  The input is
+    The result does not depend on where the bounds fall, only on the order;
+    rows that tie on the whole order are equal and may take their keys in
+    any order.  The input is
     persisted while the bounds are sampled and the checkpoint is written, so
     the plan feeding it runs once; a lost cached block is recomputed from
     its lineage.  The checkpoint makes the call eager.
@@ -36,10 +38,12 @@ def assign_keys(df: DataFrame, order_by: Sequence[Column], name: str,
     spark = df.sparkSession
     shared_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    # The random last sort key spreads rows that tie on the whole order (exact
+    # repeats, which are interchangeable) over several partitions.
+    source = df.withColumn(_TIE, F.rand(13)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        tagged = (source.repartitionByRange(n, *order_by)
-                        .sortWithinPartitions(*order_by)
+        tagged = (source.repartitionByRange(n, *order_by, F.col(_TIE))
+                        .sortWithinPartitions(*order_by, F.col(_TIE))
                         .withColumn(_PID, F.spark_partition_id())
                         .withColumn(_MID, F.monotonically_increasing_id())
                         .checkpoint(eager=True))
