@@ -132,9 +132,19 @@ def int_to_date(c: Column | str, strict: bool = False) -> Column:
     return F.when(valid, parsed)
 
 
+def last_date_on_or_before(as_of: datetime | date) -> date:
+    """The last calendar date whose midnight is not after ``as_of``.
+
+    A date column compared with this date gives the same answer as comparing
+    its midnight with ``as_of``, and the comparison stays a plain date
+    predicate that Parquet scans can push down.
+    """
+    return as_of.date() if isinstance(as_of, datetime) else as_of
+
+
 def null_after(c: Column | str, as_of: datetime | date) -> Column:
-    """Blank out values later than ``as_of``; earlier and equal values stay."""
-    return F.when(_col(c).cast("timestamp_ntz") <= F.lit(as_of).cast("timestamp_ntz"), _col(c))
+    """Blank out dates later than ``as_of``; earlier and equal values stay."""
+    return F.when(_col(c) <= F.lit(last_date_on_or_before(as_of)), _col(c))
 
 
 def prefer(c: Column | str, *fallbacks: Column | str, missing: str = MISSING) -> Column:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions import fold_key, repaired_measures
+from strata.functions.clean import last_date_on_or_before
 
 
 def _any(conds: Iterable[Column]) -> Column:
@@ -131,9 +132,9 @@ def orphans(child: DataFrame, child_key: str, parent: DataFrame, parent_key: str
 
 
 def out_of_range(col: str, lo: date, as_of: datetime | date) -> Column:
-    """Predicate: ``col`` lies before ``lo`` or after ``as_of``."""
+    """Predicate: the date ``col`` lies before ``lo`` or after ``as_of``."""
     c = F.col(col)
-    return (c < F.lit(lo)) | (c.cast("timestamp_ntz") > F.lit(as_of).cast("timestamp_ntz"))
+    return (c < F.lit(lo)) | (c > F.lit(last_date_on_or_before(as_of)))
 
 
 def long_text(df: DataFrame, table: str, cols: Sequence[str], limit: int = 50) -> DataFrame:

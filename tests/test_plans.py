@@ -34,3 +34,8 @@ def test_no_python_and_no_single_partition_window(spark, name):
 def test_scan_prunes_columns(spark):
     plan = plan_of(jobs.check_cost(spark, data_dir("sf0.001")))
     assert "ReadSchema: struct<prd_id:bigint,prd_key:string,prd_cost:int>" in plan
+
+
+def test_birthdate_range_filter_reaches_the_scan(spark):
+    plan = plan_of(jobs.check_birthdate_range(spark, data_dir("sf0.001")))
+    assert "PushedFilters: [IsNotNull(bdate), Or(LessThan(bdate,1924-01-01),GreaterThan(bdate,2026-01-01))]" in plan
