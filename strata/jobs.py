@@ -528,3 +528,8 @@ def customer_attribute_history(spark: SparkSession, root: str) -> DataFrame:
 def shipping_delay_by_year(spark: SparkSession, root: str) -> DataFrame:
     """Per order year: lines, mean and longest days to ship, lines shipped after due."""
     return marts.shipping_delay_by_year(_silver(spark, root, "crm_sales_details"))
+
+
+def late_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Orders dated before an order with a smaller order number, with the gap in days."""
+    return marts.late_orders(_silver(spark, root, "crm_sales_details"))

@@ -128,3 +128,35 @@ def within_keys(df: DataFrame, keys: Sequence[str], order: Sequence[Column], ran
         return cold.unionByName(warm)
     finally:
         flagged.unpersist()
+
+
+def running_max_before(df: DataFrame, order: Sequence[Column], value: str, name: str,
+                       partitions: int | None = None) -> DataFrame:
+    """Add ``name``: the largest ``value`` over all rows strictly earlier in a global ``order``.
+
+    A window over the whole table would run in one task.  Here rows are
+    range-partitioned on the order and checkpointed; each partition's
+    maximum (one row per partition) gives, by a running maximum over those
+    few rows, the maximum of all earlier partitions, and a window inside
+    each balanced partition adds the earlier rows of the same partition.
+    ``order`` must be total (ties would make "earlier" ambiguous).  NULL
+    values are ignored; the first row gets NULL.
+    """
+    spark = df.sparkSession
+    shared_dir(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tagged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+                .withColumn(_PID, F.spark_partition_id())
+                .withColumn(_POS, F.monotonically_increasing_id())
+                .checkpoint(eager=True))
+    per_part = tagged.groupBy(_PID).agg(F.max(value).alias("__part_max"))
+    # One row per partition, so this window over all of them is small.
+    before = per_part.select(
+        F.col(_PID).alias("__p"),
+        F.max("__part_max").over(Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1))
+        .alias("__earlier_parts"))
+    inside = F.max(value).over(Window.partitionBy(_PID).orderBy(_POS).rowsBetween(Window.unboundedPreceding, -1))
+    local = tagged.withColumn("__earlier_rows", inside)
+    joined = local.join(F.broadcast(before), local[_PID] == before["__p"], "inner")
+    return joined.select(*[local[c] for c in df.columns],
+                         F.greatest(F.col("__earlier_parts"), F.col("__earlier_rows")).alias(name))

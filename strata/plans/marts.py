@@ -140,3 +140,21 @@ def shipping_delay_by_year(sales: DataFrame) -> DataFrame:
                       F.count_if(F.col("sls_ship_dt") > F.col("sls_due_dt")).alias("shipped_after_due"))
                  .select(F.col("order_year").cast("int"), "line_count", "avg_ship_days",
                          F.col("max_ship_days").cast("int"), "shipped_after_due"))
+
+
+def late_orders(sales: DataFrame) -> DataFrame:
+    """Orders placed before an order with a smaller order number: late arrivals.
+
+    Each order's date is its earliest non-NULL cleaned line date.  An order
+    is late when that date is earlier than the latest date of any order with
+    a smaller order number; ``days_late`` is the gap.  Order numbers compare
+    as text (fixed-width numbers).  The running maximum over all earlier
+    orders is computed across balanced range partitions, not in one task.
+    """
+    from strata.operators.windows import running_max_before
+    orders = (sales.filter(F.col("sls_ord_num").isNotNull() & F.col("sls_order_dt").isNotNull())
+                   .groupBy("sls_ord_num").agg(F.min("sls_order_dt").alias("order_date")))
+    ranged = running_max_before(orders, [F.col("sls_ord_num").asc()], "order_date", "latest_earlier_order_date")
+    return (ranged.filter(F.col("order_date") < F.col("latest_earlier_order_date"))
+                  .select("sls_ord_num", "order_date", "latest_earlier_order_date",
+                          F.datediff("latest_earlier_order_date", "order_date").alias("days_late")))

@@ -658,3 +658,17 @@ SELECT CAST(year(sls_order_dt) AS INTEGER) AS order_year, count(*) AS line_count
        AS max_ship_days, count(*) FILTER (WHERE sls_ship_dt > sls_due_dt) AS shipped_after_due
 FROM s_sales WHERE sls_order_dt IS NOT NULL AND sls_ship_dt IS NOT NULL GROUP BY 1
 """)
+
+LATE_ORDERS = _with_more(SILVER_CTES, """
+orders AS (
+  SELECT sls_ord_num, min(sls_order_dt) AS order_date FROM s_sales
+  WHERE sls_ord_num IS NOT NULL AND sls_order_dt IS NOT NULL GROUP BY 1),
+ranged AS (
+  SELECT *, max(order_date) OVER (ORDER BY sls_ord_num ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+           AS latest_earlier_order_date
+  FROM orders)
+""", """
+SELECT sls_ord_num, order_date, latest_earlier_order_date,
+       CAST(latest_earlier_order_date - order_date AS INTEGER) AS days_late
+FROM ranged WHERE order_date < latest_earlier_order_date
+""")

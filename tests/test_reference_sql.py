@@ -67,6 +67,7 @@ PAIRS = {
     "check_text_length": ref.CHECK_TEXT_LENGTH,
     "customer_attribute_history": ref.CUSTOMER_ATTRIBUTE_HISTORY,
     "shipping_delay_by_year": ref.SHIPPING_DELAY_BY_YEAR,
+    "late_orders": ref.LATE_ORDERS,
     "ingest_sales_extract": ref.INGEST_SALES_EXTRACT,
     "ingest_customer_extract": ref.INGEST_CUSTOMER_EXTRACT,
     "ingest_location_extract": ref.INGEST_LOCATION_EXTRACT,

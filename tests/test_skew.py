@@ -65,3 +65,16 @@ def test_left_join_spread_with_range_condition(spark):
                         .select(left["k"], "d", "lo", "hi"))
     got = left_join_spread(left, right, "k", extra=cond, hot_rows=5, buckets=3)
     assert _collect(got.select("k", "d", "lo", "hi")) == expected
+
+
+def test_running_max_before_matches_global_window(spark):
+    from pyspark.sql import Window
+    from strata.operators.windows import running_max_before
+    rng = random.Random(9)
+    df = spark.createDataFrame([(f"o{i:05d}", rng.choice([None, *range(50)])) for i in range(400)],
+                               "o string, v int")
+    w = Window.orderBy("o").rowsBetween(Window.unboundedPreceding, -1)
+    expected = _collect(df.withColumn("m", F.max("v").over(w)))
+    for parts in (1, 4, 9):
+        got = running_max_before(df, [F.col("o")], "v", "m", partitions=parts)
+        assert _collect(got) == expected
