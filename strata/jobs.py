@@ -243,10 +243,22 @@ def silver_categories(spark: SparkSession, root: str) -> DataFrame:
 
 # --- marts -------------------------------------------------------------------
 
+def _dimension_rows(spark, root):
+    customers = gold.customer_rows(_silver(spark, root, "crm_cust_info"), _silver(spark, root, "erp_cust_az12"),
+                                   _silver(spark, root, "erp_loc_a101"))
+    products = gold.product_rows(_silver(spark, root, "crm_prd_info"), _silver(spark, root, "erp_px_cat_g1v2"))
+    return customers, products
+
+
 def sales_by_country_category_year(spark: SparkSession, root: str) -> DataFrame:
-    """Sales amount, quantity and lines by country, category and order year."""
-    fact, customers, products = _facts(spark, root)
-    return marts.sales_by_country_category_year(fact, customers, products)
+    """Sales amount, quantity and lines by country, category and order year.
+
+    The same rows as grouping the star schema's fact; computed from the
+    cleaned lines and dimension rows, since no surrogate key is grouped on.
+    """
+    customers, products = _dimension_rows(spark, root)
+    return marts.sales_by_country_category_year_from_lines(_silver(spark, root, "crm_sales_details"),
+                                                           customers, products)
 
 
 def sales_product_version_at_order(spark: SparkSession, root: str) -> DataFrame:
@@ -288,8 +300,9 @@ def sales_by_gender_and_age_band(spark: SparkSession, root: str) -> DataFrame:
 
 
 def category_share_by_year(spark: SparkSession, root: str) -> DataFrame:
-    fact, _, products = _facts(spark, root)
-    return marts.category_share_by_year(fact, products)
+    """Each category's share of its order year's sales amount, as over the star schema."""
+    customers, products = _dimension_rows(spark, root)
+    return marts.category_share_by_year_from_lines(_silver(spark, root, "crm_sales_details"), customers, products)
 
 
 # --- approximate summaries ---------------------------------------------------

@@ -58,20 +58,25 @@ def dim_customers(customers: DataFrame, demographics: DataFrame, locations: Data
     return publishable(assign_keys(rows, order, "customer_key"), "dim_customers")
 
 
-def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
-    """Current product versions with their category, keyed by start date and product number.
+def product_rows(products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Product dimension rows before numbering: current versions with their category.
 
     The category table is small and Spark broadcasts it by its measured size;
     nothing forces a broadcast, so a large category table still joins.
     """
     rich = enrich(current_rows(products, "prd_end_dt"), "cat_id",
                   [(categories, "id", ["cat", "subcat", "maintenance"])])
-    rows = rich.select(
+    return rich.select(
         F.col("prd_id").alias("product_id"), F.col("prd_key").alias("product_number"),
         F.col("prd_nm").alias("product_name"), F.col("cat_id").alias("category_id"),
         F.col("cat").alias("category"), F.col("subcat").alias("subcategory"), "maintenance",
         F.col("prd_cost").alias("cost"), F.col("prd_line").alias("product_line"),
         F.col("prd_start_dt").alias("start_date"))
+
+
+def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Current product versions with their category, keyed by start date and product number."""
+    rows = product_rows(products, categories)
     order = ([F.col("start_date").asc_nulls_first(), F.upper("product_number").asc_nulls_first(),
               F.col("product_id").asc_nulls_first()]
              + [F.col(c).asc_nulls_first() for c in rows.columns

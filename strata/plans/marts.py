@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.operators.joins import versions_at
+from strata.functions import fold_key
+from strata.operators.joins import left_join_spread, versions_at
 
 
 def _sum(c: str, name: str | None = None):
@@ -158,3 +159,60 @@ def late_orders(sales: DataFrame) -> DataFrame:
     return (ranged.filter(F.col("order_date") < F.col("latest_earlier_order_date"))
                   .select("sls_ord_num", "order_date", "latest_earlier_order_date",
                           F.datediff("latest_earlier_order_date", "order_date").alias("days_late")))
+
+
+def _line_totals(sales: DataFrame, *group) -> DataFrame:
+    """Cleaned sales lines summed by folded product number, customer id and ``group``."""
+    return (sales.groupBy(fold_key("sls_prd_key").alias("__pk"), F.col("sls_cust_id").alias("__cid"), *group)
+                 .agg(F.sum("sls_sales").alias("sales_amount"), F.sum("sls_quantity").alias("quantity"),
+                      F.count(F.lit(1)).alias("order_lines")))
+
+
+def sales_by_country_category_year_from_lines(sales: DataFrame, customer_rows: DataFrame,
+                                              product_rows: DataFrame) -> DataFrame:
+    """:func:`sales_by_country_category_year` computed from cleaned lines, without the fact.
+
+    The groups use dimension attributes only, never surrogate keys, so the
+    fact need not be built.  Lines are first summed by product number,
+    customer id and year; each partial row then meets every matching
+    dimension row, as each fact row does, so a line counts once per matching
+    product row and per matching customer row, exactly as in the fact.  The
+    shuffles carry partial sums, not lines.
+    """
+    partial = _line_totals(sales, F.year("sls_order_dt").alias("order_year"))
+    cats = (product_rows.select(fold_key("product_number").alias("__pk"), "category")
+                        .filter(F.col("__pk").isNotNull()))
+    with_cat = left_join_spread(partial, cats, "__pk")
+    by_cust = (with_cat.groupBy("__cid", "category", "order_year")
+                       .agg(_sum("sales_amount"), _sum("quantity"), _sum("order_lines")))
+    countries = (customer_rows.select(F.col("customer_id").alias("__cid"), "country")
+                              .filter(F.col("__cid").isNotNull()))
+    with_country = left_join_spread(by_cust, countries, "__cid")
+    return (with_country.groupBy("country", "category", "order_year")
+                        .agg(_sum("sales_amount"), _sum("quantity"), _sum("order_lines"))
+                        .select("country", "category", F.col("order_year").cast("int"),
+                                F.col("sales_amount").cast("long"), F.col("quantity").cast("long"),
+                                F.col("order_lines").cast("long")))
+
+
+def category_share_by_year_from_lines(sales: DataFrame, customer_rows: DataFrame,
+                                      product_rows: DataFrame) -> DataFrame:
+    """:func:`category_share_by_year` computed from cleaned lines, without the fact.
+
+    As in the fact, a line counts once per matching product row and once per
+    matching customer row (once when none matches).
+    """
+    dated = sales.filter(F.col("sls_order_dt").isNotNull())
+    partial = _line_totals(dated, F.year("sls_order_dt").alias("order_year"))
+    cats = (product_rows.select(fold_key("product_number").alias("__pk"), "category")
+                        .filter(F.col("__pk").isNotNull()))
+    by_cust = (left_join_spread(partial, cats, "__pk")
+               .groupBy("__cid", "order_year", "category").agg(_sum("sales_amount")))
+    ids = customer_rows.select(F.col("customer_id").alias("__cid")).filter(F.col("__cid").isNotNull())
+    with_people = left_join_spread(by_cust, ids, "__cid")
+    by_cat = (with_people.groupBy("order_year", "category")
+                         .agg(F.coalesce(F.sum("sales_amount"), F.lit(0)).cast("long").alias("sales_amount")))
+    year_total = F.sum("sales_amount").over(Window.partitionBy("order_year"))
+    return by_cat.select(F.col("order_year").cast("int"), "category", "sales_amount",
+                         (F.col("sales_amount").cast("double") / F.nullif(year_total, F.lit(0)))
+                         .alias("share"))

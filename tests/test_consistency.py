@@ -43,3 +43,19 @@ def test_gold_counts(spark, sf):
     fact = jobs.fact_sales(spark, root)
     assert orphans["unknown_product"] == fact.filter("product_key IS NULL").count()
     assert orphans["unknown_customer"] == fact.filter("customer_key IS NULL").count()
+
+
+@pytest.mark.parametrize("sf", ["odd"])
+def test_marts_from_lines_equal_marts_over_the_star(spark, sf):
+    from strata.plans import marts
+    root = data_dir(sf)
+    fact, customers, products = jobs._facts(spark, root)
+    star = marts.sales_by_country_category_year(fact, customers, products)
+    lines = jobs.sales_by_country_category_year(spark, root)
+    assert sorted(map(tuple, star.collect()), key=str) == sorted(map(tuple, lines.collect()), key=str)
+    star = marts.category_share_by_year(fact, products)
+    lines = jobs.category_share_by_year(spark, root)
+    key = lambda r: (r[0], str(r[1]))
+    a, b = sorted(star.collect(), key=key), sorted(lines.collect(), key=key)
+    assert [(r[0], r[1], r[2]) for r in a] == [(r[0], r[1], r[2]) for r in b]
+    assert all(abs((x[3] or 0) - (y[3] or 0)) < 1e-12 for x, y in zip(a, b))
