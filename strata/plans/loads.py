@@ -225,3 +225,14 @@ def warehouse_refresh(spark: SparkSession, bronze_root: str, warehouse_root: str
     report = write_quality_report(spark, bronze_root, silver_root, f"{warehouse_root}/quality", as_of)
     rows.append(("quality", "quality_report", report.count()))
     return spark.createDataFrame(rows, "stage string, name string, row_count bigint")
+
+
+def load_bronze_files(spark: SparkSession, delivery: str, bronze_root: str,
+                      audit: Audit | None = None) -> DataFrame:
+    """Load a delivery folder of extract files (CSV text) into the raw tables.
+
+    Files are read in parallel splits and numbered per file, then validated
+    and loaded as :func:`load_bronze` does.  File names are kept relative to
+    ``delivery`` (for example ``source_crm/sales_details_0001.csv``).
+    """
+    return load_bronze(spark, extract.read_extract_lines(spark, delivery), bronze_root, audit)

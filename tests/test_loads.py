@@ -91,3 +91,17 @@ def test_merge_is_repeatable(spark):
     root = data_dir("odd")
     once = jobs.merge_customer_delivery(spark, root).collect()
     assert len(once) == len({r.cst_id for r in once})
+
+
+def test_load_bronze_from_files_equals_load_from_lines(spark, tmp_path):
+    lines = read_table(spark, data_dir("odd"), "extract_lines")
+    by_file = {}
+    for r in lines.collect():
+        by_file.setdefault(r.file_name, []).append((r.line_no, r.line))
+    for name, rows in by_file.items():
+        path = tmp_path / "delivery" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes("\n".join(line for _, line in sorted(rows)).encode("utf-8"))
+    from_files = loads.load_bronze_files(spark, str(tmp_path / "delivery"), run_folder(spark, "test-files"))
+    from_lines = jobs.load_bronze(spark, data_dir("odd"))
+    assert sorted(map(tuple, from_files.collect())) == sorted(map(tuple, from_lines.collect()))
