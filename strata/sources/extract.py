@@ -185,3 +185,12 @@ def read_extract_lines(spark: SparkSession, path: str) -> DataFrame:
     """
     scanned = with_read_position(scan_text(spark.read.option("recursiveFileLookup", "true"), path))
     return number_lines(scanned, qualified(spark, path))
+
+
+def read_extract(spark: SparkSession, path: str, table: str, keep_position: bool = False) -> DataFrame:
+    """Typed good rows of ``table`` from the delivered files under ``path``.
+
+    Files bind to tables by name (see ``FILE_TABLES``); fields bind to the
+    table's declared columns by position, never by inference.
+    """
+    return typed_rows(parse_lines(read_extract_lines(spark, path)), table, keep_position)
