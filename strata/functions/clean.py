@@ -7,7 +7,7 @@ after trimming and upper-casing; anything not listed decodes to ``n/a``.
 from __future__ import annotations
 
 from datetime import date, datetime
-from typing import Mapping, Sequence
+from typing import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -111,23 +110,22 @@ def within_keys(df: DataFrame, keys: Sequence[str], order: Sequence[Column], ran
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     hot = hot_keys(df, keys, hot_rows).select(*[F.col(k).alias(f"__h{i}") for i, k in enumerate(keys)],
-                                               F.lit(True).alias("__is_hot"))
-    cond = None
-    for i, k in enumerate(keys):
-        c = F.col(k).eqNullSafe(F.col(f"__h{i}"))
-        cond = c if cond is None else cond & c
-    # The hot-key list is bounded by ``MAX_HOT_KEYS`` rows, so it is broadcast.
-    flagged = df.join(F.broadcast(hot), cond, "left")
-    flagged = flagged.select(*df.columns, F.coalesce(F.col("__is_hot"), F.lit(False)).alias("__is_hot"))
-    flagged = flagged.persist(StorageLevel.MEMORY_AND_DISK)
+                                               F.lit(True).alias("__is_hot")).persist()
     try:
-        if flagged.filter("__is_hot").limit(1).count() == 0:
+        if hot.count() == 0:
             return _plain(df, keys, order, rank, leads, last)
+        cond = None
+        for i, k in enumerate(keys):
+            c = F.col(k).eqNullSafe(F.col(f"__h{i}"))
+            cond = c if cond is None else cond & c
+        # The hot-key list is bounded by ``MAX_HOT_KEYS`` rows, so it is broadcast.
+        flagged = df.join(F.broadcast(hot), cond, "left")
+        flagged = flagged.select(*df.columns, F.coalesce(F.col("__is_hot"), F.lit(False)).alias("__is_hot"))
         cold = _plain(flagged.filter(~F.col("__is_hot")).drop("__is_hot"), keys, order, rank, leads, last)
         warm = _hot(flagged.filter(F.col("__is_hot")).drop("__is_hot"), keys, order, rank, leads, last, n)
         return cold.unionByName(warm)
     finally:
-        flagged.unpersist()
+        hot.unpersist()
 
 
 def running_max_before(df: DataFrame, order: Sequence[Column], value: str, name: str,

@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import date, datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from strata.functions import (
     COUNTRY_ALIASES, CRM_GENDER, ERP_GENDER, decode, fill_default, int_to_date, null_after, prefer,
