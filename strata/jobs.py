@@ -456,10 +456,16 @@ def publish_gold_views(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
-    """Violations per layer, table and rule, stored as a table."""
-    work = run_folder(spark, "quality")
-    loads.load_silver(spark, root, f"{work}/silver", AS_OF)
-    return loads.write_quality_report(spark, root, f"{work}/silver", f"{work}/report", AS_OF)
+    """Violations per layer, table and rule, stored as a table.
+
+    The cleaned layer is built in the same plan rather than written first;
+    only the report is stored.
+    """
+    bronze = _raw_tables(spark, root)
+    cleaned = {n: silver.SILVER_BUILDS[n](bronze[n], AS_OF) for n in RAW_TABLES}
+    report_root = run_folder(spark, "quality")
+    replace_table(checks.quality_report(bronze, cleaned, AS_OF), report_root, "quality_report")
+    return read_table(spark, report_root, "quality_report")
 
 
 def load_audit(spark: SparkSession, root: str) -> DataFrame:
