@@ -22,7 +22,7 @@ from strata.plans import checks, gold
 from strata.plans.silver import SILVER_BUILDS
 from strata.schemas import RAW, RAW_TABLES
 from strata.sources import extract
-from strata.sources.tables import file_system, read_table, replace_table, table_path
+from strata.sources.tables import file_system, read_table, replace_table, replace_table_counted, table_path
 
 AUDIT_SCHEMA = T.StructType([
     T.StructField("layer", T.StringType()),
@@ -74,11 +74,6 @@ class Audit:
         return spark.createDataFrame(self.rows, AUDIT_SCHEMA)
 
 
-def _written_count(spark: SparkSession, root: str, name: str) -> int:
-    """Row count of a written table (Parquet footers only)."""
-    return spark.read.parquet(table_path(root, name)).count()
-
-
 def load_bronze(spark: SparkSession, lines: DataFrame, bronze_root: str,
                 audit: Audit | None = None) -> DataFrame:
     """Load one delivery's extract lines into the four raw tables and the quarantine.
@@ -93,8 +88,7 @@ def load_bronze(spark: SparkSession, lines: DataFrame, bronze_root: str,
     try:
         def writer(table):
             def write():
-                replace_table(extract.typed_rows(parsed, table), bronze_root, table)
-                return _written_count(spark, bronze_root, table)
+                return replace_table_counted(extract.typed_rows(parsed, table), bronze_root, table)
             return write
         audit.run("bronze", [(t, writer(t)) for t in extract.DELIVERED_TABLES])
         replace_table(extract.rejected_lines(parsed), bronze_root, QUARANTINE)
@@ -114,33 +108,36 @@ def load_silver(spark: SparkSession, bronze_root: str, silver_root: str, as_of:
                 skip_done: bool = False) -> DataFrame:
     """Rebuild the cleaned tables from the raw tables, all stamped with ``as_of``.
 
-    Returns ``(table_name, row_count)`` for the tables written.  With
-    ``skip_done`` a table already holding this run's load time is kept,
-    which resumes a run that stopped part way; a rebuild gives the same rows
-    either way.
+    Returns ``(table_name, row_count)`` for the tables written.  After each
+    table is swapped in, a marker records the load time and a digest of the
+    raw files it was built from.  With ``skip_done`` a table whose marker
+    matches the current run is kept, which resumes a run that stopped part
+    way; a rebuild gives the same rows either way.
     """
     audit = audit or Audit()
     bronze = raw_tables(spark, bronze_root)
 
+    fs = file_system(spark, silver_root)
+
     def writer(name):
         def write():
-            if skip_done and _stamped_with(spark, silver_root, name, as_of):
-                return _written_count(spark, silver_root, name)
-            replace_table(SILVER_BUILDS[name](bronze[name], as_of), silver_root, name)
-            return _written_count(spark, silver_root, name)
+            marker = f"{silver_root.rstrip('/')}/_runs/{name}"
+            run = _run_marker(spark, bronze_root, name, as_of)
+            if skip_done and fs.exists(marker) and fs.read_text(marker).startswith(run):
+                return int(fs.read_text(marker).split("|")[-1])
+            n = replace_table_counted(SILVER_BUILDS[name](bronze[name], as_of), silver_root, name)
+            fs.write_text(marker, f"{run}|{n}")
+            return n
         return write
 
     counts = audit.run("silver", [(n, writer(n)) for n in tables])
     return spark.createDataFrame(list(counts.items()), "table_name string, row_count bigint")
 
 
-def _stamped_with(spark: SparkSession, root: str, name: str, as_of: datetime) -> bool:
-    fs = file_system(spark, root)
-    path = table_path(root, name)
-    if not fs.exists(path):
-        return False
-    stamps = spark.read.parquet(path).select("dwh_create_date").distinct().limit(2).collect()
-    return len(stamps) == 1 and stamps[0][0] == as_of
+def _run_marker(spark: SparkSession, bronze_root: str, name: str, as_of: datetime) -> str:
+    """Identity of one table's cleaned load: its load time and a digest of its raw files."""
+    digest = file_system(spark, bronze_root).fingerprint(table_path(bronze_root, name))
+    return f"{as_of.isoformat()}|{digest}"
 
 
 def silver_tables(spark: SparkSession, silver_root: str) -> dict[str, DataFrame]:
@@ -162,9 +159,9 @@ def build_gold(spark: SparkSession, silver_root: str, gold_root: str,
 
     def write(name, build):
         def run():
-            replace_table(build(), gold_root, name)
+            n = replace_table_counted(build(), gold_root, name)
             publish(read_table(spark, gold_root, name), name)
-            return _written_count(spark, gold_root, name)
+            return n
         return run
 
     counts = audit.run("gold", [

@@ -78,6 +78,20 @@ class _FS:
         finally:
             stream.close()
 
+    def fingerprint(self, p: str) -> str:
+        """A digest of the files under ``p``: names, sizes and modification times."""
+        import hashlib
+        digest = hashlib.sha1()
+        if self.exists(p):
+            it = self.fs.listFiles(self.path(p), True)
+            entries = []
+            while it.hasNext():
+                st = it.next()
+                entries.append(f"{st.getPath().toUri().getPath()}|{st.getLen()}|{st.getModificationTime()}")
+            for e in sorted(entries):
+                digest.update(e.encode("utf-8"))
+        return digest.hexdigest()
+
     def list_names(self, p: str) -> list[str]:
         if not self.exists(p):
             return []
@@ -88,6 +102,19 @@ def file_system(spark: SparkSession, path: str) -> _FS:
     return _FS(spark, path)
 
 
+def replace_table_counted(df: DataFrame, root: str, name: str) -> int:
+    """:func:`replace_table`, returning the number of rows written.
+
+    The count is observed while the rows are written, so no second job
+    reads the table back.
+    """
+    from pyspark.sql import Observation
+    from pyspark.sql import functions as F
+    obs = Observation(f"rows_{name}_{uuid.uuid4().hex[:8]}")
+    replace_table(df.observe(obs, F.count(F.lit(1)).alias("rows")), root, name)
+    return int(obs.get["rows"])
+
+
 def replace_table(df: DataFrame, root: str, name: str) -> str:
     """Write ``df`` as table ``name`` under ``root``, replacing any earlier contents.
 

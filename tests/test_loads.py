@@ -104,3 +104,16 @@ def test_load_bronze_from_files_equals_load_from_lines(spark, tmp_path):
     from_files = loads.load_bronze_files(spark, str(tmp_path / "delivery"), run_folder(spark, "test-files"))
     from_lines = jobs.load_bronze(spark, data_dir("odd"))
     assert sorted(map(tuple, from_files.collect())) == sorted(map(tuple, from_lines.collect()))
+
+
+def test_resume_keeps_only_tables_of_the_same_run(spark):
+    root = data_dir("odd")
+    target = run_folder(spark, "test-resume")
+    loads.load_silver(spark, root, target, datetime(2025, 6, 1), tables=loads.SILVER_ORDER[:3])
+    counts = dict(loads.load_silver(spark, root, target, AS_OF, skip_done=True).collect())
+    assert set(counts) == set(loads.SILVER_ORDER)
+    for name in loads.SILVER_ORDER:
+        stamps = {r[0] for r in read_table(spark, target, name).select("dwh_create_date").distinct().collect()}
+        assert stamps == {AS_OF}, name
+    again = dict(loads.load_silver(spark, root, target, AS_OF, skip_done=True).collect())
+    assert again == counts
