@@ -127,7 +127,7 @@ def int_to_date(c: Column | str, strict: bool = False) -> Column:
     parsed = F.date_add(first, (day - 1).cast("int"))
     if strict:
         bad = F.raise_error(F.concat(F.lit("not a yyyyMMdd date: "), v.cast("string")))
-        return F.when(~eight | (v == 0), F.lit(None).cast("date")).when(valid, parsed).otherwise(
+        return F.when(v.isNull() | ~eight, F.lit(None).cast("date")).when(valid, parsed).otherwise(
             bad.cast("date"))
     return F.when(valid, parsed)
 

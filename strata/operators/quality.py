@@ -101,9 +101,16 @@ def bad_measures(amount: str, quantity: str, price: str) -> Column:
 
 
 def measure_violations(df: DataFrame, amount: str = "sls_sales", quantity: str = "sls_quantity",
-                       price: str = "sls_price") -> DataFrame:
-    """Distinct violating measure triples beside the values the repair gives them."""
-    triples = df.select(amount, quantity, price).filter(bad_measures(amount, quantity, price)).distinct()
+                       price: str = "sls_price", only_invalid: bool = True) -> DataFrame:
+    """Distinct measure triples beside the values the repair gives them.
+
+    With ``only_invalid`` (the default) only violating triples are listed;
+    otherwise every distinct triple is, for reviewing a repaired table.
+    """
+    triples = df.select(amount, quantity, price)
+    if only_invalid:
+        triples = triples.filter(bad_measures(amount, quantity, price))
+    triples = triples.distinct()
     a_out, p_out = repaired_measures(amount, quantity, price)
     return triples.select(amount, quantity, price, a_out.alias("sales_out"), p_out.alias("price_out"))
 

@@ -110,3 +110,18 @@ def test_prefer(spark):
     df = spark.createDataFrame([("Male", "Female"), ("n/a", "Female"), ("n/a", None), (None, "n/a"),
                                 (None, None)], "a string, b string")
     assert values(df, prefer("a", "b")) == ["Male", "Female", "n/a", "n/a", "n/a"]
+
+
+def test_int_to_date_strict_raises_on_impossible_day(spark):
+    df = one_col(spark, [20101332], "int")
+    with pytest.raises(Exception):
+        df.select(int_to_date("v", strict=True)).collect()
+    ok = one_col(spark, [20101229, 0, None, 5489], "int")
+    assert values(ok, int_to_date("v", strict=True)) == [date(2010, 12, 29), None, None, None]
+
+
+def test_dataframe_level_cleaning(spark):
+    from strata.operators.cleaning import fill_defaults, repair_measures, trim_columns
+    df = spark.createDataFrame([(" a ", None, 40, 2, -25)], "t string, c int, a int, q int, p int")
+    out = repair_measures(fill_defaults(trim_columns(df, ["t"]), {"c": 0}), "a", "q", "p").collect()[0]
+    assert (out.t, out.c, out.a, out.p) == ("a", 0, 50, 20)
