@@ -492,7 +492,7 @@ def rerun_after_failure(spark: SparkSession, root: str) -> DataFrame:
 def incremental_delivery_append(spark: SparkSession, root: str) -> DataFrame:
     """The stored raw sales table after appending the delivered sales extract twice."""
     raw_root = run_folder(spark, "append")
-    replace_table(raw(spark, root, "crm_sales_details"), raw_root, "crm_sales_details")
+    incremental.start_delivered_table(raw(spark, root, "crm_sales_details"), raw_root, "crm_sales_details")
     lines = read_table(spark, root, "extract_lines")
     incremental.append_delivery(spark, lines, raw_root)
     incremental.append_delivery(spark, lines, raw_root)

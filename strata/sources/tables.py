@@ -28,7 +28,9 @@ def read_table(spark: SparkSession, root: str, name: str,
     """
     if schema is None:
         return spark.read.parquet(table_path(root, name))
-    return spark.read.schema(schema).parquet(table_path(root, name))
+    df = spark.read.schema(schema).parquet(table_path(root, name))
+    # Folder-per-delivery tables add a partition column; keep the declared ones.
+    return df.select(*schema.fieldNames()) if df.columns != schema.fieldNames() else df
 
 
 class _FS:

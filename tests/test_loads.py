@@ -117,3 +117,26 @@ def test_resume_keeps_only_tables_of_the_same_run(spark):
         assert stamps == {AS_OF}, name
     again = dict(loads.load_silver(spark, root, target, AS_OF, skip_done=True).collect())
     assert again == counts
+
+
+def test_append_is_once_per_file_after_a_partial_run(spark):
+    from pyspark.sql import functions as F
+    from strata.plans import incremental
+    from strata.schemas import RAW
+    root = data_dir("odd")
+    raw_root = run_folder(spark, "test-append")
+    base = jobs.raw(spark, root, "crm_sales_details")
+    incremental.start_delivered_table(base, raw_root, "crm_sales_details")
+    lines = read_table(spark, root, "extract_lines").filter(F.col("file_name").contains("sales_details"))
+    # A second file name made up for the test, carrying the same lines.
+    second = lines.withColumn("file_name", F.lit("source_crm/sales_details_0002.csv"))
+    both = lines.unionByName(second)
+    first = incremental.append_delivery(spark, lines, raw_root)
+    assert [r.file_name for r in first.collect()] == [lines.first().file_name]
+    again = incremental.append_delivery(spark, both, raw_root)
+    assert [r.file_name for r in again.collect()] == ["source_crm/sales_details_0002.csv"]
+    assert incremental.append_delivery(spark, both, raw_root).count() == 0
+    good = jobs.ingest_sales_extract(spark, root).count()
+    stored = read_table(spark, raw_root, "crm_sales_details", RAW["crm_sales_details"])
+    assert stored.columns == RAW["crm_sales_details"].fieldNames()
+    assert stored.count() == base.count() + 2 * good
