@@ -317,17 +317,12 @@ def approx_distinct_customers_by_country(spark: SparkSession, root: str) -> Data
 
 
 def approx_sales_quantiles_by_category(spark: SparkSession, root: str) -> DataFrame:
-    """Estimated median, 90th and 99th percentile of fact line amounts per category.
-
-    Built from cleaned lines and dimension rows with the fact's
-    multiplicities (each line once per matching product row and customer
-    row), without numbering the dimensions.
-    """
-    customers, products = _dimension_rows(spark, root)
-    lines = marts.fact_lines(_silver(spark, root, "crm_sales_details"), customers, products,
-                             ["sls_sales"], ["category"])
-    return approx.quantile_estimates(lines.withColumnRenamed("sls_sales", "sales_amount"), ["category"],
-                                     "sales_amount", {"p50": 0.5, "p90": 0.9, "p99": 0.99}, "amount_count")
+    """Estimated median, 90th and 99th percentile of fact line amounts per category."""
+    fact, _, products = _facts(spark, root)
+    lines = (fact.select("product_key", "sales_amount")
+                 .join(products.select("product_key", "category"), "product_key", "left"))
+    return approx.quantile_estimates(lines, ["category"], "sales_amount",
+                                     {"p50": 0.5, "p90": 0.9, "p99": 0.99}, "amount_count")
 
 
 def approx_hot_products(spark: SparkSession, root: str) -> DataFrame:

@@ -217,19 +217,3 @@ def category_share_by_year_from_lines(sales: DataFrame, customer_rows: DataFrame
                          (F.col("sales_amount").cast("double") / F.nullif(year_total, F.lit(0)))
                          .alias("share"))
 
-
-def fact_lines(sales: DataFrame, customer_rows: DataFrame, product_rows: DataFrame,
-               line_cols, product_cols, customer_cols=()) -> DataFrame:
-    """Cleaned lines with dimension attributes, one row per line and matching dimension rows.
-
-    The multiplicities are those of the fact (a line without a match keeps
-    one row with NULL attributes); no surrogate key is assigned.
-    """
-    lines = sales.select(fold_key("sls_prd_key").alias("__pk"), F.col("sls_cust_id").alias("__cid"),
-                         *line_cols)
-    prods = (product_rows.select(fold_key("product_number").alias("__pk"), *product_cols)
-                         .filter(F.col("__pk").isNotNull()))
-    people = (customer_rows.select(F.col("customer_id").alias("__cid"), *customer_cols)
-                           .filter(F.col("__cid").isNotNull()))
-    joined = left_join_spread(left_join_spread(lines, prods, "__pk"), people, "__cid")
-    return joined.drop("__pk", "__cid")
