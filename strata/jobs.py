@@ -10,6 +10,8 @@ they wrote, read back.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,12 +44,12 @@ def _silver(spark, root, name):
 
 
 def _dims(spark, root):
-    customers = gold.dim_customers(_silver(spark, root, "crm_cust_info"),
-                                   _silver(spark, root, "erp_cust_az12"),
-                                   _silver(spark, root, "erp_loc_a101"))
-    products = gold.dim_products(_silver(spark, root, "crm_prd_info"),
-                                 _silver(spark, root, "erp_px_cat_g1v2"))
-    return customers, products
+    """Both dimensions, built concurrently: each is a chain of small eager jobs
+    (hot-key checks, key assignment), and the two chains are independent."""
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        customers = pool.submit(dim_customers, spark, root)
+        products = pool.submit(dim_products, spark, root)
+        return customers.result(), products.result()
 
 
 def dim_customers(spark: SparkSession, root: str) -> DataFrame:
