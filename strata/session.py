@@ -31,19 +31,18 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Lineage cuts and scratch tables go there, never to a machine-local
-    folder.  Raises when the session names no such folder.
+    folder.  A local session that names none gets a scratch folder of its
+    own; a cluster session raises.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path and spark.sparkContext.master.startswith("local"):
-        # A single-machine session has no cluster folder; it gets its own scratch folder.
-        path = tempfile.mkdtemp(prefix="strata-")
-        spark.conf.set("spark.checkpoint.dir", path)
+    context = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not path and context.master.startswith("local") and not context.master.startswith("local-cluster"):
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="strata-"))
+        path = context.getCheckpointDir()
     if not path:
         raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(path)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(path)
     return path.rstrip("/")
 
 
