@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import struct
 from collections.abc import Iterator
 from functools import cached_property
 
@@ -27,8 +28,11 @@ from strata.llm.common import CHUNKS, SPACE
 # How a text is split before encoding; no token crosses these borders.
 SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
                       .replace(r"[^\s", f"[^{SPACE}").replace(r"\S", f"[^{SPACE}]").replace(r"\s", f"[{SPACE}]"))
-# Encodings of chunks seen so far are kept; the store starts anew at this size.
-CACHED_CHUNKS = 200_000
+# How many encodings of words and answers about pairs of tokens are kept.  Frequent ones come
+# early, so what is found once these are full is worked out again where it recurs.
+KEPT_CHUNKS = 400_000
+KEPT_PIECES = 800_000
+KEPT_PAIRS = 1_000_000
 
 
 class Vocabulary:
@@ -38,7 +42,7 @@ class Vocabulary:
         self.ranks = ranks
         self.longest = max(map(len, ranks), default=1)
         self._parts: dict[int, tuple[int, int] | None] = {}
-        self._joins: dict[tuple[int, int], bool] = {}
+        self.fits = _Fits(self)
 
     @classmethod
     def from_tiktoken(cls, lines: bytes) -> Vocabulary:
@@ -56,7 +60,7 @@ class Vocabulary:
             text, found = self.tokens[token], None
             for cut in range(1, len(text)):
                 a, b = self.ranks.get(text[:cut]), self.ranks.get(text[cut:])
-                if a is not None and b is not None and max(a, b) < token and self._stay(a, b, token):
+                if a is not None and b is not None and max(a, b) < token and self.stay(a, b, token):
                     found = a, b
                     break
             self._parts[token] = found
@@ -65,7 +69,7 @@ class Vocabulary:
     def reachable(self, token: int) -> bool:
         return len(self.tokens[token]) == 1 or self.parts(token) is not None
 
-    def _stay(self, left: int, right: int, until: int) -> bool:
+    def stay(self, left: int, right: int, until: int) -> bool:
         """Whether both tokens form side by side before rank ``until``, with no merge across their border.
 
         Follows the border back in time, from whole tokens to smaller ones.  The
@@ -88,14 +92,23 @@ class Vocabulary:
             else:
                 right_until, right = right, b[0]
 
-    def fits(self, left: int, right: int) -> bool:
-        """Whether ``right`` may follow ``left`` in an encoding."""
-        pair = left, right
-        if pair not in self._joins:
-            if len(self._joins) > 1_000_000:
-                self._joins.clear()
-            self._joins[pair] = self._stay(left, right, len(self.ranks) + 1 + max(pair))
-        return self._joins[pair]
+
+class _Fits(dict):
+    """Whether a token may follow another (or None: begin a text), worked out when first asked for."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        super().__init__()
+        self.vocabulary = vocabulary
+
+    def __missing__(self, pair: tuple[int | None, int]) -> bool:
+        left, right = pair
+        if left is None:
+            answer = self.vocabulary.reachable(right)
+        else:
+            answer = self.vocabulary.stay(left, right, len(self.vocabulary.ranks) + 1 + max(pair))
+        if len(self) < KEPT_PAIRS:
+            self[pair] = answer
+        return answer
 
 
 class PrefixEncoding:
@@ -105,21 +118,24 @@ class PrefixEncoding:
         self.vocabulary, self.data, self.last = vocabulary, b"", []
         self.append(data)
 
-    def _last_token(self, end: int) -> int:
-        vocabulary = self.vocabulary
-        for begin in range(max(0, end - vocabulary.longest), end):
-            token = vocabulary.ranks.get(self.data[begin:end])
-            if token is not None and (vocabulary.fits(self.last[begin - 1], token) if begin
-                                      else vocabulary.reachable(token)):
-                return token
-        raise ValueError(f"no token for byte {self.data[end - 1]}")
-
     def append(self, data: bytes) -> None:
         """Add bytes at the end; earlier prefixes keep their tokens."""
         begin = len(self.data)
         self.data += data
-        for end in range(begin + 1, len(self.data) + 1):
-            self.last.append(self._last_token(end))
+        self._extend(begin + 1, len(self.data))
+
+    def _extend(self, first: int, end: int) -> None:
+        """Find the last tokens of the prefixes of ``first`` to ``end`` bytes, the next ones to be known."""
+        data, last, token_of, fits = self.data, self.last, self.vocabulary.ranks.get, self.vocabulary.fits
+        longest = self.vocabulary.longest
+        for at in range(first, end + 1):
+            for begin in range(at - longest if at > longest else 0, at):
+                token = token_of(data[begin:at])
+                if token is not None and fits[last[begin - 1] if begin else None, token]:
+                    last.append(token)
+                    break
+            else:
+                raise ValueError(f"no token for byte {data[at - 1]}")
 
     def replace(self, begin: int, end: int, data: bytes) -> int:
         """Replace ``data[begin:end]``; returns how many prefixes were computed anew.
@@ -131,7 +147,7 @@ class PrefixEncoding:
         self.data, self.last = self.data[:begin] + data + rest, self.last[:begin]
         after, same = begin + len(data), 0
         for at in range(begin + 1, len(self.data) + 1):
-            self.last.append(self._last_token(at))
+            self._extend(at, at)
             same = same + 1 if at > after and self.last[-1] == old[at - after - 1] else 0
             if same >= self.vocabulary.longest:
                 self.last += old[at - after:]
@@ -147,33 +163,42 @@ class PrefixEncoding:
         return out[::-1]
 
 
-class _Chunks(dict):
-    """Encodings of chunks (see ``CHUNKS``) as little-endian 32-bit ids, made when first asked for."""
+class _Pieces(dict):
+    """Encodings of pieces (see ``SPLIT``) as little-endian 32-bit ids, made when first asked for."""
 
     def __init__(self, vocabulary: Vocabulary):
         super().__init__()
         self.vocabulary = vocabulary
 
+    def __missing__(self, piece: str) -> bytes:
+        data = piece.encode("utf-8", "replace")
+        # A piece that is a token is never merged step by step.
+        whole = self.vocabulary.ranks.get(data)
+        ids = PrefixEncoding(self.vocabulary, data).ids() if whole is None else [whole]
+        out = struct.pack(f"<{len(ids)}I", *ids)
+        if len(self) < KEPT_PIECES:
+            self[piece] = out
+        return out
+
+
+class _Chunks(dict):
+    """Encodings of chunks (see ``CHUNKS``), put together from their pieces."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        super().__init__()
+        self.pieces = _Pieces(vocabulary)
+
     def __missing__(self, chunk: str) -> bytes:
-        ids = []
-        for piece in SPLIT.findall(chunk):
-            data = piece.encode("utf-8", "replace")
-            # A piece that is a token is never merged step by step.
-            whole = self.vocabulary.ranks.get(data)
-            ids += PrefixEncoding(self.vocabulary, data).ids() if whole is None else [whole]
-        self[chunk] = out = np.array(ids, dtype="<u4").tobytes()
+        out = b"".join(map(self.pieces.__getitem__, SPLIT.findall(chunk)))
+        if len(self) < KEPT_CHUNKS:
+            self[chunk] = out
         return out
 
 
 def encoder(vocabulary: Vocabulary):
     """A function from a text to its ids, as little-endian 32-bit integers."""
     known = _Chunks(vocabulary)
-
-    def encode(text: str) -> bytes:
-        if len(known) > CACHED_CHUNKS:
-            known.clear()
-        return b"".join(map(known.__getitem__, CHUNKS.findall(text)))
-    return encode
+    return lambda text: b"".join(map(known.__getitem__, CHUNKS.findall(text)))
 
 
 def decode(vocabulary: Vocabulary, ids: bytes) -> bytes:

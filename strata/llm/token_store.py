@@ -25,8 +25,9 @@ from strata.llm.range_coder import decode_blocks, encode_blocks
 
 # A row is closed once it has so many ids; a longer document has a row to itself.
 ROW_IDS = 6_000_000
-# Encodings of chunks seen so far are kept; the store starts anew at this size.
-CACHED_CHUNKS = 300_000
+# How many encodings of words are kept.  Frequent words come early, so those found once it is
+# full are encoded again where they recur.
+KEPT_CHUNKS = 400_000
 _SCHEMA = ("part int, first long, docs array<struct<doc_id:bigint,n:bigint>>, "
            "blocks array<struct<n:int,crc32:bigint,data:binary>>")
 
@@ -53,12 +54,13 @@ def text_encoder(tokenizer_json: str):
         return [np.array(x.ids, "<u4") for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def by_words(texts: list[str]) -> list[np.ndarray]:
-        if len(known) > CACHED_CHUNKS:
-            known.clear()
         split = [CHUNKS.findall(text) for text in texts]
         new = list(set().union(*split).difference(known))
         known.update(zip(new, (ids.tobytes() for ids in whole(new))))
-        return [np.frombuffer(b"".join(map(known.__getitem__, chunks)), "<u4") for chunks in split]
+        out = [np.frombuffer(b"".join(map(known.__getitem__, chunks)), "<u4") for chunks in split]
+        for chunk in new[:max(0, len(known) - KEPT_CHUNKS)]:
+            del known[chunk]
+        return out
     return by_words if _splits_at_spaces(tokenizer_json) else whole
 
 
