@@ -47,25 +47,33 @@ def _dims(spark, root):
     """Both dimensions, built concurrently: each is a chain of small eager jobs
     (hot-key checks, key assignment), and the two chains are independent."""
     with ThreadPoolExecutor(max_workers=2) as pool:
-        customers = pool.submit(dim_customers, spark, root)
-        products = pool.submit(dim_products, spark, root)
+        customers = pool.submit(_customers, spark, root)
+        products = pool.submit(_products, spark, root)
         return customers.result(), products.result()
 
 
-def dim_customers(spark: SparkSession, root: str) -> DataFrame:
-    return gold.dim_customers(_silver(spark, root, "crm_cust_info"),
-                              _silver(spark, root, "erp_cust_az12"),
+def _customers(spark, root):
+    return gold.dim_customers(_silver(spark, root, "crm_cust_info"), _silver(spark, root, "erp_cust_az12"),
                               _silver(spark, root, "erp_loc_a101"))
 
 
+def _products(spark, root):
+    return gold.dim_products(_silver(spark, root, "crm_prd_info"), _silver(spark, root, "erp_px_cat_g1v2"))
+
+
+def dim_customers(spark: SparkSession, root: str) -> DataFrame:
+    """The customer dimension, published to SQL by name."""
+    return loads.publish(_customers(spark, root), "dim_customers")
+
+
 def dim_products(spark: SparkSession, root: str) -> DataFrame:
-    return gold.dim_products(_silver(spark, root, "crm_prd_info"),
-                             _silver(spark, root, "erp_px_cat_g1v2"))
+    """The product dimension, published to SQL by name."""
+    return loads.publish(_products(spark, root), "dim_products")
 
 
 def fact_sales(spark: SparkSession, root: str) -> DataFrame:
-    customers, products = _dims(spark, root)
-    return gold.fact_sales(_silver(spark, root, "crm_sales_details"), products, customers)
+    """The sales fact, published to SQL by name."""
+    return loads.publish(_facts(spark, root)[0], "fact_sales")
 
 
 def _facts(spark, root):
@@ -212,8 +220,7 @@ def enrich_customers(spark: SparkSession, root: str) -> DataFrame:
 
 def resolve_product_keys(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned sales lines with the product dimension's surrogate key."""
-    _, products = _dims(spark, root)
-    resolved = gold.resolve_product_keys(_silver(spark, root, "crm_sales_details"), products)
+    resolved = gold.resolve_product_keys(_silver(spark, root, "crm_sales_details"), _products(spark, root))
     return resolved.select("sls_ord_num", "sls_prd_key", "product_key")
 
 
@@ -245,9 +252,13 @@ def silver_categories(spark: SparkSession, root: str) -> DataFrame:
 
 # --- marts -------------------------------------------------------------------
 
+def _customer_rows(spark, root):
+    return gold.customer_rows(_silver(spark, root, "crm_cust_info"), _silver(spark, root, "erp_cust_az12"),
+                              _silver(spark, root, "erp_loc_a101"))
+
+
 def _dimension_rows(spark, root):
-    customers = gold.customer_rows(_silver(spark, root, "crm_cust_info"), _silver(spark, root, "erp_cust_az12"),
-                                   _silver(spark, root, "erp_loc_a101"))
+    customers = _customer_rows(spark, root)
     products = gold.product_rows(_silver(spark, root, "crm_prd_info"), _silver(spark, root, "erp_px_cat_g1v2"))
     return customers, products
 
@@ -271,14 +282,16 @@ def sales_product_version_at_order(spark: SparkSession, root: str) -> DataFrame:
 
 def orphan_sales(spark: SparkSession, root: str) -> DataFrame:
     """Fact rows without a product or customer dimension row."""
-    fact, _, _ = _facts(spark, root)
+    # Only whether a line finds dimension rows counts, so these need no surrogate keys.
+    customers, products = _dimension_rows(spark, root)
+    fact = gold.fact_sales(_silver(spark, root, "crm_sales_details"), products.withColumn("product_key", F.lit(1)),
+                           customers.withColumn("customer_key", F.lit(1)))
     return marts.orphan_sales(fact)
 
 
 def products_without_category(spark: SparkSession, root: str) -> DataFrame:
     """Current products whose category id has no category row."""
-    _, products = _dims(spark, root)
-    return gold.products_without_category(products, _silver(spark, root, "erp_px_cat_g1v2"))
+    return gold.products_without_category(_products(spark, root), _silver(spark, root, "erp_px_cat_g1v2"))
 
 
 def monthly_sales(spark: SparkSession, root: str) -> DataFrame:
@@ -314,8 +327,7 @@ def approx_distinct_customers_by_country(spark: SparkSession, root: str) -> Data
 
     The dimension's rows before numbering suffice: keys are not counted.
     """
-    customers, _ = _dimension_rows(spark, root)
-    return approx.distinct_estimate(customers, ["country"], "customer_id", "customers_estimate")
+    return approx.distinct_estimate(_customer_rows(spark, root), ["country"], "customer_id", "customers_estimate")
 
 
 def approx_sales_quantiles_by_category(spark: SparkSession, root: str) -> DataFrame:
@@ -404,28 +416,41 @@ def check_duplicate_lines(spark: SparkSession, root: str) -> DataFrame:
 
 # --- extract ingest ----------------------------------------------------------
 
-def _parsed(spark, root):
-    return extract.parse_lines(read_table(spark, root, "extract_lines"))
+FILE_LINE = ("file_name", "line_no")
+
+
+def _parsed(spark, root, table="extract_lines"):
+    return extract.parse_lines(read_table(spark, root, table))
+
+
+def ingest_product_extract(spark: SparkSession, root: str) -> DataFrame:
+    """Good product extract lines of all deliveries as typed rows with their delivery, file and line."""
+    return extract.typed_rows(_parsed(spark, root, "delivery_lines"), "crm_prd_info", ("delivery_date", *FILE_LINE))
+
+
+def ingest_category_extract(spark: SparkSession, root: str) -> DataFrame:
+    """Good category extract lines of all deliveries as typed rows with their delivery, file and line."""
+    return extract.typed_rows(_parsed(spark, root, "delivery_lines"), "erp_px_cat_g1v2", ("delivery_date", *FILE_LINE))
 
 
 def ingest_sales_extract(spark: SparkSession, root: str) -> DataFrame:
     """Good sales extract lines as typed rows with their file and line."""
-    return extract.typed_rows(_parsed(spark, root), "crm_sales_details", keep_position=True)
+    return extract.typed_rows(_parsed(spark, root), "crm_sales_details", FILE_LINE)
 
 
 def ingest_customer_extract(spark: SparkSession, root: str) -> DataFrame:
     """Good CRM customer extract lines as typed rows with their file and line."""
-    return extract.typed_rows(_parsed(spark, root), "crm_cust_info", keep_position=True)
+    return extract.typed_rows(_parsed(spark, root), "crm_cust_info", FILE_LINE)
 
 
 def ingest_location_extract(spark: SparkSession, root: str) -> DataFrame:
     """Good ERP location extract lines as typed rows with their file and line."""
-    return extract.typed_rows(_parsed(spark, root), "erp_loc_a101", keep_position=True)
+    return extract.typed_rows(_parsed(spark, root), "erp_loc_a101", FILE_LINE)
 
 
 def ingest_demographics_extract(spark: SparkSession, root: str) -> DataFrame:
     """Good ERP demographics extract lines as typed rows with their file and line."""
-    return extract.typed_rows(_parsed(spark, root), "erp_cust_az12", keep_position=True)
+    return extract.typed_rows(_parsed(spark, root), "erp_cust_az12", FILE_LINE)
 
 
 def quarantine_bad_extract_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -477,9 +502,22 @@ def load_audit(spark: SparkSession, root: str) -> DataFrame:
     """Audit rows of a raw load of the delivery followed by a cleaned load."""
     work = run_folder(spark, "audit")
     audit = loads.Audit()
-    loads.load_bronze(spark, read_table(spark, root, "extract_lines"), f"{work}/bronze", audit)
-    loads.load_silver(spark, root, f"{work}/silver", AS_OF, audit=audit)
-    return audit.frame(spark)
+    try:
+        loads.load_bronze(spark, read_table(spark, root, "extract_lines"), f"{work}/bronze", audit)
+        loads.load_silver(spark, root, f"{work}/silver", AS_OF, audit=audit)
+    except loads.LoadFailed:
+        pass  # the audit says which table failed and why
+    replace_table(audit.frame(spark), work, "load_audit")
+    return read_table(spark, work, "load_audit")
+
+
+def store_gold_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Gold datasets stored as catalog tables; statistics of each column as a new session reads them."""
+    work = run_folder(spark, "gold-tables")
+    loads.load_silver(spark, root, f"{work}/silver", AS_OF)
+    loads.build_gold(spark, f"{work}/silver", f"{work}/gold")
+    loads.store_gold_tables(spark, f"{work}/gold")
+    return loads.column_statistics(spark)
 
 
 def warehouse_refresh(spark: SparkSession, root: str) -> DataFrame:
@@ -557,3 +595,19 @@ def shipping_delay_by_year(spark: SparkSession, root: str) -> DataFrame:
 def late_orders(spark: SparkSession, root: str) -> DataFrame:
     """Orders dated before an order with a smaller order number, with the gap in days."""
     return marts.late_orders(_silver(spark, root, "crm_sales_details"))
+
+
+def customer_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """Customers by month of first order: how many order again in each later month, and for how much."""
+    return marts.customer_cohorts(_silver(spark, root, "crm_sales_details"), _silver(spark, root, "crm_cust_info"))
+
+
+def gross_margin_by_category_year(spark: SparkSession, root: str) -> DataFrame:
+    """Sales, cost and margin per category and order year at the product version valid on the order date."""
+    return marts.gross_margin_by_category_year(_silver(spark, root, "crm_sales_details"),
+                                               _silver(spark, root, "crm_prd_info"))
+
+
+def reconcile_sales_layers(spark: SparkSession, root: str) -> DataFrame:
+    """How far repeated dimension rows inflate the fact against the cleaned layer, per order year."""
+    return marts.reconcile_sales_layers(_silver(spark, root, "crm_sales_details"), *_dimension_rows(spark, root))

@@ -14,11 +14,14 @@ def _cols(cs: Sequence[Column | str]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cs]
 
 
-def rank_versions(df: DataFrame, keys: Sequence[Column | str], order_by: Sequence[Column],
-                  name: str = "flag_last") -> DataFrame:
-    """Number the rows of each key 1, 2, 3 ... in ``order_by`` order, without gaps."""
-    w = Window.partitionBy(*_cols(keys)).orderBy(*order_by)
-    return df.withColumn(name, F.row_number().over(w))
+def rank_versions(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column],
+                  name: str = "flag_last", **options) -> DataFrame:
+    """Number the rows of each key 1, 2, 3 ... in ``order_by`` order, without gaps.
+
+    Keys with very many rows are numbered over several tasks; ``options`` go to
+    :func:`strata.operators.windows.within_keys`.
+    """
+    return within_keys(df, keys, order_by, rank=name, **options)
 
 
 def keep_latest(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column],

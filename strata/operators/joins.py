@@ -10,58 +10,29 @@ from pyspark.sql import functions as F
 from strata.functions import fold_key
 
 _KEY = "__join_key"
-_SALT = "__join_salt"
 
 
-def left_join_spread(left: DataFrame, right: DataFrame, key: str, extra: Column | None = None,
-                     hot_rows: int | None = None, buckets: int | None = None) -> DataFrame:
-    """Left join on ``key`` (plus optional condition ``extra``) that stays balanced under right-side skew.
-
-    Adaptive execution can split a skewed left side of a left join but not
-    a skewed right side.  Right-side keys holding more than ``hot_rows`` rows
-    (found by one partial-then-final count; at most a bounded number of them)
-    are joined separately: their left rows are copied into ``buckets`` salt
-    buckets, their right rows scattered across the buckets at random, and the
-    two joined on key and salt.  A hot key always has right rows, so the
-    inner join there loses no left row.  All other keys take the ordinary
-    left join.  Without hot keys the plan is the ordinary join.
-    """
-    from strata.operators.windows import HOT_ROWS, hot_keys
-    spark = left.sparkSession
-    hot_rows = HOT_ROWS if hot_rows is None else hot_rows
-    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    hot = hot_keys(right, [key], hot_rows).select(F.col(key).alias("__hot_key")).persist()
-    try:
-        if hot.count() == 0:
-            return _left_join(left, right, key, extra, "left")
-        marked = hot.withColumn("__is_hot", F.lit(True))
-        # The hot-key list is bounded by the limit in ``hot_keys``, so it is broadcast.
-        def split(df):
-            flagged = df.join(F.broadcast(marked), F.col(key) == F.col("__hot_key"), "left").drop("__hot_key")
-            return (flagged.filter(F.col("__is_hot").isNull()).drop("__is_hot"),
-                    flagged.filter(F.col("__is_hot")).drop("__is_hot"))
-        left_cold, left_hot = split(left)
-        right_cold, right_hot = split(right)
-        left_hot = left_hot.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(n - 1))))
-        right_hot = right_hot.withColumn(_SALT, (F.rand(11) * n).cast("int"))
-        cold = _left_join(left_cold, right_cold, key, extra, "left")
-        warm = _left_join(left_hot, right_hot, [key, _SALT], extra, "inner").drop(_SALT)
-        return cold.unionByName(warm)
-    finally:
-        hot.unpersist()
-
-
-def _left_join(left: DataFrame, right: DataFrame, on, extra: Column | None, how: str) -> DataFrame:
-    if extra is None:
-        return left.join(right, on, how)
-    names = [on] if isinstance(on, str) else list(on)
+def _left_join(left: DataFrame, right: DataFrame, key: str, condition: Column) -> DataFrame:
+    """Left join on ``key`` and ``condition``, with one key column in the result."""
     lhs, rhs = left.alias("__l"), right.alias("__r")
-    cond = extra
-    for k in names:
-        cond = (F.col(f"__l.{k}") == F.col(f"__r.{k}")) & cond
-    joined = lhs.join(rhs, cond, how)
+    joined = lhs.join(rhs, (F.col(f"__l.{key}") == F.col(f"__r.{key}")) & condition, "left")
     return joined.select(*[F.col(f"__l.{c}") for c in left.columns],
-                         *[F.col(f"__r.{c}") for c in right.columns if c not in names])
+                         *[F.col(f"__r.{c}") for c in right.columns if c != key])
+
+
+def join_totals(totals: DataFrame, dimension: DataFrame, key: str, attributes: Sequence[str],
+                measures: Sequence[str]) -> DataFrame:
+    """Attach dimension attributes to sums, as joining every summed row would.
+
+    A row that matches several dimension rows counts once for each.  The
+    dimension is reduced to its distinct (key, attributes) first, with the number
+    of rows behind each, and the sums are multiplied by that number.  A key with
+    very many dimension rows thus joins as few rows as it has different attributes.
+    """
+    copies = (dimension.filter(F.col(key).isNotNull()).groupBy(key, *attributes)
+                       .agg(F.count(F.lit(1)).alias("__copies")))
+    joined = totals.join(copies, key, "left")
+    return joined.withColumns({m: F.col(m) * F.coalesce("__copies", F.lit(1)) for m in measures}).drop("__copies")
 
 
 def enrich(base: DataFrame, base_key: str,
@@ -81,7 +52,7 @@ def enrich(base: DataFrame, base_key: str,
     for other, other_key, columns in sources:
         ok = fold_key(other_key) if fold_keys else F.col(other_key)
         right = other.select(ok.alias(_KEY), *[F.col(c) for c in columns]).filter(F.col(_KEY).isNotNull())
-        out = left_join_spread(out, right, _KEY)
+        out = out.join(right, _KEY, "left")
     return out.drop(_KEY)
 
 
@@ -97,7 +68,7 @@ def lookup_keys(fact: DataFrame, fact_key: str, dim: DataFrame, dim_key: str,
     fk = fold_key(fact_key) if fold_keys else F.col(fact_key)
     dk = fold_key(dim_key) if fold_keys else F.col(dim_key)
     right = dim.select(dk.alias(_KEY), F.col(key)).filter(F.col(_KEY).isNotNull())
-    return left_join_spread(fact.withColumn(_KEY, fk), right, _KEY).drop(_KEY)
+    return fact.withColumn(_KEY, fk).join(right, _KEY, "left").drop(_KEY)
 
 
 def versions_at(lines: DataFrame, line_key: str, at: str, versions: DataFrame,
@@ -116,4 +87,4 @@ def versions_at(lines: DataFrame, line_key: str, at: str, versions: DataFrame,
                         *[F.col(c) for c in columns]).filter(F.col(_KEY).isNotNull())
     left = lines.withColumn(_KEY, lk)
     valid = (F.col("__vs") <= F.col(at)) & (F.col("__ve").isNull() | (F.col(at) <= F.col("__ve")))
-    return left_join_spread(left, v, _KEY, extra=valid).drop(_KEY, "__vs", "__ve")
+    return _left_join(left, v, _KEY, valid).drop(_KEY, "__vs", "__ve")

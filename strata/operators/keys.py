@@ -52,11 +52,9 @@ def assign_keys(df: DataFrame, order_by: Sequence[Column], name: str,
     counts = dict(tagged.groupBy(_PID).count().collect())
     pids = sorted(counts)
     starts = [0] + list(accumulate(counts[p] for p in pids))[:-1]
-    if pids:
-        offsets = F.create_map(*[F.lit(x) for p, s in zip(pids, starts) for x in (p, s)])
-        offset = offsets[F.col(_PID)]
-    else:
-        offset = F.lit(0)
+    before = dict(zip(pids, starts))
+    # An array indexed by partition number: one step per row, however many partitions there are.
+    offset = F.get(F.lit([before.get(p, 0) for p in range(max(pids) + 1)]), F.col(_PID)) if pids else F.lit(0)
     position = F.col(_MID) - F.shiftleft(F.col(_PID).cast("long"), 33)
     key = (offset.cast("long") + position + F.lit(1)).alias(name)
     return tagged.select(key, *[F.col(c) for c in df.columns])

@@ -21,22 +21,18 @@ from strata.session import shared_dir
 
 # A key with more rows than this is ranked on the hot path.
 HOT_ROWS = 2_000_000
-# At most this many keys take the hot path (the largest ones); the list is
-# broadcast, so its size is bounded by this limit, not by the data.
-MAX_HOT_KEYS = 10_000
 
 _PID, _POS, _R = "__w_part", "__w_pos", "__w_tie"
 
 
-def hot_keys(df: DataFrame, keys: Sequence[str], hot_rows: int = HOT_ROWS,
-             max_keys: int = MAX_HOT_KEYS) -> DataFrame:
-    """Keys holding more than ``hot_rows`` rows, the largest ``max_keys`` of them.
+def hot_keys(df: DataFrame, keys: Sequence[str], hot_rows: int = HOT_ROWS) -> DataFrame:
+    """Keys holding more than ``hot_rows`` rows.
 
     Counted with a partial-then-final aggregation, so a hot key costs one
     row per task in the shuffle.
     """
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__rows"))
-    return counts.filter(F.col("__rows") > hot_rows).orderBy(F.col("__rows").desc()).limit(max_keys).drop("__rows")
+    return counts.filter(F.col("__rows") > hot_rows).drop("__rows")
 
 
 def _plain(df: DataFrame, keys, order, rank, leads, last) -> DataFrame:
@@ -118,8 +114,8 @@ def within_keys(df: DataFrame, keys: Sequence[str], order: Sequence[Column], ran
         for i, k in enumerate(keys):
             c = F.col(k).eqNullSafe(F.col(f"__h{i}"))
             cond = c if cond is None else cond & c
-        # The hot-key list is bounded by ``MAX_HOT_KEYS`` rows, so it is broadcast.
-        flagged = df.join(F.broadcast(hot), cond, "left")
+        # Spark broadcasts the list if it is small; nothing forces it to.
+        flagged = df.join(hot, cond, "left")
         flagged = flagged.select(*df.columns, F.coalesce(F.col("__is_hot"), F.lit(False)).alias("__is_hot"))
         cold = _plain(flagged.filter(~F.col("__is_hot")).drop("__is_hot"), keys, order, rank, leads, last)
         warm = _hot(flagged.filter(F.col("__is_hot")).drop("__is_hot"), keys, order, rank, leads, last, n)

@@ -14,13 +14,13 @@ from dataclasses import dataclass, field
 from datetime import datetime
 from typing import Callable, Iterable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.plans import checks, gold
 from strata.plans.silver import SILVER_BUILDS
-from strata.schemas import RAW, RAW_TABLES
+from strata.schemas import GOLD, RAW, RAW_TABLES
 from strata.sources import extract
 from strata.sources.tables import file_system, read_table, replace_table, replace_table_counted, table_path
 
@@ -61,9 +61,9 @@ class Audit:
             try:
                 n = int(write())
             except Exception as exc:
-                self.rows.append((layer, name, None, time.monotonic() - t0, "failed", str(exc)[:2000]))
+                self.rows.append((layer, name, None, time.monotonic() - t0, "failed", str(exc)))
                 self.rows.append((layer, None, sum(counts.values()), time.monotonic() - start, "failed",
-                                  f"{name}: {str(exc)[:2000]}"))
+                                  f"{name}: {exc}"))
                 raise LoadFailed(f"{layer} load failed at {name}: {exc}", list(self.rows)) from exc
             counts[name] = n
             self.rows.append((layer, name, n, time.monotonic() - t0, "ok", None))
@@ -76,25 +76,29 @@ class Audit:
 
 def load_bronze(spark: SparkSession, lines: DataFrame, bronze_root: str,
                 audit: Audit | None = None) -> DataFrame:
-    """Load one delivery's extract lines into the four raw tables and the quarantine.
+    """Load one delivery's extract lines into their raw tables and the quarantine.
 
-    Each raw table is replaced with the good lines of its file in its
-    declared schema; bad lines go to the ``quarantine`` table with their
+    Each raw table of which a file was delivered is replaced with the good lines in its
+    declared schema; the others stay as they are.  Bad lines go to the ``quarantine`` table with their
     reason, and per-file counts to ``load_counts``.  Returns the per-file
     counts.  Rerunning with the same lines gives the same tables.
     """
     audit = audit or Audit()
-    parsed = extract.parse_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        def writer(table):
-            def write():
-                return replace_table_counted(extract.typed_rows(parsed, table), bronze_root, table)
-            return write
-        audit.run("bronze", [(t, writer(t)) for t in extract.DELIVERED_TABLES])
-        replace_table(extract.rejected_lines(parsed), bronze_root, QUARANTINE)
-        replace_table(extract.file_counts(parsed), bronze_root, LOAD_COUNTS)
-    finally:
-        parsed.unpersist()
+    files = extract.delivered_files(lines)
+    delivered: dict[str, list[str]] = {}
+    for row in files.collect():
+        delivered.setdefault(row["table_name"], []).append(row["file_name"])
+
+    def writer(table):
+        def write():
+            # Only the lines of this table's files are parsed.
+            own = extract.parse_lines(lines.filter(F.col("file_name").isin(delivered[table])))
+            return replace_table_counted(extract.typed_rows(own, table), bronze_root, table)
+        return write
+    audit.run("bronze", [(t, writer(t)) for t in extract.DELIVERED_TABLES if t in delivered])
+    parsed = extract.parse_lines(lines)
+    replace_table(extract.rejected_lines(parsed), bronze_root, QUARANTINE)
+    replace_table(extract.file_counts(parsed, files), bronze_root, LOAD_COUNTS)
     return read_table(spark, bronze_root, LOAD_COUNTS)
 
 
@@ -123,8 +127,12 @@ def load_silver(spark: SparkSession, bronze_root: str, silver_root: str, as_of:
         def write():
             marker = f"{silver_root.rstrip('/')}/_runs/{name}"
             run = _run_marker(spark, bronze_root, name, as_of)
-            if skip_done and fs.exists(marker) and fs.read_text(marker).startswith(run):
-                return int(fs.read_text(marker).split("|")[-1])
+            if fs.exists(marker):
+                done = fs.read_text(marker)
+                if skip_done and done.startswith(run) and fs.exists(table_path(silver_root, name)):
+                    return int(done.split("|")[-1])
+                # A stop while the table is replaced must not leave a marker that says it is complete.
+                fs.write_text(marker, "")
             n = replace_table_counted(SILVER_BUILDS[name](bronze[name], as_of), silver_root, name)
             fs.write_text(marker, f"{run}|{n}")
             return n
@@ -151,7 +159,7 @@ def build_gold(spark: SparkSession, silver_root: str, gold_root: str,
 
     The fact is built from the dimensions as written in this run, so its
     surrogate keys point at the published rows.  Each dataset is exposed to
-    SQL by name with its column descriptions.  Returns
+    SQL by name with its column descriptions once all three are written.  Returns
     ``(dataset_name, row_count)``.
     """
     audit = audit or Audit()
@@ -159,9 +167,7 @@ def build_gold(spark: SparkSession, silver_root: str, gold_root: str,
 
     def write(name, build):
         def run():
-            n = replace_table_counted(build(), gold_root, name)
-            publish(read_table(spark, gold_root, name), name)
-            return n
+            return replace_table_counted(build(), gold_root, name)
         return run
 
     counts = audit.run("gold", [
@@ -173,9 +179,42 @@ def build_gold(spark: SparkSession, silver_root: str, gold_root: str,
             s["crm_sales_details"], read_table(spark, gold_root, "dim_products"),
             read_table(spark, gold_root, "dim_customers")))),
     ])
+    for name in GOLD_ORDER:
+        publish(read_table(spark, gold_root, name), name)
     return spark.createDataFrame(list(counts.items()), "dataset_name string, row_count bigint")
 
 
+def store_gold_tables(spark: SparkSession, gold_root: str, database: str = "default") -> None:
+    """Register the written gold datasets as tables of the session catalog, with their column descriptions.
+
+    Unlike published views, tables outlive the session: any later one on the same
+    catalog finds them by name.  An earlier table of the same name is replaced.
+    """
+    for name in GOLD_ORDER:
+        table = f"spark_catalog.{database}.{name}"
+        columns = ", ".join(f"{f.name} {f.dataType.simpleString()} COMMENT '{f.metadata['comment']}'"
+                            for f in GOLD[name].fields)
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet LOCATION '{table_path(gold_root, name)}'")
+
+
+def column_statistics(spark: SparkSession, database: str = "default") -> DataFrame:
+    """Rows, non-NULL values and distinct values of each column of the stored gold tables."""
+    parts = []
+    for name in GOLD_ORDER:
+        table = spark.read.table(f"spark_catalog.{database}.{name}")
+        places = F.array(*[F.struct(F.lit(i).alias("column_position"), F.lit(c).alias("column_name"),
+                                    F.col(c).cast("string").alias("value"))
+                           for i, c in enumerate(table.columns, start=1)])
+        values = (table.select(F.explode(places).alias("c")).groupBy("c.column_position", "c.column_name", "c.value")
+                       .agg(F.count(F.lit(1)).alias("n")))
+        parts.append(values.groupBy("column_position", "column_name").agg(
+            F.sum("n").alias("row_count"), F.coalesce(F.sum(F.when(F.col("value").isNotNull(), F.col("n"))), F.lit(0))
+            .alias("value_count"), F.count("value").alias("distinct_count"))
+            .select(F.lit(name).alias("dataset_name"), "*"))
+    return parts[0].union(parts[1]).union(parts[2])
+
+
 def publish(df: DataFrame, name: str) -> DataFrame:
     """Expose ``df`` to SQL as ``name`` with the dataset's column descriptions.
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions import fold_key
-from strata.operators.joins import left_join_spread, versions_at
+from strata.operators.joins import join_totals, versions_at
 
 
 def _sum(c: str, name: str | None = None):
@@ -40,12 +40,18 @@ def sales_by_country_category_year(fact: DataFrame, customers: DataFrame,
 
 
 def monthly_sales(fact: DataFrame) -> DataFrame:
-    """Amount, distinct orders, distinct customers and lines per month of order date."""
-    return (fact.groupBy(F.trunc("order_date", "month").alias("month_start"))
-                .agg(F.sum("sales_amount").cast("long").alias("sales_amount"),
-                     F.countDistinct("order_number").alias("order_count"),
-                     F.countDistinct("customer_key").alias("customer_count"),
-                     F.count(F.lit(1)).alias("line_count")))
+    """Amount, distinct orders, distinct customers and lines per month of order date.
+
+    Lines are first summed by order and customer; only these sums are counted for
+    distinct values.
+    """
+    orders = (fact.groupBy(F.trunc("order_date", "month").alias("month_start"), "order_number", "customer_key")
+                  .agg(F.sum("sales_amount").alias("sales_amount"), F.count(F.lit(1)).alias("line_count")))
+    return (orders.groupBy("month_start")
+                  .agg(F.sum("sales_amount").cast("long").alias("sales_amount"),
+                       F.countDistinct("order_number").alias("order_count"),
+                       F.countDistinct("customer_key").alias("customer_count"),
+                       F.sum("line_count").alias("line_count")))
 
 
 def top_products_by_revenue(fact: DataFrame, products: DataFrame, n: int = 10) -> DataFrame:
@@ -180,14 +186,13 @@ def sales_by_country_category_year_from_lines(sales: DataFrame, customer_rows: D
     shuffles carry partial sums, not lines.
     """
     partial = _line_totals(sales, F.year("sls_order_dt").alias("order_year"))
-    cats = (product_rows.select(fold_key("product_number").alias("__pk"), "category")
-                        .filter(F.col("__pk").isNotNull()))
-    with_cat = left_join_spread(partial, cats, "__pk")
+    measures = ["sales_amount", "quantity", "order_lines"]
+    cats = product_rows.select(fold_key("product_number").alias("__pk"), "category")
+    with_cat = join_totals(partial, cats, "__pk", ["category"], measures)
     by_cust = (with_cat.groupBy("__cid", "category", "order_year")
                        .agg(_sum("sales_amount"), _sum("quantity"), _sum("order_lines")))
-    countries = (customer_rows.select(F.col("customer_id").alias("__cid"), "country")
-                              .filter(F.col("__cid").isNotNull()))
-    with_country = left_join_spread(by_cust, countries, "__cid")
+    countries = customer_rows.select(F.col("customer_id").alias("__cid"), "country")
+    with_country = join_totals(by_cust, countries, "__cid", ["country"], measures)
     return (with_country.groupBy("country", "category", "order_year")
                         .agg(_sum("sales_amount"), _sum("quantity"), _sum("order_lines"))
                         .select("country", "category", F.col("order_year").cast("int"),
@@ -204,12 +209,11 @@ def category_share_by_year_from_lines(sales: DataFrame, customer_rows: DataFrame
     """
     dated = sales.filter(F.col("sls_order_dt").isNotNull())
     partial = _line_totals(dated, F.year("sls_order_dt").alias("order_year"))
-    cats = (product_rows.select(fold_key("product_number").alias("__pk"), "category")
-                        .filter(F.col("__pk").isNotNull()))
-    by_cust = (left_join_spread(partial, cats, "__pk")
+    cats = product_rows.select(fold_key("product_number").alias("__pk"), "category")
+    by_cust = (join_totals(partial, cats, "__pk", ["category"], ["sales_amount"])
                .groupBy("__cid", "order_year", "category").agg(_sum("sales_amount")))
-    ids = customer_rows.select(F.col("customer_id").alias("__cid")).filter(F.col("__cid").isNotNull())
-    with_people = left_join_spread(by_cust, ids, "__cid")
+    ids = customer_rows.select(F.col("customer_id").alias("__cid"))
+    with_people = join_totals(by_cust, ids, "__cid", [], ["sales_amount"])
     by_cat = (with_people.groupBy("order_year", "category")
                          .agg(F.coalesce(F.sum("sales_amount"), F.lit(0)).cast("long").alias("sales_amount")))
     year_total = F.sum("sales_amount").over(Window.partitionBy("order_year"))
@@ -217,3 +221,73 @@ def category_share_by_year_from_lines(sales: DataFrame, customer_rows: DataFrame
                          (F.col("sales_amount").cast("double") / F.nullif(year_total, F.lit(0)))
                          .alias("share"))
 
+
+def customer_cohorts(sales: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per month of first order and month since: customers who ordered, their share of the cohort and their amount.
+
+    Only customers of the cleaned table count.  Lines are summed by customer and
+    month first, so a customer with very many lines adds one row per month.
+    """
+    months = (sales.filter(F.col("sls_order_dt").isNotNull() & F.col("sls_cust_id").isNotNull())
+                   .groupBy("sls_cust_id", F.trunc("sls_order_dt", "month").alias("month"))
+                   .agg(F.sum("sls_sales").alias("sales_amount"))
+                   .join(customers.select(F.col("cst_id").alias("sls_cust_id")), "sls_cust_id", "left_semi"))
+    first = months.groupBy("sls_cust_id").agg(F.min("month").alias("cohort_month"))
+    sizes = first.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    since = F.months_between("month", "cohort_month").cast("int")
+    active = (months.join(first, "sls_cust_id")
+                    .groupBy("cohort_month", since.alias("months_since"))
+                    .agg(F.count(F.lit(1)).alias("active_customers"), _sum("sales_amount")))
+    return active.join(sizes, "cohort_month").select(
+        "cohort_month", "months_since", "cohort_size", "active_customers",
+        (F.col("active_customers") / F.col("cohort_size")).alias("retention"),
+        F.col("sales_amount").cast("long"))
+
+
+def gross_margin_by_category_year(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Sales, cost and margin per category and order year, each line costed at the version valid on its date.
+
+    Lines are summed by product number and date before they meet the versions:
+    equal ones take the same version.
+    """
+    known = F.col("sls_sales").isNotNull() & F.col("sls_quantity").isNotNull()
+    quantity = F.col("sls_quantity").cast("long")
+    lines = (sales.groupBy(fold_key("sls_prd_key").alias("__pk"), "sls_order_dt")
+                  .agg(F.count(F.lit(1)).alias("line_count"), F.sum("sls_sales").alias("sales"),
+                       F.sum(quantity).alias("quantity"),
+                       F.sum(F.when(known, F.col("sls_sales"))).alias("known_sales"),
+                       F.sum(F.when(known, quantity)).alias("known_quantity")))
+    found = versions_at(lines, "__pk", "sls_order_dt", products, "prd_key", "prd_start_dt", "prd_end_dt",
+                        ["prd_start_dt", "prd_id", "prd_cost", "cat_id"], fold_keys=True)
+    # Structs compare field by field, NULL lowest.
+    version = F.max(F.struct("prd_start_dt", "prd_id", "prd_cost", "cat_id")).alias("version")
+    totals = [c for c in lines.columns if c not in ("__pk", "sls_order_dt")]
+    costed = found.groupBy("__pk", "sls_order_dt").agg(version, *[F.first(c).alias(c) for c in totals])
+    cost = F.col("version.prd_cost").cast("long")
+    return (costed.groupBy(F.col("version.cat_id").alias("category_id"), F.year("sls_order_dt").alias("order_year"))
+                  .agg(F.sum("line_count").alias("line_count"), F.sum("sales").alias("sales_amount"),
+                       F.sum(F.col("quantity") * cost).alias("cost_amount"),
+                       F.sum(F.col("known_sales") - F.col("known_quantity") * cost).alias("margin_amount")))
+
+
+def reconcile_sales_layers(sales: DataFrame, customer_rows: DataFrame, product_rows: DataFrame) -> DataFrame:
+    """Per order year, lines and amounts of the cleaned layer and of the fact, and what repeated dimension rows add.
+
+    A line gives one fact row for each pair of matching dimension rows.  Their
+    number follows from the rows per key, so the fact is not built.
+    """
+    lines = (sales.groupBy(fold_key("sls_prd_key").alias("__pk"), F.col("sls_cust_id").alias("__cid"),
+                           F.year("sls_order_dt").alias("order_year"))
+                  .agg(F.count(F.lit(1)).alias("lines"), F.sum("sls_sales").alias("amount")))
+
+    def rows_per_key(rows, key, name):
+        return rows.select(key).groupBy(name).agg(F.count(F.lit(1)).alias(f"{name}_rows"))
+    products = rows_per_key(product_rows, fold_key("product_number").alias("__pk"), "__pk")
+    customers = rows_per_key(customer_rows, F.col("customer_id").alias("__cid"), "__cid")
+    copies = F.coalesce("__pk_rows", F.lit(1)) * F.coalesce("__cid_rows", F.lit(1))
+    matched = lines.join(products, "__pk", "left").join(customers, "__cid", "left").withColumn("copies", copies)
+    totals = matched.groupBy("order_year").agg(
+        F.sum("lines").alias("cleaned_lines"), F.sum(F.col("lines") * F.col("copies")).alias("fact_rows"),
+        F.sum(F.when(F.col("copies") > 1, F.col("lines")).otherwise(0)).alias("repeated_lines"),
+        F.sum("amount").alias("cleaned_amount"), F.sum(F.col("amount") * F.col("copies")).alias("fact_amount"))
+    return totals.withColumn("excess_amount", F.col("fact_amount") - F.col("cleaned_amount"))

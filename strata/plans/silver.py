@@ -27,8 +27,8 @@ CUSTOMER_TIEBREAK = ("cst_key", "cst_firstname", "cst_lastname", "cst_marital_st
 
 
 def with_load_stamp(df: DataFrame, as_of: datetime, name: str = "dwh_create_date") -> DataFrame:
-    """Add the run's load time to every row."""
-    return df.withColumn(name, F.lit(as_of).cast("timestamp_ntz"))
+    """Add the run's load time to every row, as written on the clock in whatever time zone this runs."""
+    return df.withColumn(name, F.lit(as_of.replace(tzinfo=None).isoformat()).cast("timestamp_ntz"))
 
 
 def conform(df: DataFrame, table: str) -> DataFrame:

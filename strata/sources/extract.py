@@ -1,6 +1,6 @@
 """Delivered extract files: lines to typed raw rows, with bad lines set aside.
 
-A delivery is four comma-separated files, one per raw table, whose fields
+A delivery holds comma-separated files of up to six kinds, one per raw table, whose fields
 bind to the table's columns by position.  Line 1 of each file is a header.
 One final carriage return is removed from each line; fields split on every
 comma (quotes are data, padding is kept) and an empty field is NULL.
@@ -20,7 +20,7 @@ a row-local projection with no shuffle and no Python in the tasks.
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,9 +31,11 @@ from strata.schemas import RAW, TEXT_LIMIT
 # Name fragment of each delivered file and the raw table it loads.
 FILE_TABLES = (
     ("cust_info", "crm_cust_info"),
+    ("prd_info", "crm_prd_info"),
     ("sales_details", "crm_sales_details"),
     ("cust_az12", "erp_cust_az12"),
     ("loc_a101", "erp_loc_a101"),
+    ("px_cat_g1v2", "erp_px_cat_g1v2"),
 )
 DELIVERED_TABLES = tuple(t for _, t in FILE_TABLES)
 REASONS = ("field_count", "bad_integer", "bad_date", "too_long")
@@ -55,29 +57,35 @@ def _field(i: int) -> Column:
     return F.nullif(F.get(F.col("fields"), i), F.lit(""))
 
 
-def _any(conds):
-    conds = list(conds)
-    return reduce(lambda a, b: a | b, conds) if conds else F.lit(False)
+def _kind(dtype: T.DataType) -> str:
+    """How a field of this type is written: ``int``, ``bigint``, ``date`` or ``text``."""
+    if isinstance(dtype, (T.DateType, T.TimestampNTZType)):
+        return "date"
+    return dtype.simpleString() if isinstance(dtype, (T.IntegerType, T.LongType)) else "text"
 
 
-def _bad_integer(v: Column, dtype: T.DataType) -> Column:
-    return v.isNotNull() & (~v.rlike(_INT_PATTERN) | v.try_cast(dtype).isNull())
+def _reason(text_limit: int) -> Column:
+    """The first rule that a line's ``fields`` break, given the ``kinds`` of its table's columns.
 
+    One expression serves all tables, so the generated code stays small.
+    """
+    def any_field(bad):
+        return F.exists(F.arrays_zip("fields", "kinds"),
+                        lambda f: (f["fields"] != "") & F.coalesce(bad(f["fields"], f["kinds"]), F.lit(False)))
 
-def _bad_date(v: Column) -> Column:
-    return v.isNotNull() & (~v.rlike(_DATE_PATTERN) | F.try_to_date(v, "yyyy-MM-dd").isNull())
+    def bad_integer(value, kind):
+        whole = value.rlike(_INT_PATTERN)
+        return (((kind == "int") & ~(whole & value.try_cast("int").isNotNull()))
+                | ((kind == "bigint") & ~(whole & value.try_cast("bigint").isNotNull())))
 
+    def bad_date(value, kind):
+        return (kind == "date") & ~(value.rlike(_DATE_PATTERN) & F.try_to_date(value, "yyyy-MM-dd").isNotNull())
 
-def _reason(schema: T.StructType, text_limit: int) -> Column:
-    fields = list(enumerate(schema.fields))
-    ints = [_bad_integer(_field(i), f.dataType) for i, f in fields
-            if isinstance(f.dataType, (T.IntegerType, T.LongType))]
-    dates = [_bad_date(_field(i)) for i, f in fields if isinstance(f.dataType, T.DateType)]
-    texts = [F.length(_field(i)) > text_limit for i, f in fields if isinstance(f.dataType, T.StringType)]
-    return (F.when(F.size("fields") != len(schema.fields), F.lit("field_count"))
-             .when(_any(ints), F.lit("bad_integer"))
-             .when(_any(dates), F.lit("bad_date"))
-             .when(_any(texts), F.lit("too_long")))
+    return (F.when(F.size("fields") != F.size("kinds"), F.lit("field_count"))
+             .when(any_field(bad_integer), F.lit("bad_integer"))
+             .when(any_field(bad_date), F.lit("bad_date"))
+             .when(any_field(lambda value, kind: (kind == "text") & (F.length(value) > text_limit)),
+                   F.lit("too_long")))
 
 
 def parse_lines(lines: DataFrame, text_limit: int = TEXT_LIMIT) -> DataFrame:
@@ -92,26 +100,29 @@ def parse_lines(lines: DataFrame, text_limit: int = TEXT_LIMIT) -> DataFrame:
                 .withColumn("table_name", table_of(F.col("file_name")))
                 .filter(F.col("table_name").isNotNull())
                 .withColumn("fields", F.split(body, ",", -1)))
-    reason = None
-    for table in DELIVERED_TABLES:
-        r = _reason(RAW[table], text_limit)
-        cond = F.col("table_name") == table
-        reason = F.when(cond, r) if reason is None else reason.when(cond, r)
-    return out.withColumn("reason", reason)
+    kinds = F.create_map(*[x for table in DELIVERED_TABLES for x in (
+        F.lit(table), F.array(*[F.lit(_kind(f.dataType)) for f in RAW[table].fields]))])
+    return (out.withColumn("kinds", kinds[F.col("table_name")])
+               .withColumn("reason", _reason(text_limit)).drop("kinds"))
+
 
+def typed_rows(parsed: DataFrame, table: str, position: Sequence[str] = ()) -> DataFrame:
+    """Good lines of ``table``'s files as typed rows in the table's declared schema.
 
-def typed_rows(parsed: DataFrame, table: str, keep_position: bool = False) -> DataFrame:
-    """Good lines of ``table``'s files as typed rows in the table's declared schema."""
+    Times are midnight of the delivered date.  ``position`` names columns of
+    ``parsed`` to keep in front, such as ``file_name`` and ``line_no``.
+    """
     cols = []
     for i, f in enumerate(RAW[table].fields):
         v = _field(i)
         if isinstance(f.dataType, T.DateType):
             v = F.to_date(v, "yyyy-MM-dd")
+        elif isinstance(f.dataType, T.TimestampNTZType):
+            v = F.to_date(v, "yyyy-MM-dd").cast(f.dataType)
         elif not isinstance(f.dataType, T.StringType):
             v = v.cast(f.dataType)
         cols.append(v.alias(f.name))
     good = parsed.filter((F.col("table_name") == table) & F.col("reason").isNull())
-    position = [F.col("file_name"), F.col("line_no")] if keep_position else []
     return good.select(*position, *cols)
 
 
@@ -120,12 +131,19 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return parsed.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
 
 
-def file_counts(parsed: DataFrame) -> DataFrame:
+def delivered_files(lines: DataFrame) -> DataFrame:
+    """``file_name`` and ``table_name`` of every file that loads a raw table, also of those with only a header."""
+    return (lines.select("file_name").distinct().withColumn("table_name", table_of(F.col("file_name")))
+                 .filter(F.col("table_name").isNotNull()))
+
+
+def file_counts(parsed: DataFrame, files: DataFrame) -> DataFrame:
     """Per file: data lines read, rows loaded and rows rejected."""
-    return (parsed.groupBy("file_name", "table_name")
-                  .agg(F.count(F.lit(1)).alias("lines_read"),
-                       F.count_if(F.col("reason").isNull()).alias("rows_loaded"),
-                       F.count_if(F.col("reason").isNotNull()).alias("rows_rejected")))
+    counts = (parsed.groupBy("file_name")
+                    .agg(F.count(F.lit(1)).alias("lines_read"),
+                         F.count_if(F.col("reason").isNull()).alias("rows_loaded"),
+                         F.count_if(F.col("reason").isNotNull()).alias("rows_rejected")))
+    return files.join(counts, "file_name", "left").na.fill(0)
 
 
 def number_lines(scanned: DataFrame, root_uri: str) -> DataFrame:
@@ -186,11 +204,3 @@ def read_extract_lines(spark: SparkSession, path: str) -> DataFrame:
     scanned = with_read_position(scan_text(spark.read.option("recursiveFileLookup", "true"), path))
     return number_lines(scanned, qualified(spark, path))
 
-
-def read_extract(spark: SparkSession, path: str, table: str, keep_position: bool = False) -> DataFrame:
-    """Typed good rows of ``table`` from the delivered files under ``path``.
-
-    Files bind to tables by name (see ``FILE_TABLES``); fields bind to the
-    table's declared columns by position, never by inference.
-    """
-    return typed_rows(parse_lines(read_extract_lines(spark, path)), table, keep_position)

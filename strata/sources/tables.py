@@ -3,8 +3,9 @@
 A table named ``t`` under a root folder lives at ``<root>/t.parquet`` (a
 file or a folder of part files).  Writes that replace a table go to a fresh
 staging folder first and are swapped in by rename, so readers never see a
-half-written table under its published name.  The replaced copy is moved
-aside to ``<root>/_retired/`` rather than deleted.
+half-written table under its published name.  A replaced copy that this
+process wrote itself is deleted; an older one is moved aside to
+``<root>/_retired/``, since others may still read it.
 """
 
 from __future__ import annotations
@@ -33,6 +34,10 @@ def read_table(spark: SparkSession, root: str, name: str,
     return df.select(*schema.fieldNames()) if df.columns != schema.fieldNames() else df
 
 
+# Tables whose present copy this process has written.
+_written: set[str] = set()
+
+
 class _FS:
     """Thin access to the Hadoop file system of a path, through the session's JVM."""
 
@@ -94,11 +99,6 @@ class _FS:
                 digest.update(e.encode("utf-8"))
         return digest.hexdigest()
 
-    def list_names(self, p: str) -> list[str]:
-        if not self.exists(p):
-            return []
-        return [s.getPath().getName() for s in self.fs.listStatus(self.path(p))]
-
 
 def file_system(spark: SparkSession, path: str) -> _FS:
     return _FS(spark, path)
@@ -136,17 +136,13 @@ def replace_table(df: DataFrame, root: str, name: str) -> str:
         if fs.exists(staging):
             fs.delete(staging)
         raise
+    retired = f"{root.rstrip('/')}/_retired/{name}-{run}"
     if fs.exists(target):
-        retired = f"{root.rstrip('/')}/_retired"
-        fs.mkdirs(retired)
-        fs.rename(target, f"{retired}/{name}-{run}")
+        fs.mkdirs(f"{root.rstrip('/')}/_retired")
+        fs.rename(target, retired)
     fs.mkdirs(root)
     fs.rename(staging, target)
-    return target
-
-
-def append_rows(df: DataFrame, root: str, name: str) -> str:
-    """Append ``df`` to table ``name`` under ``root``, keeping existing rows."""
-    target = table_path(root, name)
-    df.write.mode("append").parquet(target)
+    if target in _written and fs.exists(retired):
+        fs.delete(retired)
+    _written.add(target)
     return target

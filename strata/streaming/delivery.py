@@ -42,7 +42,7 @@ def ingest_landing(spark: SparkSession, landing: str, raw_root: str, checkpoint:
             for table in extract.DELIVERED_TABLES:
                 _write_batch(extract.typed_rows(parsed, table), raw_root, table, batch_id)
             _write_batch(extract.rejected_lines(parsed), raw_root, QUARANTINE, batch_id)
-            _write_batch(extract.file_counts(parsed), raw_root, LOAD_COUNTS, batch_id)
+            _write_batch(extract.file_counts(parsed, extract.delivered_files(lines)), raw_root, LOAD_COUNTS, batch_id)
         finally:
             parsed.unpersist()
 

@@ -28,10 +28,7 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 def use_rocksdb_state(spark: SparkSession) -> None:
     """Keep streaming state in RocksDB (off-heap, spills to disk) unless a store is named."""
     if not spark.conf.get(_STATE_STORE, None) or "HDFSBackedStateStoreProvider" in spark.conf.get(_STATE_STORE):
-        try:
-            spark.conf.set(_STATE_STORE, _ROCKSDB)
-        except Exception:
-            pass
+        spark.conf.set(_STATE_STORE, _ROCKSDB)
 
 
 def raw_sales_stream(spark: SparkSession, root: str, table: str = "crm_sales_details",
@@ -108,7 +105,9 @@ def quality_count_streams(stream: DataFrame, out_root: str, checkpoint: str) ->
         F.count_if(q.out_of_order(SALES_DATE_PAIRS)).alias("date_order"),
         F.count_if(q.bad_measures("sls_sales", "sls_quantity", "sls_price")).alias("measures"),
         F.count(F.lit(1)).alias("lines"))
-    ids = stream.select(F.xxhash64(*cols).alias("h1"), F.xxhash64(F.lit("line"), *cols).alias("h2"))
+    # Hashes skip NULLs, so each column's own NULL flag is hashed as well.
+    values = [*cols, *[F.isnull(c) for c in cols]]
+    ids = stream.select(F.xxhash64(*values).alias("h1"), F.xxhash64(F.lit("line"), *values).alias("h2"))
     distinct = ids.dropDuplicates(["h1", "h2"]).agg(F.count(F.lit(1)).alias("distinct_lines"))
     for name, frame in (("rule_counts", rules), ("distinct_lines", distinct)):
         query = (frame.writeStream.outputMode("complete")

@@ -42,13 +42,13 @@ def test_reasons_and_typed_rows(spark):
     got = {(r.file_name, r.line_no): r.reason for r in parsed.collect()}
     expected = {(f, n): reason for f, n, _, reason in LINES + SALES_LINES if n > 1}
     assert got == expected
-    cust = {r.line_no: r for r in extract.typed_rows(parsed, "crm_cust_info", keep_position=True).collect()}
+    cust = {r.line_no: r for r in extract.typed_rows(parsed, "crm_cust_info", ("file_name", "line_no")).collect()}
     assert cust[2].cst_firstname == " Ann " and cust[2].cst_lastname == '"Lee"'
     assert cust[2].cst_create_date == date(2025, 1, 31)
     assert cust[11].cst_id is None and cust[11].cst_create_date is None
     assert cust[13].cst_id == -12
-    sales = {r.line_no: r for r in extract.typed_rows(parsed, "crm_sales_details", keep_position=True).collect()}
+    sales = {r.line_no: r for r in extract.typed_rows(parsed, "crm_sales_details", ("file_name", "line_no")).collect()}
     assert sales[5].sls_cust_id == 9223372036854775807 and sales[5].sls_ship_dt is None
-    counts = {r.file_name: r for r in extract.file_counts(parsed).collect()}
+    counts = {r.file_name: r for r in extract.file_counts(parsed, extract.delivered_files(lines)).collect()}
     assert counts[CUST].lines_read == 14 and counts[CUST].rows_loaded == 3
     assert counts[SALES].rows_rejected == 2

@@ -140,3 +140,113 @@ def test_append_is_once_per_file_after_a_partial_run(spark):
     stored = read_table(spark, raw_root, "crm_sales_details", RAW["crm_sales_details"])
     assert stored.columns == RAW["crm_sales_details"].fieldNames()
     assert stored.count() == base.count() + 2 * good
+
+
+def extract_rows(spark, files):
+    """Extract lines made up for the tests: file name to lines."""
+    return spark.createDataFrame([(name, i, line) for name, lines in files.items() for i, line in enumerate(lines, 1)],
+                                 "file_name string, line_no long, line string")
+
+
+def test_a_delivery_changes_only_its_own_tables(spark):
+    root = run_folder(spark, "test-partial")
+    loads.load_bronze(spark, extract_rows(spark, {"loc_a101_1.csv": ["h", "CU-1,DE"], "cust_az12_1.csv": ["h", "CU1,,F"]}), root)
+    counts = loads.load_bronze(spark, extract_rows(spark, {
+        "loc_a101_2.csv": ["h", "CU-2,FR", "CU-3,FR"], "prd_info_2.csv": ["header only"], "notes.txt": ["h", "x"]}), root)
+    assert sorted(map(tuple, counts.collect())) == [
+        ("loc_a101_2.csv", "erp_loc_a101", 2, 2, 0), ("prd_info_2.csv", "crm_prd_info", 0, 0, 0)]
+    assert read_table(spark, root, "erp_cust_az12").count() == 1
+    assert read_table(spark, root, "erp_loc_a101").count() == 2
+    assert read_table(spark, root, "crm_prd_info").count() == 0
+
+
+def test_product_and_category_files(spark):
+    root = run_folder(spark, "test-products")
+    loads.load_bronze(spark, extract_rows(spark, {
+        "source_crm/prd_info.csv": ["h", "7,AC-HE-X1, Helmet ,12,R ,2024-07-01,\r", "8,AC-HE-X2,Hat,5,S,2024-02-30,",
+                                    "9,AC-HE-X3,A,B,5,S,2024-02-01,", "10,AC-HE-X4,Hat,,,2024-02-01,2023-01-01"],
+        "source_erp/px_cat_g1v2.csv": ["h", "AC_HE,Accessories,Helmets,Yes ", "AC_HE,too few"]}), root)
+    rows = sorted(map(tuple, read_table(spark, root, "crm_prd_info").collect()))
+    assert rows == [(7, "AC-HE-X1", " Helmet ", 12, "R ", datetime(2024, 7, 1), None),
+                    (10, "AC-HE-X4", "Hat", None, None, datetime(2024, 2, 1), datetime(2023, 1, 1))]
+    assert [tuple(r) for r in read_table(spark, root, "erp_px_cat_g1v2").collect()] == [
+        ("AC_HE", "Accessories", "Helmets", "Yes ")]
+    assert sorted((r.line_no, r.reason) for r in read_table(spark, root, loads.QUARANTINE).collect()) == [
+        (3, "bad_date"), (3, "field_count"), (4, "field_count")]
+
+
+def test_files_of_similar_names_are_all_appended(spark):
+    from strata.plans import incremental
+    root = run_folder(spark, "test-names")
+    line = "SN1,P,1,20240101,20240102,20240103,5,1,5"
+    lines = extract_rows(spark, {"crm/sales_details_1.csv": ["h", line], "crm_sales_details_1.csv": ["h", line]})
+    assert incremental.append_delivery(spark, lines, root).count() == 2
+    assert read_table(spark, root, "crm_sales_details").count() == 2
+
+
+def test_resume_rebuilds_a_table_lost_while_it_was_replaced(spark):
+    from strata.sources.tables import file_system, table_path
+    root, target = data_dir("odd"), run_folder(spark, "test-lost")
+    counts = dict(loads.load_silver(spark, root, target, AS_OF).collect())
+    lost = table_path(target, "erp_loc_a101")
+    file_system(spark, target).rename(lost, f"{target}/aside")
+    assert dict(loads.load_silver(spark, root, target, AS_OF, skip_done=True).collect()) == counts
+    assert read_table(spark, target, "erp_loc_a101").count() == counts["erp_loc_a101"]
+
+
+def test_gold_is_published_only_when_complete(spark, monkeypatch):
+    root, work = data_dir("odd"), run_folder(spark, "test-gold")
+    loads.load_silver(spark, root, f"{work}/silver", AS_OF)
+    loads.build_gold(spark, f"{work}/silver", f"{work}/gold")
+    before = spark.table("dim_customers").count()
+    spark.createDataFrame([(1,)], "x int").createOrReplaceTempView("dim_customers")
+
+    def fail(*_):
+        raise RuntimeError("made to fail " * 300)
+    monkeypatch.setattr(loads.gold, "fact_sales", fail)
+    with pytest.raises(loads.LoadFailed) as error:
+        loads.build_gold(spark, f"{work}/silver", f"{work}/gold")
+    assert spark.table("dim_customers").columns == ["x"] and before > 0
+    assert error.value.audit[-2][-1] == "made to fail " * 300
+
+
+def test_gold_queries_publish_by_name(spark):
+    root = data_dir("odd")
+    for name in ("dim_customers", "dim_products", "fact_sales"):
+        spark.catalog.dropTempView(name)
+        assert getattr(jobs, name)(spark, root).columns == spark.table(name).columns == GOLD[name].fieldNames()
+
+
+def test_failed_load_is_audited(spark, monkeypatch):
+    def fail(*_):
+        raise RuntimeError("made to fail")
+    monkeypatch.setitem(loads.SILVER_BUILDS, "crm_prd_info", fail)
+    rows = jobs.load_audit(spark, data_dir("odd")).collect()
+    assert {(r.table_name, r.error) for r in rows if r.status == "failed"} == {
+        ("crm_prd_info", "made to fail"), (None, "crm_prd_info: made to fail")}
+
+
+def test_load_stamp_ignores_the_time_zone(spark, monkeypatch):
+    import time
+    from strata.plans.silver import with_load_stamp
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        assert with_load_stamp(spark.range(1), AS_OF).selectExpr("cast(dwh_create_date as string) s").first().s == "2026-01-01 00:00:00"
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+
+
+def test_stored_gold_tables_are_found_by_a_new_session(spark):
+    rows = jobs.store_gold_tables(spark, data_dir("odd")).collect()
+    other = spark.newSession()
+    for name in loads.GOLD_ORDER:
+        table = other.table(name)
+        mine = {r.column_name: r for r in rows if r.dataset_name == name}
+        assert list(mine) and set(mine) == set(table.columns)
+        assert all(f.metadata.get("comment") for f in table.schema.fields)
+        column = table.columns[1]
+        values = [r[0] for r in table.select(column).collect()]
+        assert (mine[column].row_count, mine[column].value_count, mine[column].distinct_count) == (
+            len(values), sum(v is not None for v in values), len({v for v in values if v is not None}))

@@ -43,28 +43,32 @@ def test_within_keys_without_hot_keys(spark):
     assert _collect(got) == _collect(_plain(df, ["k"], order, "rnk", {}, None))
 
 
-def test_left_join_spread_matches_left_join(spark):
-    from strata.operators.joins import left_join_spread
+def test_version_ranks_split_hot_ids(spark):
+    from strata.operators.history import rank_versions
+    df = spark.createDataFrame(_rows(), "k string, d int, t string")
+    order = [F.col("d").desc_nulls_last(), F.col("t").asc_nulls_first()]
+    expected = _collect(_plain(df, ["k"], order, "n", {}, None))
+    assert _collect(rank_versions(df, ["k"], order, "n", hot_rows=2, partitions=3)) == expected
+
+
+def test_totals_join_like_single_rows(spark):
+    from strata.operators.joins import join_totals
     rng = random.Random(5)
-    left = spark.createDataFrame([(rng.choice(["h", "a", "b", "z", None]), i) for i in range(60)],
-                                 "k string, i int")
-    right = spark.createDataFrame([(rng.choice(["h"] * 6 + ["a", "b", None]), j) for j in range(200)],
-                                  "k string, j int")
-    expected = _collect(left.join(right, "k", "left"))
-    got = left_join_spread(left, right, "k", hot_rows=30, buckets=4)
-    assert _collect(got.select("k", "i", "j")) == expected
-
-
-def test_left_join_spread_with_range_condition(spark):
-    from strata.operators.joins import left_join_spread
-    left = spark.createDataFrame([("h", d) for d in range(0, 40, 3)] + [("a", 5), (None, 1)], "k string, d int")
-    right = spark.createDataFrame([("h", s, s + 4) for s in range(0, 40, 2)] + [("a", 9, 12)],
-                                  "k string, lo int, hi int")
-    cond = (F.col("lo") <= F.col("d")) & (F.col("d") <= F.col("hi"))
-    expected = _collect(left.join(right, (left["k"] == right["k"]) & cond, "left")
-                        .select(left["k"], "d", "lo", "hi"))
-    got = left_join_spread(left, right, "k", extra=cond, hot_rows=5, buckets=3)
-    assert _collect(got.select("k", "d", "lo", "hi")) == expected
+    lines = spark.createDataFrame([(rng.choice(["h", "a", "b", "z", None]), i) for i in range(60)], "k string, v long")
+    dim = spark.createDataFrame([(rng.choice(["h"] * 6 + ["a", "b", None]), rng.choice(["x", None])) for _ in range(200)],
+                                "k string, c string")
+    expected = _collect(lines.join(dim, "k", "left").groupBy("c").agg(F.sum("v")))
+    totals = lines.groupBy("k").agg(F.sum("v").alias("v"))
+    assert _collect(join_totals(totals, dim, "k", ["c"], ["v"]).groupBy("c").agg(F.sum("v"))) == expected
+
+
+def test_version_match_keeps_unmatched_lines_of_a_common_key(spark):
+    from strata.operators.joins import versions_at
+    lines = spark.createDataFrame([("h", 999), ("h", 3), ("h", None), ("z", 1), (None, 1)], "k string, d int")
+    versions = spark.createDataFrame([("h", s, s + 1) for s in range(0, 40, 2)], "vk string, lo int, hi int")
+    got = versions_at(lines, "k", "d", versions, "vk", "lo", "hi", ["hi"])
+    assert _collect(got) == _collect(spark.createDataFrame(
+        [("h", 999, None), ("h", 3, 3), ("h", None, None), ("z", 1, None), (None, 1, None)], "k string, d int, hi int"))
 
 
 def test_running_max_before_matches_global_window(spark):
