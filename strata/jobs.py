@@ -24,7 +24,7 @@ from strata.functions import (
 from strata.operators import approx
 from strata.operators.history import current_rows
 from strata.operators.keys import assign_keys
-from strata.plans import checks, gold, incremental, loads, marts, silver
+from strata.plans import checks, deliveries, gold, incremental, loads, marts, silver
 from strata.schemas import RAW, RAW_TABLES, SILVER
 from strata.session import run_folder
 from strata.sources import extract
@@ -611,3 +611,50 @@ def gross_margin_by_category_year(spark: SparkSession, root: str) -> DataFrame:
 def reconcile_sales_layers(spark: SparkSession, root: str) -> DataFrame:
     """How far repeated dimension rows inflate the fact against the cleaned layer, per order year."""
     return marts.reconcile_sales_layers(_silver(spark, root, "crm_sales_details"), *_dimension_rows(spark, root))
+
+
+def customer_value_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Buying customers scored 1 to 5 on how recently, how often and for how much they ordered."""
+    return marts.customer_value_scores(_silver(spark, root, "crm_sales_details"), _silver(spark, root, "crm_cust_info"))
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of products in the same orders, with confidence and lift."""
+    return marts.products_bought_together(raw(spark, root, "crm_sales_details"))
+
+
+def forecast_category_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Units per category forecast for each month of 2025 from the nine years before, beside the actual units."""
+    return marts.forecast_category_demand(_silver(spark, root, "crm_sales_details"), *_dimension_rows(spark, root))
+
+
+# --- dated deliveries --------------------------------------------------------
+
+def _with_raw_tables(spark, root, raw_root, names=RAW_TABLES):
+    """The lines of all deliveries, after storing the given raw tables under ``raw_root``."""
+    deliveries.start_raw_tables(_raw_tables(spark, root, names), raw_root)
+    return read_table(spark, root, "delivery_lines")
+
+
+def load_dated_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """All deliveries appended to the stored raw tables; one row per delivery and file."""
+    raw_root = run_folder(spark, "deliveries")
+    return deliveries.load_deliveries(spark, _with_raw_tables(spark, root, raw_root), raw_root)
+
+
+def persistent_customer_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Customer surrogate keys that stay the same over all deliveries."""
+    raw_root = run_folder(spark, "customer-keys")
+    return deliveries.customer_keys(spark, _with_raw_tables(spark, root, raw_root, ("crm_cust_info",)), raw_root)
+
+
+def warehouse_catch_up(spark: SparkSession, root: str) -> DataFrame:
+    """Deliveries taken one by one through all layers; rows of every table after each."""
+    work = run_folder(spark, "catch-up")
+    return deliveries.catch_up(spark, _with_raw_tables(spark, root, f"{work}/raw"), work, AS_OF)
+
+
+def quality_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Violations of each quality rule before and after every delivery."""
+    work = run_folder(spark, "quality-trend")
+    return deliveries.quality_trend(spark, _with_raw_tables(spark, root, f"{work}/raw"), work, AS_OF)

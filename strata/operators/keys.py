@@ -58,3 +58,17 @@ def assign_keys(df: DataFrame, order_by: Sequence[Column], name: str,
     position = F.col(_MID) - F.shiftleft(F.col(_PID).cast("long"), 33)
     key = (offset.cast("long") + position + F.lit(1)).alias(name)
     return tagged.select(key, *[F.col(c) for c in df.columns])
+
+
+def band_limits(df: DataFrame, column: str, bands: int) -> list:
+    """The values above which each higher one of ``bands`` equal bands of ``df``'s rows begins.
+
+    A row is above limit k if at least k / ``bands`` of all rows have a strictly
+    smaller value.  ``column`` has no NULLs.  Rows are sorted over range partitions;
+    only the limits reach the driver.
+    """
+    numbered = assign_keys(df.select(column), [F.col(column).asc()], "place")
+    n = numbered.count()
+    places = [-(-k * n // bands) for k in range(1, bands)]
+    at = {r["place"]: r[column] for r in numbered.filter(F.col("place").isin(places)).collect()}
+    return [at[p] for p in places if n]

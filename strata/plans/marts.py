@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from strata.functions import fold_key
 from strata.operators.joins import join_totals, versions_at
+from strata.operators.keys import band_limits
+from strata.session import shared_dir
 
 
 def _sum(c: str, name: str | None = None):
@@ -291,3 +293,109 @@ def reconcile_sales_layers(sales: DataFrame, customer_rows: DataFrame, product_r
         F.sum(F.when(F.col("copies") > 1, F.col("lines")).otherwise(0)).alias("repeated_lines"),
         F.sum("amount").alias("cleaned_amount"), F.sum(F.col("amount") * F.col("copies")).alias("fact_amount"))
     return totals.withColumn("excess_amount", F.col("fact_amount") - F.col("cleaned_amount"))
+
+
+def customer_value_scores(sales: DataFrame, customers: DataFrame, bands: int = 5) -> DataFrame:
+    """Buying customers scored from 1 to ``bands`` by last order date, number of orders and amount.
+
+    A score counts the customers with a strictly smaller value, so equal values
+    score alike.  Lines are summed by order first; a customer with very many lines
+    adds one row per order.  The customers' totals are checkpointed, since each
+    score sorts them.
+    """
+    orders = (sales.filter(F.col("sls_order_dt").isNotNull() & F.col("sls_cust_id").isNotNull())
+                   .groupBy(F.col("sls_cust_id").alias("customer_id"), "sls_ord_num")
+                   .agg(F.max("sls_order_dt").alias("last_order_date"), F.sum("sls_sales").alias("amount")))
+    totals = (orders.groupBy("customer_id")
+                    .agg(F.max("last_order_date").alias("last_order_date"),
+                         F.count("sls_ord_num").alias("order_count"),
+                         F.coalesce(F.sum("amount"), F.lit(0)).cast("long").alias("sales_amount"))
+                    .join(customers.select(F.col("cst_id").alias("customer_id")), "customer_id", "left_semi")
+                    .select(F.col("customer_id").cast("long"), "last_order_date", "order_count", "sales_amount"))
+    shared_dir(totals.sparkSession)
+    totals = totals.checkpoint()
+
+    def score(column):
+        above = [(F.col(column) > F.lit(limit)).cast("int") for limit in band_limits(totals, column, bands)]
+        return sum(above, F.lit(1))
+    return totals.withColumns({"recency_score": score("last_order_date"), "frequency_score": score("order_count"),
+                               "amount_score": score("sales_amount")})
+
+
+def products_bought_together(sales: DataFrame) -> DataFrame:
+    """Pairs of products that share an order: number of shared orders, confidence both ways and lift.
+
+    A product counts once per order.  Only pairs of different products are
+    formed, each of which is a row of the result or adds to one.
+    """
+    baskets = (sales.filter(F.col("sls_ord_num").isNotNull() & F.col("sls_prd_key").isNotNull())
+                    .select("sls_ord_num", fold_key("sls_prd_key").alias("product")).distinct())
+    first = baskets.withColumnRenamed("product", "product_a")
+    second = baskets.withColumnRenamed("product", "product_b")
+    pairs = (first.join(second, "sls_ord_num").filter(F.col("product_a") < F.col("product_b"))
+                  .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("order_count")))
+    orders = baskets.groupBy("product").agg(F.count(F.lit(1)).alias("orders"))
+    counted = (pairs.join(orders.toDF("product_a", "orders_a"), "product_a")
+                    .join(orders.toDF("product_b", "orders_b"), "product_b"))
+    all_orders = baskets.agg(F.countDistinct("sls_ord_num")).scalar()
+    confidence = F.col("order_count") / F.col("orders_a")
+    return counted.select("product_a", "product_b", "order_count", confidence.alias("confidence_ab"),
+                          (F.col("order_count") / F.col("orders_b")).alias("confidence_ba"),
+                          (confidence / (F.col("orders_b") / all_orders)).alias("lift"))
+
+
+def _median(values):
+    ordered = F.array_sort(values)
+    n = F.size(values)
+    return (F.get(ordered, F.floor((n - 1) / 2).cast("int")) + F.get(ordered, F.floor(n / 2).cast("int"))) / 2
+
+
+def _month_forecasts(units, start: int):
+    """Forecasts of the twelve months from position ``start`` of a monthly series, one array per method."""
+    same_month = F.transform(F.sequence(F.lit(0), F.lit(11)), lambda m: _median(
+        F.transform(F.sequence(F.lit(1), F.lit(5)), lambda back: F.get(units, F.lit(start) - back * 12 + m))))
+    level = _median(F.slice(units, start - 35, 36))
+    return F.array(F.slice(units, start - 11, 12).cast("array<double>"), same_month.cast("array<double>"),
+                   F.array_repeat(level, 12).cast("array<double>"))
+
+
+def forecast_category_demand(sales: DataFrame, customer_rows: DataFrame, product_rows: DataFrame,
+                             year: int = 2025, history: int = 9) -> DataFrame:
+    """Units sold per category forecast for each month of ``year`` from the ``history`` years before it.
+
+    Three simple forecasts compete: the same month of last year, the median of that
+    month over five years, and the median month of three years.  Each category takes
+    the one that would have been nearest for the last year of its history.  Units are
+    those of the fact's rows: a line counts once per pair of matching dimension rows.
+    ``history`` must be at least 6.
+    """
+    month = (F.year("sls_order_dt") - (year - history)) * 12 + F.month("sls_order_dt") - 1
+    last = history * 12
+    lines = (sales.filter(F.year("sls_order_dt").between(year - history, year))
+                  .groupBy(fold_key("sls_prd_key").alias("__pk"), F.col("sls_cust_id").alias("__cid"),
+                           month.alias("month"))
+                  .agg(F.sum(F.col("sls_quantity").cast("long")).alias("units")))
+    categories = product_rows.select(fold_key("product_number").alias("__pk"), "category")
+    by_customer = (join_totals(lines, categories, "__pk", ["category"], ["units"])
+                   .groupBy("__cid", "category", "month").agg(_sum("units")))
+    people = customer_rows.select(F.col("customer_id").alias("__cid"))
+    monthly = (join_totals(by_customer, people, "__cid", [], ["units"])
+               .groupBy("category", "month").agg(F.coalesce(F.sum("units"), F.lit(0)).alias("units")))
+    # At most one entry per month, so a category's series is short whatever it sells.
+    series = (monthly.groupBy("category")
+                     .agg(F.map_from_entries(F.collect_list(F.struct("month", "units"))).alias("by_month"),
+                          F.min("month").alias("first_month"))
+                     .filter(F.col("first_month") < last)
+                     .select("category", F.transform(F.sequence(F.lit(0), F.lit(last + 11)), lambda m: F.coalesce(
+                         F.try_element_at("by_month", m), F.lit(0))).alias("units")))
+    seen = F.slice("units", last - 11, 12)
+    errors = F.transform("tried", lambda f: F.aggregate(
+        F.zip_with(f, seen, lambda a, b: F.abs(a - b)), F.lit(0.0), lambda total, e: total + e))
+    chosen = (series.withColumn("tried", _month_forecasts(F.col("units"), last - 12))
+                    .withColumn("errors", errors)
+                    .withColumn("best", F.array_position("errors", F.array_min("errors")).cast("int") - 1)
+                    .withColumn("forecast", F.get(_month_forecasts(F.col("units"), last), F.col("best"))))
+    return (chosen.select("category", "units", F.posexplode("forecast").alias("m", "forecast"))
+                  .select("category", F.make_date(F.lit(year), F.col("m") + 1, F.lit(1)).alias("month_start"),
+                          F.greatest("forecast", F.lit(0.0)).alias("forecast_units"),
+                          F.get("units", F.col("m") + last).cast("long").alias("actual_units")))

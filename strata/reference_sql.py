@@ -672,3 +672,27 @@ SELECT sls_ord_num, order_date, latest_earlier_order_date,
        CAST(latest_earlier_order_date - order_date AS INTEGER) AS days_late
 FROM ranged WHERE order_date < latest_earlier_order_date
 """)
+
+CUSTOMER_VALUE_SCORES = _with_more(SILVER_CTES, """
+totals AS (
+  SELECT CAST(sls_cust_id AS BIGINT) AS customer_id, max(sls_order_dt) AS last_order_date,
+         count(DISTINCT sls_ord_num) AS order_count, CAST(coalesce(sum(sls_sales), 0) AS BIGINT) AS sales_amount
+  FROM s_sales WHERE sls_order_dt IS NOT NULL AND sls_cust_id IN (SELECT cst_id FROM s_customers) GROUP BY 1)
+""", """
+SELECT *, CAST(1 + (rank() OVER (ORDER BY last_order_date) - 1) * 5 // count(*) OVER () AS INTEGER) AS recency_score,
+       CAST(1 + (rank() OVER (ORDER BY order_count) - 1) * 5 // count(*) OVER () AS INTEGER) AS frequency_score,
+       CAST(1 + (rank() OVER (ORDER BY sales_amount) - 1) * 5 // count(*) OVER () AS INTEGER) AS amount_score
+FROM totals
+""")
+
+PRODUCTS_BOUGHT_TOGETHER = f"""
+WITH baskets AS (SELECT DISTINCT sls_ord_num AS o, {_fold('sls_prd_key')} AS p FROM crm_sales_details
+                 WHERE sls_ord_num IS NOT NULL AND sls_prd_key IS NOT NULL),
+orders AS (SELECT p, count(*) AS n FROM baskets GROUP BY p),
+pairs AS (SELECT a.p AS pa, b.p AS pb, count(*) AS n FROM baskets a JOIN baskets b ON a.o = b.o AND a.p < b.p
+          GROUP BY 1, 2)
+SELECT pa AS product_a, pb AS product_b, pairs.n AS order_count, pairs.n / x.n AS confidence_ab,
+       pairs.n / y.n AS confidence_ba,
+       (pairs.n / x.n) / (y.n / (SELECT count(DISTINCT o) FROM baskets)) AS lift
+FROM pairs JOIN orders x ON x.p = pa JOIN orders y ON y.p = pb
+"""

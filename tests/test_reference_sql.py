@@ -66,6 +66,8 @@ PAIRS = {
     "customer_attribute_history": ref.CUSTOMER_ATTRIBUTE_HISTORY,
     "shipping_delay_by_year": ref.SHIPPING_DELAY_BY_YEAR,
     "late_orders": ref.LATE_ORDERS,
+    "customer_value_scores": ref.CUSTOMER_VALUE_SCORES,
+    "products_bought_together": ref.PRODUCTS_BOUGHT_TOGETHER,
     "ingest_sales_extract": ref.INGEST_SALES_EXTRACT,
     "ingest_customer_extract": ref.INGEST_CUSTOMER_EXTRACT,
     "ingest_location_extract": ref.INGEST_LOCATION_EXTRACT,
