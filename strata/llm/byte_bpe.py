@@ -15,7 +15,7 @@ import base64
 import hashlib
 import struct
 from collections.abc import Iterator
-from functools import cached_property
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -201,6 +201,13 @@ def encoder(vocabulary: Vocabulary):
     return lambda text: b"".join(map(known.__getitem__, CHUNKS.findall(text)))
 
 
+@lru_cache(maxsize=2)
+def _kept(ranks: bytes):
+    """Vocabulary and encoder of a rank file, kept with the words they know for later tasks of the same process."""
+    vocabulary = Vocabulary.from_tiktoken(ranks)
+    return vocabulary, encoder(vocabulary)
+
+
 def decode(vocabulary: Vocabulary, ids: bytes) -> bytes:
     """The bytes that little-endian 32-bit ids stand for."""
     return b"".join(map(vocabulary.tokens.__getitem__, np.frombuffer(ids, dtype="<u4").tolist()))
@@ -215,8 +222,7 @@ def encode_documents(docs: DataFrame, ranks: bytes, digests: bool = False) -> Da
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = Vocabulary.from_tiktoken(shared.value)
-        encode = encoder(vocabulary)
+        vocabulary, encode = _kept(shared.value)
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 some = batch.slice(at, 256)
