@@ -5,7 +5,6 @@ from __future__ import annotations
 from itertools import accumulate
 from typing import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,25 +29,23 @@ def assign_keys(df: DataFrame, order_by: Sequence[Column], name: str,
 
     The result does not depend on where the bounds fall, only on the order;
     rows that tie on the whole order are equal and may take their keys in
-    any order.  The input is
-    persisted while the bounds are sampled and the checkpoint is written, so
-    the plan feeding it runs once; a lost cached block is recomputed from
-    its lineage.  The checkpoint makes the call eager.
+    any order.  The input is checkpointed before the bounds are sampled, so the
+    plan feeding it runs once, and a task that is retried after an executor is
+    lost sends every row where the first attempt did.  The checkpoints make the
+    call eager.
     """
     spark = df.sparkSession
     shared_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # The random last sort key spreads rows that tie on the whole order (exact
     # repeats, which are interchangeable) over several partitions.
-    source = df.withColumn(_TIE, F.rand(13)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        tagged = (source.repartitionByRange(n, *order_by, F.col(_TIE))
-                        .sortWithinPartitions(*order_by, F.col(_TIE))
-                        .withColumn(_PID, F.spark_partition_id())
-                        .withColumn(_MID, F.monotonically_increasing_id())
-                        .checkpoint(eager=True))
-    finally:
-        source.unpersist()
+    # Its values are stored first, because a retried task could draw others.
+    source = df.withColumn(_TIE, F.rand(13)).checkpoint(eager=True)
+    tagged = (source.repartitionByRange(n, *order_by, F.col(_TIE))
+                    .sortWithinPartitions(*order_by, F.col(_TIE))
+                    .withColumn(_PID, F.spark_partition_id())
+                    .withColumn(_MID, F.monotonically_increasing_id())
+                    .checkpoint(eager=True))
     counts = dict(tagged.groupBy(_PID).count().collect())
     pids = sorted(counts)
     starts = [0] + list(accumulate(counts[p] for p in pids))[:-1]

@@ -52,7 +52,9 @@ def _hot(df: DataFrame, keys, order, rank, leads, last, partitions: int) -> Data
     shared_dir(df.sparkSession)
     key_cols = [F.col(k) for k in keys]
     src = {n: f"__src_{n}" for n in leads}
-    staged = df.withColumns({src[n]: c for n, c in leads.items()}).withColumn(_R, F.rand(29))
+    # The random tie-break is stored before rows are placed by it: a retried task could draw other values.
+    staged = (df.withColumns({src[n]: c for n, c in leads.items()}).withColumn(_R, F.rand(29))
+                .checkpoint(eager=True))
     sort = [k.asc_nulls_first() for k in key_cols] + list(order) + [F.col(_R)]
     tagged = (staged.repartitionByRange(partitions, *sort).sortWithinPartitions(*sort)
                     .withColumn(_PID, F.spark_partition_id())
@@ -134,12 +136,13 @@ def running_max_before(df: DataFrame, order: Sequence[Column], value: str, name:
     few rows, the maximum of all earlier partitions, and a window inside
     each balanced partition adds the earlier rows of the same partition.
     ``order`` must be total (ties would make "earlier" ambiguous).  NULL
-    values are ignored; the first row gets NULL.
+    values are ignored; the first row gets NULL.  ``df`` is checkpointed first,
+    so that sampling the range bounds does not run its plan a second time.
     """
     spark = df.sparkSession
     shared_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tagged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    tagged = (df.checkpoint(eager=True).repartitionByRange(n, *order).sortWithinPartitions(*order)
                 .withColumn(_PID, F.spark_partition_id())
                 .withColumn(_POS, F.monotonically_increasing_id())
                 .checkpoint(eager=True))
