@@ -73,6 +73,16 @@ def test_customer_keys_never_change(spark, first, both):
         assert sorted(map(tuple, keys), key=lambda r: r[1]) == early + [(1, 4, SECOND), (3, 5, SECOND)]
 
 
+def test_customer_keys_leave_no_file_of_a_delivery_out(spark, first):
+    root, given = start(spark, "test-keys-all-files")
+    deliveries.start_raw_tables(given, root)
+    lines = lines_of(spark, first + [(FIRST, "source_erp/loc_a101_1.csv", ["AW-1,Germany"])])
+    deliveries.customer_keys(spark, lines, root)
+    log = deliveries.load_deliveries(spark, lines, root)
+    assert {r.table_name: r.rows_loaded for r in log.collect()} == {"crm_cust_info": 2, "erp_loc_a101": 1}
+    assert rows_of(loads.raw_tables(spark, root)["erp_loc_a101"]) == [("AW-1", "Germany")]
+
+
 def test_catch_up_equals_one_load(spark, both):
     root, given = start(spark, "test-catch-up")
     deliveries.start_raw_tables(given, f"{root}/raw")
