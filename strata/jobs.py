@@ -28,7 +28,8 @@ from strata.plans import checks, deliveries, gold, incremental, loads, marts, si
 from strata.schemas import RAW, RAW_TABLES, SILVER
 from strata.session import run_folder
 from strata.sources import extract
-from strata.sources.tables import read_table, replace_table
+from strata.sources.tables import file_system, read_table, replace_table
+from strata.streaming import delivery
 from strata.streaming import sales as sales_streams
 
 AS_OF = DEFAULT_AS_OF
@@ -580,6 +581,28 @@ def stream_quality_counts(spark: SparkSession, root: str) -> DataFrame:
     return sales_streams.quality_counts(spark, work)
 
 
+def stream_delivery_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Per-file counts after delivered files land one at a time and the ingest restarts once."""
+    work = run_folder(spark, "stream-delivery")
+    arriving, landing, raw_root, checkpoint = (f"{work}/{x}" for x in ("arriving", "landing", "raw", "checkpoint"))
+    names = delivery.write_delivery_files(read_table(spark, root, "extract_lines"), arriving)
+    fs = file_system(spark, work)
+    fs.mkdirs(landing)
+    query = delivery.ingest_landing(spark, landing, raw_root, checkpoint)
+    try:
+        for i, name in enumerate(names):
+            fs.mkdirs(f"{landing}/{name}".rpartition("/")[0])
+            fs.rename(f"{arriving}/{name}", f"{landing}/{name}")
+            query.processAllAvailable()
+            if i == len(names) // 2:
+                query.stop()
+                query = delivery.ingest_landing(spark, landing, raw_root, checkpoint)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    return delivery.ingested_counts(spark, raw_root)
+
+
 # --- added marts -------------------------------------------------------------
 
 def customer_attribute_history(spark: SparkSession, root: str) -> DataFrame:

@@ -17,12 +17,31 @@ from pyspark.sql import functions as F
 
 from strata.schemas import RAW
 from strata.sources import extract
-from strata.sources.tables import table_path
+from strata.sources.tables import file_system, table_path
 
 QUARANTINE = "quarantine"
 LOAD_COUNTS = "load_counts"
 
 
+def write_delivery_files(lines: DataFrame, folder: str) -> list[str]:
+    """Write each file of ``lines`` (``file_name``, ``line_no``, ``line``) as a text file under ``folder``.
+
+    Every line ends in a newline, the last one too.  Tasks write ranges of lines, which are
+    then joined as byte streams, so no process holds a whole file.  Returns the file names.
+    """
+    spark = lines.sparkSession
+    names = sorted(r.file_name for r in lines.select("file_name").distinct().collect())
+    numbers = spark.createDataFrame(list(enumerate(names)), "file int, file_name string")
+    # A number as partition column keeps the order of lines: for text Spark would sort again, by file alone.
+    (lines.join(F.broadcast(numbers), "file_name").repartitionByRange("file", "line_no")
+     .sortWithinPartitions("file", "line_no").select("file", "line")
+     .write.partitionBy("file").option("lineSep", "\n").option("compression", "none").text(f"{folder}/_parts"))
+    fs = file_system(spark, folder)
+    for i, name in enumerate(names):
+        fs.join_parts(f"{folder}/_parts/file={i}", f"{folder}/{name}")
+    return names
+
+
 def _write_batch(df: DataFrame, root: str, table: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{table_path(root, table)}/ingest_batch={batch_id}")
 

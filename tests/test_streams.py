@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from strata import jobs
 from strata.session import run_folder
+from strata.sources import extract
+from strata.streaming import delivery
 from strata.streaming import sales as streams
 from tests.conftest import data_dir
 
@@ -66,3 +68,15 @@ def test_streams_survive_restart_between_batches(spark):
     raw = jobs.raw(spark, data_dir("odd"), "crm_sales_details")
     assert counts["duplicate_line"] == raw.count() - raw.distinct().count()
     assert counts["date_order"] == jobs.check_sales_date_order(spark, data_dir("odd")).count()
+
+
+def test_delivery_files_keep_every_line_in_order(spark):
+    folder = run_folder(spark, "test-delivery-files")
+    rows = [("crm/a 1.csv", i, f"line {i}\r" if i % 3 else "") for i in range(1, 3001)] + [("b.csv", 1, "header"), ("b.csv", 2, "")]
+    lines = spark.createDataFrame(rows, "file_name string, line_no bigint, line string").repartition(7)
+    assert delivery.write_delivery_files(lines, folder) == ["b.csv", "crm/a 1.csv"]
+    for name in ("b.csv", "crm/a 1.csv"):
+        with open(_local(f"{folder}/{name}"), encoding="utf-8", newline="") as file:
+            assert file.read() == "".join(line + "\n" for of, _, line in rows if of == name)
+    assert len(os.listdir(_local(f"{folder}/_parts/file=1"))) > 1
+    assert extract.read_extract_lines(spark, _local(f"{folder}/b.csv")).count() == 2
