@@ -5,9 +5,9 @@ model does not know is scored by its character n-grams: those of the longest
 length of which the model knows any, in equal parts, so that each word has one
 vote.  A text's languages are compared by the sum over all its words.
 
-The model is fitted on a bounded sample of labelled texts
-(``TEXTS_PER_LANGUAGE``) and keeps a bounded number of words and n-grams per
-language, so it can be sent to every task.
+The model is fitted on a bounded sample of labelled texts (``TEXTS_PER_LANGUAGE``),
+so it can be sent to every task.  Words and n-grams that the sample holds only once in
+a language say little about it and are not learned.
 """
 
 from __future__ import annotations
@@ -20,14 +20,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.common import stored
 
 TEXTS_PER_LANGUAGE = 2_000
-WORDS = 20_000
-NGRAMS = 5_000
+LEAST_COUNT = 2
 LONGEST = 4
 UNDETERMINED = "und"
 # Scores of words seen so far are kept; the store starts anew at this size.
@@ -36,36 +35,45 @@ CACHED_WORDS = 200_000
 _WORD = re.compile(r"[^\W\d_]+")
 
 
+@dataclass(frozen=True)
+class Frequencies:
+    """Log frequencies of words or n-grams: one row of ``logs`` for each, one column for each language."""
+    rows: dict[str, int]
+    logs: np.ndarray
+
+    @classmethod
+    def of(cls, counts: pa.Table, languages: tuple[str, ...]) -> Frequencies:
+        """From the columns ``lang``, ``key`` and ``n``; half a count is added everywhere."""
+        keys = counts.column("key").combine_chunks().dictionary_encode()
+        table = np.full((len(keys.dictionary), len(languages)), 0.5)
+        place = {language: i for i, language in enumerate(languages)}
+        at = np.array([place[language] for language in counts.column("lang").to_pylist()], dtype=int)
+        np.add.at(table, (keys.indices.to_numpy(), at), counts.column("n").to_numpy())
+        return cls({key: i for i, key in enumerate(keys.dictionary.to_pylist())},
+                   np.log(table / np.maximum(table.sum(axis=0), 1)).astype(np.float32))
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """Log frequencies per language of words and of n-grams, by length, of padded words."""
     languages: tuple[str, ...]
-    words: dict[str, np.ndarray]
-    ngrams: dict[int, dict[str, np.ndarray]]
+    words: Frequencies
+    ngrams: dict[int, Frequencies]
 
     def score(self, word: str) -> np.ndarray:
         """Log frequency of ``word`` in each language, or its n-grams' mean; zeros if nothing is known."""
-        known = self.words.get(word)
+        known = self.words.rows.get(word)
         if known is not None:
-            return known
+            return self.words.logs[known]
         padded = f" {word} "
         for length in range(LONGEST, 0, -1):
-            table = self.ngrams[length]
-            parts = [table[x] for i in range(len(padded) - length + 1) if (x := padded[i:i + length]) in table]
+            rows = self.ngrams[length].rows
+            parts = [rows[x] for i in range(len(padded) - length + 1) if (x := padded[i:i + length]) in rows]
             if parts:
-                return np.mean(parts, axis=0)
+                return self.ngrams[length].logs[parts].mean(axis=0)
         return np.zeros(len(self.languages))
 
 
-def _log_frequencies(rows: list, languages: tuple[str, ...]) -> dict[str, np.ndarray]:
-    """Smoothed log frequencies from (language, key, count) rows."""
-    counts: dict[str, np.ndarray] = {}
-    for language, key, n in rows:
-        counts.setdefault(key, np.full(len(languages), 0.5))[languages.index(language)] += n
-    total = np.sum(list(counts.values()), axis=0) if counts else 1.0
-    return {key: np.log(n / total) for key, n in counts.items()}
-
-
 def fit(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModel:
     """Learn a model from the rows of ``labelled`` (``text``, ``lang``) that have both.
 
@@ -75,29 +83,22 @@ def fit(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> La
     rows = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang")
     sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     languages = tuple(sorted(sizes))
-    if not languages:
-        return LanguageModel((), {}, {length: {} for length in range(1, LONGEST + 1)})
-    share = F.create_map(*[F.lit(x) for lang in languages
-                           for x in (lang, math.ceil(1e6 * texts_per_language / sizes[lang]))])
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")])
+    share = F.coalesce(*[F.when(F.col("lang") == lang, math.ceil(1e6 * texts_per_language / sizes[lang]))
+                         for lang in languages], F.lit(0))
+    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share)
     words = stored(sample.select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("key"))
                    .where("key <> ''").groupBy("lang", "key").agg(F.count("*").alias("n")), "word-counts")
 
-    def most_frequent(counts, by, limit):
-        order = Window.partitionBy(*by).orderBy(F.desc("n"), "key")
-        return counts.withColumn("place", F.row_number().over(order)).where(F.col("place") <= limit)
-
-    known = most_frequent(words, ["lang"], WORDS).select("lang", "key", "n").collect()
     padded = words.select("lang", F.concat(F.lit(" "), F.col("key"), F.lit(" ")).alias("word"), "n")
     grams = (padded.select("lang", "word", "n", F.explode(F.sequence(F.lit(1), F.lit(LONGEST))).alias("length"))
              .select("lang", "word", "n", "length", F.explode(F.sequence(
                  F.lit(1), F.greatest(F.length("word") - F.col("length") + 1, F.lit(1)))).alias("at"))
              .groupBy("lang", "length", F.substring("word", F.col("at"), F.col("length")).alias("key"))
              .agg(F.sum("n").alias("n")))
-    top = most_frequent(grams, ["lang", "length"], NGRAMS).select("length", "lang", "key", "n").collect()
-    return LanguageModel(languages, _log_frequencies(known, languages), {
-        length: _log_frequencies([r[1:] for r in top if r[0] == length], languages)
-        for length in range(1, LONGEST + 1)})
+    grams = grams.where(F.col("n") >= LEAST_COUNT).toArrow()
+    return LanguageModel(
+        languages, Frequencies.of(words.where(F.col("n") >= LEAST_COUNT).toArrow(), languages),
+        {length: Frequencies.of(grams.filter(pc.field("length") == length), languages) for length in range(1, LONGEST + 1)})
 
 
 def predictor(model: LanguageModel):
@@ -135,18 +136,14 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # Only texts go to Python, and a few at a time become Python strings.
+    @F.arrow_udf("lang_pred string, score double")
+    def found(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         predict = predictor(shared.value)
-        for batch in batches:
-            languages, scores = [], []
-            for text in pc.struct_field(batch.column("row"), "text").to_pylist():
-                language, score = predict(text)
-                languages.append(language)
-                scores.append(score)
-            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(languages, pa.string()),
-                                              pa.array(scores, pa.float64())], names=["row", "lang_pred", "score"])
-
-    rows = docs.select(F.struct("*").alias("row"))
-    out = rows.withColumn("lang_pred", F.lit("")).withColumn("score", F.lit(0.0))
-    return rows.mapInArrow(run, out.schema)
+        for batch in texts:
+            pairs = [predict(text) for at in range(0, len(batch), 128) for text in batch.slice(at, 128).to_pylist()]
+            yield pa.StructArray.from_arrays([pa.array([language for language, _ in pairs], pa.string()),
+                                              pa.array([score for _, score in pairs], pa.float64())],
+                                             names=["lang_pred", "score"])
 
+    return docs.select(F.struct("*").alias("row"), found("text").alias("found")).select("row", "found.*")

@@ -3,19 +3,20 @@
 The corpus is read as sequences of line ids, one sequence per document, in
 the order of ``doc_id`` (NULL first), text hash and line number.  A suffix
 array over these sequences (``suffixes``) finds the intervals of suffixes that
-share a run of lines.  Of each interval the first occurrence stays and the
-lines of all others are deleted.
+share a run of lines.  Of each interval the first occurrence stays whole and the
+lines of all others are deleted, even where they overlap the first.
 
 A run counts as repeated when it has at least ``min_words`` words, in however
-many lines; shorter lines and runs stay, however common.  Words are counted by
-the spaces between them, and an empty line counts as one word.  Runs may
-repeat within one document.  Rows equal in ``doc_id`` and ``text`` are one
+many lines; shorter lines and runs stay, however common.  White space parts words, in
+scripts written without it each character is a word, and an empty line counts as one
+word.  Runs may repeat within one document.  Rows equal in ``doc_id`` and ``text`` are one
 document: they are not copies of each other, and all get the same result.
 NULL and empty texts stay as they are.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,13 +32,23 @@ from strata.llm.suffixes import INTERVAL, repeated_intervals, shortest_runs
 
 MIN_WORDS = 50
 
+# Thai, Lao, Myanmar, Khmer, kana and Han: scripts written without spaces.
+_UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+_CHARACTER, _WORD = re.compile(f"[{_UNSPACED}]"), re.compile(rf"[{_UNSPACED}]|[^\s{_UNSPACED}]+")
+
+
+def count_words(line: str) -> int:
+    """Words of a line, at least one."""
+    spaced = line.isascii() or not _CHARACTER.search(line)
+    return len(line.split() if spaced else _WORD.findall(line)) or 1
+
 
 def _lines(docs: DataFrame, min_words: int) -> DataFrame:
     """One row per line with a 128-bit id of its text."""
     def of_text(text):
         lines = text.split("\n")
         ids = [xxhash.xxh3_128_digest(line.encode("utf-8", "surrogatepass")) for line in lines]
-        return ids, np.arange(len(lines)), *shortest_runs([line.count(" ") + 1 for line in lines], min_words)
+        return ids, np.arange(len(lines)), *shortest_runs([count_words(line) for line in lines], min_words)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -58,13 +69,17 @@ def _lines(docs: DataFrame, min_words: int) -> DataFrame:
 def later_copies(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Runs of lines that occurred before: ``seq`` (the document's key), ``start`` and ``length``.
 
-    Runs of one document may overlap.
+    Runs of one document may overlap.  Of a copy that overlaps the first occurrence, only the
+    rest is listed.
     """
     found = repeated_intervals(stored(_lines(docs, min_words), "lines"))
     at = F.struct("seq", "start")
     first = (found.groupBy(*INTERVAL).agg(F.min(at).alias("first"), F.count("*").alias("n"))
              .where("n > 1").drop("n"))
-    return found.join(first, INTERVAL).where(at != F.col("first")).select("seq", "start", "length")
+    end = F.col("start") + F.col("length")
+    begin = F.when(F.col("seq") == F.col("first.seq"), F.greatest("start", F.col("first.start") + F.col("length"))).otherwise(F.col("start"))
+    return (found.join(first, INTERVAL).where(at != F.col("first"))
+            .select("seq", begin.alias("start"), (end - begin).alias("length")).where("length > 0"))
 
 
 @F.pandas_udf(StringType())

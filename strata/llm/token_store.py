@@ -5,6 +5,8 @@ of the corpus, in ascending ``doc_id`` order, as blocks of the range coder
 (``range_coder``): ``part`` and ``first`` place the stretch (its partition, and
 the ids before it in that partition), ``docs`` lists each document's id and
 number of token ids, and ``blocks`` the coded ids.  Any row can be read alone.
+The coder takes 16 bits of an id; if a stretch has larger ids, their upper bits are
+coded the same way in ``upper``.
 """
 
 from __future__ import annotations
@@ -24,12 +26,12 @@ from strata.llm.common import CHUNKS
 from strata.llm.range_coder import decode_blocks, encode_blocks
 
 # A row is closed once it has so many ids; a longer document has a row to itself.
-ROW_IDS = 6_000_000
+ROW_IDS = 1_500_000
 # How many encodings of words are kept.  Frequent words come early, so those found once it is
 # full are encoded again where they recur.
-KEPT_CHUNKS = 400_000
-_SCHEMA = ("part int, first long, docs array<struct<doc_id:bigint,n:bigint>>, "
-           "blocks array<struct<n:int,crc32:bigint,data:binary>>")
+KEPT_CHUNKS = 200_000
+_BLOCKS = "array<struct<n:int,crc32:bigint,data:binary>>"
+_SCHEMA = f"part int, first long, docs array<struct<doc_id:bigint,n:bigint>>, blocks {_BLOCKS}, upper {_BLOCKS}"
 
 
 def _splits_at_spaces(tokenizer_json: str) -> bool:
@@ -75,12 +77,16 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_json: str, end_id: int) -
         encode, part = text_encoder(shared.value), TaskContext.get().partitionId()
         first, names, waiting, size = 0, [], [], 0
 
+        def coded(ids):
+            return [{"n": n, "crc32": crc, "data": data} for n, crc, data in encode_blocks(ids)]
+
         def row():
-            blocks = encode_blocks(np.concatenate(waiting))
+            ids = np.concatenate(waiting)
+            upper = ids >> 16 if ids.dtype != np.uint16 else ids[:0]
             return pa.RecordBatch.from_pylist([{
                 "part": part, "first": first,
                 "docs": [{"doc_id": name, "n": len(ids)} for name, ids in zip(names, waiting)],
-                "blocks": [{"n": n, "crc32": crc, "data": data} for n, crc, data in blocks]}], schema=schema)
+                "blocks": coded(ids & 0xFFFF), "upper": coded(upper) if upper.any() else []}], schema=schema)
 
         for batch in batches:
             for at in range(0, batch.num_rows, 128):
@@ -97,10 +103,10 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_json: str, end_id: int) -
         if waiting:
             yield row()
 
+    blocks = pa.list_(pa.struct([("n", pa.int32()), ("crc32", pa.int64()), ("data", pa.binary())]))
     schema = pa.schema([
         ("part", pa.int32()), ("first", pa.int64()),
-        ("docs", pa.list_(pa.struct([("doc_id", pa.int64()), ("n", pa.int64())]))),
-        ("blocks", pa.list_(pa.struct([("n", pa.int32()), ("crc32", pa.int64()), ("data", pa.binary())])))])
+        ("docs", pa.list_(pa.struct([("doc_id", pa.int64()), ("n", pa.int64())]))), ("blocks", blocks), ("upper", blocks)])
     (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
      .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
      .mapInArrow(run, _SCHEMA).write.option("compression", "none").parquet(path))
@@ -117,8 +123,9 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                part, first, docs, blocks = (column[row].as_py() for column in batch.columns)
-                ids = decode_blocks([(b["n"], b["crc32"], b["data"]) for b in blocks]).astype("<u4")
+                part, first, docs, *coded = (column[row].as_py() for column in batch.columns)
+                ids, upper = (decode_blocks([(b["n"], b["crc32"], b["data"]) for b in blocks]).astype("<u4") for blocks in coded)
+                ids = ids | upper << 16 if len(upper) else ids
                 ends = np.cumsum([doc["n"] for doc in docs])
                 for at in range(0, len(docs), 256):
                     some = range(at, min(at + 256, len(docs)))

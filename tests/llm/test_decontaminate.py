@@ -31,6 +31,13 @@ def test_finds_what_brute_force_finds(spark, rng):
     assert {(r.key.doc_id, r.item_id) for r in found} == expected and len(found) == len(expected) > 10
 
 
+def test_short_items_are_found_inside_longer_documents(spark):
+    items = spark.createDataFrame([(1, "Paris"), (2, "in May"), (3, "the old town hall"), (4, "hall old")], ITEMS)
+    texts = [(1, "We saw Paris in May, and the old town hall."), (2, "May in town"), (3, "paris"), (4, "the old hall")]
+    found = find_contained(documents(spark, texts), items).collect()
+    assert sorted((r.key.doc_id, r.item_id, r.containment) for r in found) == [(1, 1, 1), (1, 2, 1), (1, 3, 1), (3, 1, 1)]
+
+
 def test_odd_rows(spark):
     leak = "one two three four five six seven eight"
     texts = [(1, f"so {leak} end"), (1, f"so {leak} end"), (1, "other text with the same id here"), (None, leak),
@@ -40,6 +47,6 @@ def test_odd_rows(spark):
     left = remove_contaminated(docs, items)
     assert left.columns == docs.columns
     assert sorted((r.doc_id, r.text) for r in left.collect() if r.text is not None) == sorted(
-        [(1, "other text with the same id here"), (3, ""), (4, "!!!"), (6, "and just three words more")])
+        [(1, "other text with the same id here"), (3, ""), (4, "!!!")])
     assert remove_contaminated(docs, items.limit(0)).count() == len(texts)
     assert remove_contaminated(docs.limit(0), items).count() == 0

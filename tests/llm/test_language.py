@@ -10,6 +10,12 @@ from tests.conftest import data_dir
 from tests.llm.conftest import documents
 
 
+def test_every_word_of_the_sample_that_recurs_is_learned(spark):
+    rows = [(" ".join(f"{a}{b}{c}" for b in "abcdefghijklmnopqrstuvwxyz" for c in "abcdefghijklmnopqrstuvwxyz"), "xx")
+            for a in ("ka", "ki", "ku", "ke", "ko", "la", "li", "lu", "le", "lo", "ma", "mi", "mu", "me", "mo") * 2]
+    assert len(language.fit(spark.createDataFrame(rows, "text string, lang string")).words.rows) == 15 * 26 * 26
+
+
 def test_held_out_accuracy(spark):
     found = document_languages(spark, data_dir("sf0.01")).where("held_out AND lang_pred <> 'und'")
     truth = spark.read.parquet(f"{data_dir('sf0.01')}/documents.parquet").select("doc_id", "lang")
@@ -24,7 +30,7 @@ def test_backoff_and_odd_rows(spark):
                                      "text string, lang string")
     model = language.fit(labelled)
     assert model.languages == ("de", "en")
-    assert model.score("the").argmax() == 1 and "schlaft" not in model.words
+    assert model.score("the").argmax() == 1 and "schlaft" not in model.words.rows
     texts = [(1, "schlaft"), (2, "THE other"), (3, None), (4, ""), (5, "12 ² !!"), (6, "the " * 150_000), (6, "the"), (None, "und")]
     docs = documents(spark, texts, extra="lang_pred score row")
     rows = language.identify(docs, model).collect()

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from strata.llm.line_dedup import dedup_lines
+from strata.llm.line_dedup import count_words, dedup_lines
 from tests.llm.conftest import documents, words
 
 
 def expected(texts, least):
-    """Delete every line covered by a run of ``least`` words or more that occurs earlier."""
+    """Delete every line covered by a run of ``least`` words or more that occurs earlier, but none of that first occurrence."""
     corpus = sorted({x for x in texts if x[1]})
     lines = {x: x[1].split("\n") for x in corpus}
     seen, gone = {}, {x: set() for x in corpus}
@@ -15,8 +15,9 @@ def expected(texts, least):
              if sum(line.count(" ") + 1 for line in lines[x][i:j]) >= least]
     for x, i, j in weigh:
         run = tuple(lines[x][i:j])
-        if seen.setdefault(run, (x, i)) != (x, i):
-            gone[x].update(range(i, j))
+        first, at = seen.setdefault(run, (x, i))
+        if (first, at) != (x, i):
+            gone[x].update(range(max(i, at + j - i) if first == x else i, j))
     return {x: "\n".join(line for i, line in enumerate(lines[x]) if i not in gone[x]) for x in corpus}
 
 
@@ -31,6 +32,17 @@ def test_deletes_what_brute_force_deletes(spark, rng):
     assert sum(kept[x] != x[1] for x in want) > 20
 
 
+def test_the_first_of_overlapping_copies_stays_whole(spark):
+    ten = " ".join("abcdefghij")
+    texts = [(1, "\n".join([ten] * 12)), (2, "\n".join([ten] * 3)), (3, "\n".join(["x " + ten, "y " + ten] * 7))]
+    kept = {r.row.doc_id: r.kept.count("\n") + 1 for r in dedup_lines(documents(spark, texts)).collect()}
+    assert kept == {1: 5, 2: 3, 3: 5}
+
+
+def test_words_are_counted_in_every_script():
+    assert [count_words(x) for x in ("", "a b", "a\tb  c", "über das", "你好 世界", "word 你好")] == [1, 2, 3, 2, 4, 3]
+
+
 def test_odd_rows(spark):
     passage = " ".join(f"p{i}" for i in range(55))
     texts = [(None, passage), (1, passage), (1, passage), (2, None), (3, ""), (4, "short\nshort"),

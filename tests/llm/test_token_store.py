@@ -64,6 +64,13 @@ def test_store_holds_every_document(spark, rng, monkeypatch):
         token_store.read_tokens(spark, damaged).collect()
 
 
+def test_ids_beyond_16_bits(spark):
+    path = run_folder(spark, "test-large-ids")
+    token_store.write_tokens(documents(spark, [(1, "one two"), (2, None)]), path, tokenizer_file("byte_bpe_50k.json").decode(), 3_000_000_000)
+    rows = token_store.read_tokens(spark, path).orderBy("doc_id").collect()
+    assert [np.frombuffer(r.ids, "<u4")[-1] for r in rows] == [3_000_000_000] * 2 and rows[0].n_tokens > 2
+
+
 def test_empty_table(spark):
     path = run_folder(spark, "test-tokens")
     token_store.write_tokens(documents(spark, []), path, tokenizer_file("byte_bpe_50k.json").decode(), 2)
