@@ -1,8 +1,7 @@
 """Layer loads: delivery to raw tables, raw to cleaned, cleaned to gold.
 
-A warehouse is a folder per layer; each table is one Parquet dataset
-replaced by a staged write and a rename (see
-:func:`strata.sources.tables.replace_table`).  Every load raises on the
+A warehouse is a folder per layer, and a new version of a table appears in a
+single step (see :mod:`strata.sources.tables`).  Every load raises on the
 first failed table -- it never reports success for a partial run -- and
 attaches the audit rows written so far to the exception.
 """
@@ -18,11 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.plans import checks, gold
-from strata.plans.silver import SILVER_BUILDS
+from strata.plans import checks, gold, incremental
 from strata.schemas import GOLD, RAW, RAW_TABLES
 from strata.sources import extract
-from strata.sources.tables import file_system, read_table, replace_table, replace_table_counted, table_path
+from strata.sources.tables import WHOLE, read_table, replace_table, replace_table_counted, table_path, version
 
 AUDIT_SCHEMA = T.StructType([
     T.StructField("layer", T.StringType()),
@@ -80,25 +78,17 @@ def load_bronze(spark: SparkSession, lines: DataFrame, bronze_root: str,
 
     Each raw table of which a file was delivered is replaced with the good lines in its
     declared schema; the others stay as they are.  Bad lines go to the ``quarantine`` table with their
-    reason, and per-file counts to ``load_counts``.  Returns the per-file
+    reason, and per-file counts to ``load_counts``.  Every line is parsed once.  Returns the per-file
     counts.  Rerunning with the same lines gives the same tables.
     """
     audit = audit or Audit()
     files = extract.delivered_files(lines)
-    delivered: dict[str, list[str]] = {}
-    for row in files.collect():
-        delivered.setdefault(row["table_name"], []).append(row["file_name"])
-
-    def writer(table):
-        def write():
-            # Only the lines of this table's files are parsed.
-            own = extract.parse_lines(lines.filter(F.col("file_name").isin(delivered[table])))
-            return replace_table_counted(extract.typed_rows(own, table), bronze_root, table)
-        return write
-    audit.run("bronze", [(t, writer(t)) for t in extract.DELIVERED_TABLES if t in delivered])
-    parsed = extract.parse_lines(lines)
-    replace_table(extract.rejected_lines(parsed), bronze_root, QUARANTINE)
-    replace_table(extract.file_counts(parsed, files), bronze_root, LOAD_COUNTS)
+    delivered = {row["table_name"] for row in files.select("table_name").distinct().collect()}
+    with extract.parsed_once(lines) as parsed:
+        audit.run("bronze", [(t, lambda t=t: replace_table_counted(extract.typed_rows(parsed, t), bronze_root, t))
+                             for t in extract.DELIVERED_TABLES if t in delivered])
+        replace_table(extract.rejected_lines(parsed), bronze_root, QUARANTINE)
+        replace_table(extract.file_counts(parsed, files), bronze_root, LOAD_COUNTS)
     return read_table(spark, bronze_root, LOAD_COUNTS)
 
 
@@ -112,42 +102,17 @@ def load_silver(spark: SparkSession, bronze_root: str, silver_root: str, as_of:
                 skip_done: bool = False) -> DataFrame:
     """Rebuild the cleaned tables from the raw tables, all stamped with ``as_of``.
 
-    Returns ``(table_name, row_count)`` for the tables written.  After each
-    table is swapped in, a marker records the load time and a digest of the
-    raw files it was built from.  With ``skip_done`` a table whose marker
-    matches the current run is kept, which resumes a run that stopped part
-    way; a rebuild gives the same rows either way.
+    Returns ``(table_name, row_count)`` for the tables written.  With ``skip_done`` only
+    raw parts that no run with the same load time has cleaned yet are read.  This
+    resumes a run that stopped part way, and takes in what a delivery added; a rebuild gives
+    the same rows either way.
     """
     audit = audit or Audit()
-    bronze = raw_tables(spark, bronze_root)
-
-    fs = file_system(spark, silver_root)
-
-    def writer(name):
-        def write():
-            marker = f"{silver_root.rstrip('/')}/_runs/{name}"
-            run = _run_marker(spark, bronze_root, name, as_of)
-            if fs.exists(marker):
-                done = fs.read_text(marker)
-                if skip_done and done.startswith(run) and fs.exists(table_path(silver_root, name)):
-                    return int(done.split("|")[-1])
-                # A stop while the table is replaced must not leave a marker that says it is complete.
-                fs.write_text(marker, "")
-            n = replace_table_counted(SILVER_BUILDS[name](bronze[name], as_of), silver_root, name)
-            fs.write_text(marker, f"{run}|{n}")
-            return n
-        return write
-
-    counts = audit.run("silver", [(n, writer(n)) for n in tables])
+    load = incremental.follow_raw_table if skip_done else incremental.rebuild_table
+    counts = audit.run("silver", [(n, lambda n=n: load(spark, bronze_root, silver_root, n, as_of)) for n in tables])
     return spark.createDataFrame(list(counts.items()), "table_name string, row_count bigint")
 
 
-def _run_marker(spark: SparkSession, bronze_root: str, name: str, as_of: datetime) -> str:
-    """Identity of one table's cleaned load: its load time and a digest of its raw files."""
-    digest = file_system(spark, bronze_root).fingerprint(table_path(bronze_root, name))
-    return f"{as_of.isoformat()}|{digest}"
-
-
 def silver_tables(spark: SparkSession, silver_root: str) -> dict[str, DataFrame]:
     from strata.schemas import SILVER
     return {n: read_table(spark, silver_root, n, SILVER[n]) for n in RAW_TABLES}
@@ -195,7 +160,8 @@ def store_gold_tables(spark: SparkSession, gold_root: str, database: str = "defa
         columns = ", ".join(f"{f.name} {f.dataType.simpleString()} COMMENT '{f.metadata['comment']}'"
                             for f in GOLD[name].fields)
         spark.sql(f"DROP TABLE IF EXISTS {table}")
-        spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet LOCATION '{table_path(gold_root, name)}'")
+        folder = f"{table_path(gold_root, name)}/{version(spark, gold_root, name)['parts'][WHOLE]}"
+        spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet LOCATION '{folder}'")
 
 
 def column_statistics(spark: SparkSession, database: str = "default") -> DataFrame:

@@ -70,10 +70,10 @@ def product_validity(raw: DataFrame) -> DataFrame:
     """Raw product rows with ``start_date`` and derived ``end_date``.
 
     Versions group by the full raw key, folded; the next version's start
-    minus one day ends a version.  Ties on start break by ``prd_id``.
+    minus one day ends a version.  Ties on start break by ``prd_id``, then by the other columns.
     """
-    order = [F.col("prd_start_dt").asc_nulls_first(), F.col("prd_id").asc_nulls_first(),
-             F.col("prd_key").asc_nulls_first()]
+    order = [F.col(c).asc_nulls_first() for c in (
+        "prd_start_dt", "prd_id", "prd_key", "prd_nm", "prd_cost", "prd_line", "prd_end_dt")]
     return derive_validity(raw, fold_key("prd_key"), "prd_start_dt", order)
 
 

@@ -69,7 +69,9 @@ s_customers AS (
 validity AS (
   SELECT *, CAST(prd_start_dt AS DATE) AS start_date,
          CAST(lead(prd_start_dt) OVER (PARTITION BY {_fold('prd_key')}
-              ORDER BY prd_start_dt ASC NULLS FIRST, prd_id ASC NULLS FIRST, prd_key ASC NULLS FIRST) AS DATE) - 1
+              ORDER BY prd_start_dt ASC NULLS FIRST, prd_id ASC NULLS FIRST, prd_key ASC NULLS FIRST,
+                       prd_nm ASC NULLS FIRST, prd_cost ASC NULLS FIRST, prd_line ASC NULLS FIRST,
+                       prd_end_dt ASC NULLS FIRST) AS DATE) - 1
            AS end_date
   FROM crm_prd_info),
 s_products AS (

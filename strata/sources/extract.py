@@ -20,13 +20,16 @@ a row-local projection with no shuffle and no Python in the tasks.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.schemas import RAW, TEXT_LIMIT
+from strata.session import run_folder
+from strata.sources.tables import file_system
 
 # Name fragment of each delivered file and the raw table it loads.
 FILE_TABLES = (
@@ -40,8 +43,9 @@ FILE_TABLES = (
 DELIVERED_TABLES = tuple(t for _, t in FILE_TABLES)
 REASONS = ("field_count", "bad_integer", "bad_date", "too_long")
 
-_INT_PATTERN = "^-?[0-9]+$"
-_DATE_PATTERN = "^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# \\z is the very end; $ would also match before a line end.
+_INT_PATTERN = r"^-?[0-9]+\z"
+_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def table_of(file_name: Column) -> Column:
@@ -106,6 +110,21 @@ def parse_lines(lines: DataFrame, text_limit: int = TEXT_LIMIT) -> DataFrame:
                .withColumn("reason", _reason(text_limit)).drop("kinds"))
 
 
+@contextmanager
+def parsed_once(lines: DataFrame, *by: str) -> Iterator[DataFrame]:
+    """The result of :func:`parse_lines`, stored by table (and ``by``) while it is in use.
+
+    Several tables can then be loaded from one delivery, each reading its own lines only.
+    """
+    spark, folder = lines.sparkSession, run_folder(lines.sparkSession, "parsed-lines")
+    parsed = parse_lines(lines)
+    parsed.write.partitionBy("table_name", *by).parquet(folder)
+    try:
+        yield spark.read.schema(parsed.schema).parquet(folder)
+    finally:
+        file_system(spark, folder).delete(folder)
+
+
 def typed_rows(parsed: DataFrame, table: str, position: Sequence[str] = ()) -> DataFrame:
     """Good lines of ``table``'s files as typed rows in the table's declared schema.
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata import jobs
-from strata.plans import loads
+from strata.plans import loads, silver
 from strata.schemas import GOLD
 from strata.session import run_folder
 from strata.sources.tables import read_table, replace_table
@@ -220,7 +220,7 @@ def test_gold_queries_publish_by_name(spark):
 def test_failed_load_is_audited(spark, monkeypatch):
     def fail(*_):
         raise RuntimeError("made to fail")
-    monkeypatch.setitem(loads.SILVER_BUILDS, "crm_prd_info", fail)
+    monkeypatch.setitem(silver.SILVER_BUILDS, "crm_prd_info", fail)
     rows = jobs.load_audit(spark, data_dir("odd")).collect()
     assert {(r.table_name, r.error) for r in rows if r.status == "failed"} == {
         ("crm_prd_info", "made to fail"), (None, "crm_prd_info: made to fail")}

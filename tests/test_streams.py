@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from strata import jobs
 from strata.session import run_folder
 from strata.sources import extract
+from strata.sources.tables import read_table
 from strata.streaming import delivery
 from strata.streaming import sales as streams
 from tests.conftest import data_dir
@@ -62,7 +63,7 @@ def test_streams_survive_restart_between_batches(spark):
     expected = (batch.groupBy(F.col("sls_order_dt").alias("order_date"))
                      .agg(F.count(F.lit(1)).alias("line_count"),
                           F.sum("sls_sales").cast("long").alias("sales_amount")))
-    assert _rows(spark.read.parquet(f"{_local(work)}/by-date/sales_by_order_date.parquet")) == _rows(expected)
+    assert _rows(read_table(spark, f"{work}/by-date", "sales_by_order_date")) == _rows(expected)
 
     counts = dict(streams.quality_counts(spark, f"{work}/quality").collect())
     raw = jobs.raw(spark, data_dir("odd"), "crm_sales_details")
