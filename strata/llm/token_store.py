@@ -26,7 +26,7 @@ from strata.llm.common import CHUNKS
 from strata.llm.range_coder import decode_blocks, encode_blocks
 
 # A row is closed once it has so many ids; a longer document has a row to itself.
-ROW_IDS = 1_500_000
+ROW_IDS = 1_000_000
 # How many encodings of words are kept.  Frequent words come early, so those found once it is
 # full are encoded again where they recur.
 KEPT_CHUNKS = 200_000
