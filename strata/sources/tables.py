@@ -80,20 +80,6 @@ class _FS:
     def delete(self, p: str) -> None:
         self.fs.delete(self.path(p), True)
 
-    def join_parts(self, folder: str, target: str) -> None:
-        """Write the part files of ``folder`` to the new file ``target``, one after another in write order."""
-        parts = [st.getPath() for st in self.fs.listStatus(self.path(folder)) if st.getPath().getName().startswith("part-")]
-        out = self.fs.create(self.path(target), False)
-        try:
-            for part in sorted(parts, key=lambda path: (len(path.getName()), path.getName())):
-                stream = self.fs.open(part)
-                try:
-                    self._jvm.org.apache.hadoop.io.IOUtils.copyBytes(stream, out, self._conf, False)
-                finally:
-                    stream.close()
-        finally:
-            out.close()
-
     def write_text(self, p: str, text: str) -> None:
         out = self.fs.create(self.path(p), True)
         try:

@@ -15,7 +15,6 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.schemas import RAW
 from strata.sources import extract
 from strata.sources.tables import file_system, table_path
 
@@ -26,19 +25,20 @@ LOAD_COUNTS = "load_counts"
 def write_delivery_files(lines: DataFrame, folder: str) -> list[str]:
     """Write each file of ``lines`` (``file_name``, ``line_no``, ``line``) as a text file under ``folder``.
 
-    Every line ends in a newline, the last one too.  Tasks write ranges of lines, which are
-    then joined as byte streams, so no process holds a whole file.  Returns the file names.
+    Every line ends in a newline, the last one too.  One task writes each file, line by line
+    after a sort, and the file is then moved to its name.  Returns the file names.
     """
     spark = lines.sparkSession
     names = sorted(r.file_name for r in lines.select("file_name").distinct().collect())
     numbers = spark.createDataFrame(list(enumerate(names)), "file int, file_name string")
     # A number as partition column keeps the order of lines: for text Spark would sort again, by file alone.
-    (lines.join(F.broadcast(numbers), "file_name").repartitionByRange("file", "line_no")
-     .sortWithinPartitions("file", "line_no").select("file", "line")
-     .write.partitionBy("file").option("lineSep", "\n").option("compression", "none").text(f"{folder}/_parts"))
+    (lines.join(numbers, "file_name").repartition("file").sortWithinPartitions("file", "line_no").select("file", "line")
+     .write.partitionBy("file").option("lineSep", "\n").option("compression", "none").text(f"{folder}/_written"))
     fs = file_system(spark, folder)
     for i, name in enumerate(names):
-        fs.join_parts(f"{folder}/_parts/file={i}", f"{folder}/{name}")
+        written = f"{folder}/_written/file={i}"
+        fs.mkdirs(f"{folder}/{name}".rpartition("/")[0])
+        fs.rename(f"{written}/{fs.names(written)[0]}", f"{folder}/{name}")
     return names
 
 
@@ -73,9 +73,3 @@ def ingested_counts(spark: SparkSession, raw_root: str) -> DataFrame:
     """Per-file counts of every batch ingested so far."""
     return (spark.read.parquet(table_path(raw_root, LOAD_COUNTS))
             .select("file_name", "table_name", "lines_read", "rows_loaded", "rows_rejected"))
-
-
-def ingested_rows(spark: SparkSession, raw_root: str, table: str) -> DataFrame:
-    """All rows a table received from ingested batches, in its declared schema."""
-    df = spark.read.parquet(table_path(raw_root, table))
-    return df.select(*[F.col(f.name).cast(f.dataType) for f in RAW[table].fields])

@@ -79,5 +79,4 @@ def test_delivery_files_keep_every_line_in_order(spark):
     for name in ("b.csv", "crm/a 1.csv"):
         with open(_local(f"{folder}/{name}"), encoding="utf-8", newline="") as file:
             assert file.read() == "".join(line + "\n" for of, _, line in rows if of == name)
-    assert len(os.listdir(_local(f"{folder}/_parts/file=1"))) > 1
     assert extract.read_extract_lines(spark, _local(f"{folder}/b.csv")).count() == 2
