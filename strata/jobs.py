@@ -23,6 +23,7 @@ from strata.functions import (
 )
 from strata.operators import approx
 from strata.operators.history import current_rows
+from strata.operators.joins import lookup_keys
 from strata.operators.keys import assign_keys
 from strata.plans import checks, deliveries, gold, incremental, loads, marts, silver
 from strata.schemas import RAW, RAW_TABLES, SILVER
@@ -284,10 +285,7 @@ def sales_product_version_at_order(spark: SparkSession, root: str) -> DataFrame:
 def orphan_sales(spark: SparkSession, root: str) -> DataFrame:
     """Fact rows without a product or customer dimension row."""
     # Only whether a line finds dimension rows counts, so these need no surrogate keys.
-    customers, products = _dimension_rows(spark, root)
-    fact = gold.fact_sales(_silver(spark, root, "crm_sales_details"), products.withColumn("product_key", F.lit(1)),
-                           customers.withColumn("customer_key", F.lit(1)))
-    return marts.orphan_sales(fact)
+    return marts.orphan_sales(_fact_with(spark, root))
 
 
 def products_without_category(spark: SparkSession, root: str) -> DataFrame:
@@ -296,23 +294,32 @@ def products_without_category(spark: SparkSession, root: str) -> DataFrame:
 
 
 def monthly_sales(spark: SparkSession, root: str) -> DataFrame:
-    fact, _, _ = _facts(spark, root)
-    return marts.monthly_sales(fact)
+    """Sales amount, orders, customers and lines per month, as over the star schema."""
+    return marts.monthly_sales_from_lines(_silver(spark, root, "crm_sales_details"), *_dimension_rows(spark, root))
+
+
+def _fact_with(spark, root, products=None, customers=None):
+    """The fact with the keys of the given dimensions; the others only repeat lines, as their rows do."""
+    if products is None:
+        products = gold.product_rows(_silver(spark, root, "crm_prd_info"), _silver(spark, root, "erp_px_cat_g1v2")).withColumn(
+            "product_key", F.lit(1))
+    if customers is None:
+        customers = _customer_rows(spark, root).withColumn("customer_key", F.lit(1))
+    return gold.fact_sales(_silver(spark, root, "crm_sales_details"), products, customers)
 
 
 def top_products_by_revenue(spark: SparkSession, root: str) -> DataFrame:
-    fact, _, products = _facts(spark, root)
-    return marts.top_products_by_revenue(fact, products)
+    products = _products(spark, root)
+    return marts.top_products_by_revenue(_fact_with(spark, root, products=products), products)
 
 
 def customer_order_summary(spark: SparkSession, root: str) -> DataFrame:
-    fact, _, _ = _facts(spark, root)
-    return marts.customer_order_summary(fact)
+    return marts.customer_order_summary(_fact_with(spark, root, customers=_customers(spark, root)))
 
 
 def sales_by_gender_and_age_band(spark: SparkSession, root: str) -> DataFrame:
-    fact, customers, _ = _facts(spark, root)
-    return marts.sales_by_gender_and_age_band(fact, customers)
+    customers = _customers(spark, root)
+    return marts.sales_by_gender_and_age_band(_fact_with(spark, root, customers=customers), customers)
 
 
 def category_share_by_year(spark: SparkSession, root: str) -> DataFrame:
@@ -333,9 +340,12 @@ def approx_distinct_customers_by_country(spark: SparkSession, root: str) -> Data
 
 def approx_sales_quantiles_by_category(spark: SparkSession, root: str) -> DataFrame:
     """Estimated median, 90th and 99th percentile of fact line amounts per category."""
-    fact, _, products = _facts(spark, root)
-    lines = (fact.select("product_key", "sales_amount")
-                 .join(products.select("product_key", "category"), "product_key", "left"))
+    customers, products = _dimension_rows(spark, root)
+    # Every line meets each matching dimension row, as in the fact; no surrogate key is needed.
+    by_category = lookup_keys(_silver(spark, root, "crm_sales_details"), "sls_prd_key", products, "product_number",
+                              "category", fold_keys=True)
+    lines = lookup_keys(by_category, "sls_cust_id", customers.withColumn("one", F.lit(1)), "customer_id", "one").select(
+        "category", F.col("sls_sales").alias("sales_amount"))
     return approx.quantile_estimates(lines, ["category"], "sales_amount",
                                      {"p50": 0.5, "p90": 0.9, "p99": 0.99}, "amount_count")
 

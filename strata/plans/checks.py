@@ -2,8 +2,7 @@
 
 Each ``check_*`` function returns the offending rows as its own review
 table.  :func:`quality_report` counts every rule on the raw (bronze) and the
-cleaned (silver) layer in one table; the row rules of a table are counted
-together in a single scan with ``count_if``.  Checks only read.
+cleaned (silver) layer in one table, and scans each table once for it.  Checks only read.
 """
 
 from __future__ import annotations
@@ -115,50 +114,72 @@ def check_duplicate_lines(sales: DataFrame) -> DataFrame:
     return q.duplicate_rows(sales)
 
 
-def _row_rules(layer: str, table: str, df: DataFrame, rules: dict) -> DataFrame:
-    """Count several row predicates of one table in one scan, one output row per rule."""
-    counts = df.agg(*[F.count_if(pred).alias(name) for name, pred in rules.items()])
+# Tables whose rules look at one row at a time, so that the sums of their parts can be added up.
+ROW_TABLES = ("crm_sales_details", "erp_cust_az12")
+_MEASURES = ["sls_sales", "sls_quantity", "sls_price"]
+
+
+def row_sums(layer: str, table: str, df: DataFrame, as_of: datetime) -> DataFrame:
+    """Violations in one of ``ROW_TABLES``, or in a part of it, from a single scan.
+
+    Those of sales lines are kept apart by the lines' measures, so that different bad
+    measures can be counted over several parts.
+    """
+    if table == "erp_cust_az12":
+        return df.agg(F.count_if(q.out_of_range("bdate", OLDEST_BIRTHDATE, as_of)).alias("birthdate_range"))
+    rules = {"sales_date_order": q.out_of_order(SALES_DATE_PAIRS)}
+    if layer == "bronze":
+        rules |= {"order_date_keys": q.bad_int_date("sls_order_dt"), "ship_date_keys": q.bad_int_date("sls_ship_dt"),
+                  "due_date_keys": q.bad_int_date("sls_due_dt")}
+    return df.groupBy(*_MEASURES).agg(*[F.count_if(rule).alias(name) for name, rule in rules.items()])
+
+
+def _totals(layer: str, table: str, df: DataFrame, rules: dict) -> DataFrame:
+    """One row for each rule with its total over ``df``."""
+    totals = df.agg(*[F.coalesce(total, F.lit(0)).cast("long").alias(name) for name, total in rules.items()])
     stack = ", ".join(f"'{name}', `{name}`" for name in rules)
-    return counts.select(F.lit(layer).alias("layer"), F.lit(table).alias("table_name"),
+    return totals.select(F.lit(layer).alias("layer"), F.lit(table).alias("table_name"),
                          F.expr(f"stack({len(rules)}, {stack}) AS (rule, violations)"))
 
 
-def _count_rows(layer: str, table: str, rule: str, df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("violations")).select(
-        F.lit(layer).alias("layer"), F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
-        "violations")
+def _row_table(layer: str, table: str, sums: DataFrame) -> DataFrame:
+    rules = {name: F.sum(name) for name in sums.columns if name not in _MEASURES}
+    if table == "crm_sales_details":
+        sums = sums.groupBy(*_MEASURES).agg(*[total.alias(name) for name, total in rules.items()])
+        rules["sales_measures"] = F.count_if(q.bad_measures(*_MEASURES))
+    return _totals(layer, table, sums, rules)
 
 
-def layer_report(layer: str, t: dict[str, DataFrame], as_of: datetime) -> DataFrame:
-    """Violation counts of every rule that applies to one layer's six tables."""
-    cust, prd, sales = t["crm_cust_info"], t["crm_prd_info"], t["crm_sales_details"]
-    sales_rules = {"sales_date_order": q.out_of_order(SALES_DATE_PAIRS)}
-    if layer == "bronze":
-        sales_rules.update({
-            "order_date_keys": q.bad_int_date("sls_order_dt"),
-            "ship_date_keys": q.bad_int_date("sls_ship_dt"),
-            "due_date_keys": q.bad_int_date("sls_due_dt"),
-        })
+def _keyed_table(layer: str, table: str, df: DataFrame, key: str, key_rule: str, rules: dict) -> DataFrame:
+    """A key rule and row rules in one scan: violations are summed by key, where repeats are seen too."""
+    by_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("__n"), *[F.count_if(rule).alias(name) for name, rule in rules.items()])
+    return _totals(layer, table, by_key, {key_rule: F.count_if((F.col("__n") > 1) | F.col(key).isNull())}
+                   | {name: F.sum(name) for name in rules})
+
+
+def layer_report(layer: str, t: dict[str, DataFrame], as_of: datetime, sums: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Violation counts of every rule that applies to one layer's six tables; each table is scanned once.
+
+    ``sums`` may hold the :func:`row_sums` of all parts of ``ROW_TABLES``, which are then not scanned at all.
+    """
+    sums = sums or {table: row_sums(layer, table, t[table], as_of) for table in ROW_TABLES}
     parts = [
-        _count_rows(layer, "crm_cust_info", "customer_key", check_customer_key(cust)),
-        _row_rules(layer, "crm_cust_info", cust, {
+        _keyed_table(layer, "crm_cust_info", t["crm_cust_info"], "cst_id", "customer_key", {
             "untrimmed_names": q.padded("cst_firstname") | q.padded("cst_lastname")}),
-        _count_rows(layer, "crm_prd_info", "product_key", check_product_key(prd)),
-        _row_rules(layer, "crm_prd_info", prd, {
+        _keyed_table(layer, "crm_prd_info", t["crm_prd_info"], "prd_id", "product_key", {
             "product_cost": F.col("prd_cost").isNull() | (F.col("prd_cost") < 0),
             "product_dates": q.out_of_order([("prd_start_dt", "prd_end_dt")])}),
-        _row_rules(layer, "crm_sales_details", sales, sales_rules),
-        _count_rows(layer, "crm_sales_details", "sales_measures", check_measures(sales)),
-        _row_rules(layer, "erp_cust_az12", t["erp_cust_az12"], {
-            "birthdate_range": q.out_of_range("bdate", OLDEST_BIRTHDATE, as_of)}),
+        *[_row_table(layer, table, sums[table]) for table in ROW_TABLES],
     ]
     if layer == "silver":
-        parts.append(_count_rows(layer, "erp_loc_a101", "location_orphans",
-                                 check_orphan_locations(t["erp_loc_a101"], cust)))
+        orphans = check_orphan_locations(t["erp_loc_a101"], t["crm_cust_info"])
+        parts.append(_totals(layer, "erp_loc_a101", orphans, {"location_orphans": F.count(F.lit(1))}))
     return _union(parts)
 
 
-def quality_report(bronze: dict[str, DataFrame], silver_tables: dict[str, DataFrame],
-                   as_of: datetime) -> DataFrame:
-    """``(layer, table_name, rule, violations)`` for the raw and the cleaned layer."""
-    return layer_report("bronze", bronze, as_of).unionByName(layer_report("silver", silver_tables, as_of))
+def quality_report(bronze: dict[str, DataFrame], silver_tables: dict[str, DataFrame], as_of: datetime,
+                   sums: dict[str, dict[str, DataFrame]] | None = None) -> DataFrame:
+    """``(layer, table_name, rule, violations)`` for the raw and the cleaned layer (``sums``: by layer)."""
+    sums = sums or {}
+    return layer_report("bronze", bronze, as_of, sums.get("bronze")).unionByName(
+        layer_report("silver", silver_tables, as_of, sums.get("silver")))

@@ -224,6 +224,29 @@ def category_share_by_year_from_lines(sales: DataFrame, customer_rows: DataFrame
                          .alias("share"))
 
 
+def monthly_sales_from_lines(sales: DataFrame, customer_rows: DataFrame, product_rows: DataFrame) -> DataFrame:
+    """:func:`monthly_sales` computed from cleaned lines, without the fact or any surrogate key.
+
+    As in the fact, a line counts once per matching product row and once per matching
+    customer row, and each of these customer rows is a customer.
+    """
+    month = F.trunc("sls_order_dt", "month").alias("month_start")
+    numbers = product_rows.select(fold_key("product_number").alias("__pk"))
+    by_customer = (join_totals(_line_totals(sales, month), numbers, "__pk", [], ["sales_amount", "order_lines"])
+                   .groupBy("__cid", "month_start").agg(_sum("sales_amount"), _sum("order_lines")))
+    rows = (customer_rows.select(F.col("customer_id").alias("__cid")).filter(F.col("__cid").isNotNull())
+                         .groupBy("__cid").agg(F.count(F.lit(1)).alias("customer_count")))
+    times = F.coalesce("customer_count", F.lit(1))
+    totals = by_customer.join(rows, "__cid", "left").select(
+        "month_start", (F.col("sales_amount") * times).alias("sales_amount"), F.lit(0).alias("order_count"),
+        F.coalesce("customer_count", F.lit(0)).alias("customer_count"), (F.col("order_lines") * times).alias("line_count"))
+    orders = sales.groupBy(month).agg(F.countDistinct("sls_ord_num").alias("order_count")).select(
+        "month_start", F.lit(None).cast("long").alias("sales_amount"), "order_count",
+        F.lit(0).alias("customer_count"), F.lit(0).alias("line_count"))
+    return totals.unionByName(orders).groupBy("month_start").agg(*[
+        F.sum(name).cast("long").alias(name) for name in ("sales_amount", "order_count", "customer_count", "line_count")])
+
+
 def customer_cohorts(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Per month of first order and month since: customers who ordered, their share of the cohort and their amount.
 
