@@ -661,6 +661,23 @@ def forecast_category_demand(spark: SparkSession, root: str) -> DataFrame:
     return marts.forecast_category_demand(_silver(spark, root, "crm_sales_details"), *_dimension_rows(spark, root))
 
 
+def cleaning_effects(spark: SparkSession, root: str) -> DataFrame:
+    """How many values of each raw column the cleaning keeps, changes, fills or blanks."""
+    return silver.cleaning_effects(_raw_tables(spark, root), AS_OF)
+
+
+def explain_sales_change(spark: SparkSession, root: str) -> DataFrame:
+    """Each year's change in sales per product by units, price, and products that came or went."""
+    return marts.explain_sales_change(_silver(spark, root, "crm_sales_details"))
+
+
+def recommend_products(spark: SparkSession, root: str) -> DataFrame:
+    """Five products for every buyer that they had not bought before 2025."""
+    products = _silver(spark, root, "crm_prd_info")
+    return marts.recommend_products(_silver(spark, root, "crm_sales_details"), _silver(spark, root, "crm_cust_info"),
+                                    current_rows(products, "prd_end_dt"))
+
+
 # --- dated deliveries --------------------------------------------------------
 
 def _with_raw_tables(spark, root, raw_root, names=RAW_TABLES):
@@ -691,3 +708,30 @@ def quality_trend(spark: SparkSession, root: str) -> DataFrame:
     """Violations of each quality rule before and after every delivery."""
     work = run_folder(spark, "quality-trend")
     return deliveries.quality_trend(spark, _with_raw_tables(spark, root, f"{work}/raw"), work, AS_OF)
+
+
+def restated_sales_months(spark: SparkSession, root: str) -> DataFrame:
+    """Months whose published sales a later delivery changed."""
+    work = run_folder(spark, "restated-months")
+    return deliveries.restated_months(spark, _with_raw_tables(spark, root, f"{work}/raw"), work, AS_OF)
+
+
+def customer_change_feed(spark: SparkSession, root: str) -> DataFrame:
+    """New and changed customers of the customer dimension after each delivery."""
+    work = run_folder(spark, "customer-changes")
+    return deliveries.customer_changes(spark, _with_raw_tables(spark, root, f"{work}/raw"), work, AS_OF)
+
+
+def withdraw_delivery(spark: SparkSession, root: str) -> DataFrame:
+    """The first delivery taken back out of a caught-up warehouse; rows of every table before and after."""
+    work = run_folder(spark, "withdraw")
+    lines = _with_raw_tables(spark, root, f"{work}/raw")
+    deliveries.catch_up(spark, lines, work, AS_OF)
+    first = lines.agg(F.min("delivery_date")).first()[0]
+    return deliveries.withdraw_delivery(spark, lines, first, work, AS_OF)
+
+
+def recover_quarantined_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Bad delivery lines read again; those that only had wrong separators or quotes are loaded."""
+    raw_root = run_folder(spark, "recover")
+    return deliveries.recover_quarantined_lines(spark, _with_raw_tables(spark, root, raw_root), raw_root)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from strata.functions import fold_key
 from strata.operators.joins import join_totals, versions_at
-from strata.operators.keys import band_limits
+from strata.operators.keys import assign_keys, band_limits
 from strata.session import shared_dir
 
 
@@ -422,3 +422,60 @@ def forecast_category_demand(sales: DataFrame, customer_rows: DataFrame, product
                   .select("category", F.make_date(F.lit(year), F.col("m") + 1, F.lit(1)).alias("month_start"),
                           F.greatest("forecast", F.lit(0.0)).alias("forecast_units"),
                           F.get("units", F.col("m") + last).cast("long").alias("actual_units")))
+
+
+def explain_sales_change(sales: DataFrame) -> DataFrame:
+    """Each year's change in sales per product, split into units sold, price, and products that came or went.
+
+    Lines need a date, an amount and a positive quantity.  Only years whose calendar
+    year before has lines too are explained.  The volume effect is what the change in
+    units would have brought at last year's average price, cut toward zero.
+    """
+    sums = (sales.filter("sls_order_dt IS NOT NULL AND sls_sales IS NOT NULL AND sls_quantity > 0")
+                 .groupBy(F.year("sls_order_dt").alias("order_year"), fold_key("sls_prd_key").alias("product"))
+                 .agg(F.sum("sls_quantity").alias("units"), F.sum("sls_sales").alias("amount")))
+    before = sums.select((F.col("order_year") + 1).alias("order_year"), "product",
+                         F.col("units").alias("units_before"), F.col("amount").alias("amount_before"))
+    years = sums.select("order_year").distinct()
+    both = (sums.unionByName(before, allowMissingColumns=True).groupBy("order_year", "product")
+                .agg(*[F.max(c).alias(c) for c in ("units", "amount", "units_before", "amount_before")])
+                .join(years, "order_year", "left_semi")
+                .join(years.select((F.col("order_year") + 1).alias("order_year")), "order_year", "left_semi"))
+    kept = F.col("units").isNotNull() & F.col("units_before").isNotNull()
+    volume = F.expr("CAST(units - units_before AS DECIMAL(19, 0)) * CAST(amount_before AS DECIMAL(19, 0)) DIV units_before")
+    change = F.coalesce("amount", F.lit(0)) - F.coalesce("amount_before", F.lit(0))
+    return both.select(
+        "order_year", "product", F.coalesce("amount_before", F.lit(0)).alias("amount_before"), F.coalesce("amount", F.lit(0)).alias("amount"),
+        F.when(kept, volume).otherwise(0).alias("volume_effect"), F.when(kept, change - volume).otherwise(0).alias("price_effect"),
+        F.when(kept, 0).otherwise(change).cast("long").alias("range_effect"))
+
+
+def recommend_products(sales: DataFrame, customers: DataFrame, current: DataFrame, year: int = 2025, offers: int = 5) -> DataFrame:
+    """The products most bought in the year before ``year`` that a buyer has not bought yet, best first.
+
+    ``current`` has the product numbers on sale.  Products are ranked once.  A buyer's offers are the first
+    ranks missing among those bought, so buyers and products are never paired with each other.  ``bought_later``
+    tells whether the buyer did buy the product in ``year``.
+    """
+    lines = (sales.filter(F.col("sls_order_dt").isNotNull() & F.col("sls_cust_id").isNotNull())
+                  .groupBy(F.col("sls_cust_id").alias("customer_id"), fold_key("sls_prd_key").alias("product"))
+                  .agg(F.max(F.year("sls_order_dt") < year).alias("earlier"), F.max(F.year("sls_order_dt") == year).alias("later"),
+                       F.max(F.year("sls_order_dt") == year - 1).alias("lately")))
+    # Any dated line shows that a product was sold before, also one of an unknown buyer.
+    sold = sales.filter(F.year("sls_order_dt") < year).select(fold_key("sls_prd_key").alias("product")).distinct()
+    on_sale = current.select(fold_key("prd_key").alias("product")).distinct().join(sold, "product", "left_semi")
+    buyers = customers.select(F.col("cst_id").alias("customer_id"))
+    known = lines.join(buyers, "customer_id", "left_semi")
+    popular = on_sale.join(known.groupBy("product").agg(F.count_if("lately").alias("buyers")), "product", "left")
+    ranked = assign_keys(popular.select("product", F.coalesce("buyers", F.lit(0)).alias("buyers")),
+                         [F.desc("buyers"), F.asc("product")], "place")
+    n = ranked.count()
+    bought = (known.filter("earlier").join(ranked, "product", "left").groupBy("customer_id")
+                   .agg(F.collect_set("place").alias("places")))
+    free = F.slice(F.array_except(F.sequence(F.lit(1).cast("long"), F.size("places") + F.lit(offers).cast("long")), "places"), 1, offers)
+    offered = (bought.select("customer_id", F.posexplode(F.filter(free, lambda place: place <= n)).alias("at", "place"))
+                     .join(ranked.select("place", "product"), "place"))
+    later = known.filter("later").select("customer_id", "product", F.lit(True).alias("bought_later"))
+    return offered.join(later, ["customer_id", "product"], "left").select(
+        "customer_id", (F.col("at") + 1).cast("int").alias("offer_rank"), "product",
+        F.coalesce("bought_later", F.lit(False)).alias("bought_later"))

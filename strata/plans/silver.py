@@ -10,6 +10,7 @@ categories are row-local projections.
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -77,20 +78,21 @@ def product_validity(raw: DataFrame) -> DataFrame:
     return derive_validity(raw, fold_key("prd_key"), "prd_start_dt", order)
 
 
-def silver_products(raw: DataFrame, as_of: datetime) -> DataFrame:
+def clean_products(raw: DataFrame) -> DataFrame:
     """Split the key, fill missing cost, decode the line, derive validity dates.
 
     Validity is derived on the full raw key before it is split, so a product
     that moved category keeps one current version per raw key.
     """
-    ranged = product_validity(raw)
     cat_id, number = split_key("prd_key")
-    out = ranged.select(
-        "prd_id", cat_id.alias("cat_id"), number.alias("prd_key"), "prd_nm",
-        fill_default("prd_cost", 0).alias("prd_cost"),
-        decode("prd_line", PRODUCT_LINE).alias("prd_line"),
-        F.col("start_date").alias("prd_start_dt"), F.col("end_date").alias("prd_end_dt"))
-    return conform(with_load_stamp(out, as_of), "crm_prd_info")
+    return product_validity(raw).withColumns({
+        "cat_id": cat_id, "prd_key": number, "prd_cost": fill_default("prd_cost", 0),
+        "prd_line": decode("prd_line", PRODUCT_LINE), "prd_start_dt": F.col("start_date"), "prd_end_dt": F.col("end_date")})
+
+
+def silver_products(raw: DataFrame, as_of: datetime) -> DataFrame:
+    """Cleaned product versions, one per raw row."""
+    return conform(with_load_stamp(clean_products(raw), as_of), "crm_prd_info")
 
 
 def clean_sales(raw: DataFrame) -> DataFrame:
@@ -110,23 +112,31 @@ def silver_sales(raw: DataFrame, as_of: datetime) -> DataFrame:
     return conform(with_load_stamp(clean_sales(raw), as_of), "crm_sales_details")
 
 
-def silver_demographics(raw: DataFrame, as_of: datetime) -> DataFrame:
+def clean_demographics(raw: DataFrame, as_of: datetime) -> DataFrame:
     """Strip the NAS prefix, blank future birthdates, decode gender."""
-    out = raw.withColumns({
+    return raw.withColumns({
         "cid": strip_prefix("cid", "NAS"),
         "bdate": null_after("bdate", as_of),
         "gen": decode("gen", ERP_GENDER),
     })
-    return conform(with_load_stamp(out, as_of), "erp_cust_az12")
 
 
-def silver_locations(raw: DataFrame, as_of: datetime) -> DataFrame:
+def silver_demographics(raw: DataFrame, as_of: datetime) -> DataFrame:
+    """Cleaned demographics, one per raw row."""
+    return conform(with_load_stamp(clean_demographics(raw, as_of), as_of), "erp_cust_az12")
+
+
+def clean_locations(raw: DataFrame) -> DataFrame:
     """Remove hyphens from ids and standardize the country."""
-    out = raw.withColumns({
+    return raw.withColumns({
         "cid": strip_chars("cid", "-"),
         "cntry": standardize("cntry", COUNTRY_ALIASES),
     })
-    return conform(with_load_stamp(out, as_of), "erp_loc_a101")
+
+
+def silver_locations(raw: DataFrame, as_of: datetime) -> DataFrame:
+    """Cleaned locations, one per raw row."""
+    return conform(with_load_stamp(clean_locations(raw), as_of), "erp_loc_a101")
 
 
 def silver_categories(raw: DataFrame, as_of: datetime) -> DataFrame:
@@ -144,6 +154,31 @@ SILVER_BUILDS = {
 }
 
 
+def cleaning_effects(raw: dict[str, DataFrame], as_of: datetime) -> DataFrame:
+    """For every raw column, how many values the cleaning keeps, changes, fills (was NULL) or blanks (is NULL now).
+
+    Each cleaned row is compared with the raw row it was made from, in one scan of each table.
+    """
+    cleaned = {
+        "crm_cust_info": lambda df: clean_customers(latest_customers(df)), "crm_prd_info": clean_products,
+        "crm_sales_details": clean_sales, "erp_cust_az12": lambda df: clean_demographics(df, as_of),
+        "erp_loc_a101": clean_locations, "erp_px_cat_g1v2": lambda df: df,
+    }
+    parts = []
+    for table, df in raw.items():
+        rows = cleaned[table](df.withColumn("__raw", F.struct("*")))
+        counts = []
+        for name, kind in df.dtypes:
+            before, after = F.col(f"__raw.{name}"), F.col(name)
+            # A date key equals the date it writes as yyyyMMdd.
+            same = before == (F.date_format(after, "yyyyMMdd").cast("int") if kind == "int" and "_dt" in name else after.cast(kind))
+            counts.append(F.struct(
+                F.lit(name).alias("column_name"), F.count_if(same | (before.isNull() & after.isNull())).alias("kept"),
+                F.count_if(~same).alias("changed"), F.count_if(before.isNull() & after.isNotNull()).alias("filled"),
+                F.count_if(before.isNotNull() & after.isNull()).alias("blanked")))
+        parts.append(rows.agg(F.array(*counts).alias("c")).select(F.lit(table).alias("table_name"), F.inline("c")))
+    return reduce(DataFrame.unionByName, parts)
+
 
 def customer_attribute_history(raw: DataFrame) -> DataFrame:
     """Type-2 history of each customer id: one row per distinct raw version.

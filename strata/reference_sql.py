@@ -698,3 +698,21 @@ SELECT pa AS product_a, pb AS product_b, pairs.n AS order_count, pairs.n / x.n A
        (pairs.n / x.n) / (y.n / (SELECT count(DISTINCT o) FROM baskets)) AS lift
 FROM pairs JOIN orders x ON x.p = pa JOIN orders y ON y.p = pb
 """
+
+EXPLAIN_SALES_CHANGE = _with_more(SILVER_CTES, """
+sums AS (
+  SELECT year(sls_order_dt) AS y, upper(rtrim(sls_prd_key, ' ')) AS product, sum(sls_quantity) AS units, sum(sls_sales) AS amount
+  FROM s_sales WHERE sls_order_dt IS NOT NULL AND sls_sales IS NOT NULL AND sls_quantity > 0 GROUP BY ALL),
+pairs AS (
+  SELECT coalesce(a.y, b.y + 1) AS y, coalesce(a.product, b.product) AS product,
+         a.units AS u1, b.units AS u0, coalesce(a.amount, 0) AS a1, coalesce(b.amount, 0) AS a0
+  FROM sums a FULL JOIN sums b ON a.y = b.y + 1 AND a.product IS NOT DISTINCT FROM b.product),
+effects AS (
+  SELECT *, CASE WHEN u1 IS NOT NULL AND u0 IS NOT NULL
+                 THEN ((u1 - u0) * a0)::HUGEINT // u0::HUGEINT ELSE 0 END AS volume
+  FROM pairs WHERE y IN (SELECT y FROM sums) AND y - 1 IN (SELECT y FROM sums))""", """
+SELECT CAST(y AS INTEGER) AS order_year, product, CAST(a0 AS BIGINT) AS amount_before, CAST(a1 AS BIGINT) AS amount,
+       CAST(volume AS BIGINT) AS volume_effect,
+       CAST(CASE WHEN u1 IS NOT NULL AND u0 IS NOT NULL THEN a1 - a0 - volume ELSE 0 END AS BIGINT) AS price_effect,
+       CAST(CASE WHEN u1 IS NOT NULL AND u0 IS NOT NULL THEN 0 ELSE a1 - a0 END AS BIGINT) AS range_effect
+FROM effects""")

@@ -104,10 +104,14 @@ def parse_lines(lines: DataFrame, text_limit: int = TEXT_LIMIT) -> DataFrame:
                 .withColumn("table_name", table_of(F.col("file_name")))
                 .filter(F.col("table_name").isNotNull())
                 .withColumn("fields", F.split(body, ",", -1)))
+    return _judged(out, text_limit)
+
+
+def _judged(split: DataFrame, text_limit: int) -> DataFrame:
+    """Add the first ``reason`` why the ``fields`` of a line do not fit its table (NULL: they do)."""
     kinds = F.create_map(*[x for table in DELIVERED_TABLES for x in (
         F.lit(table), F.array(*[F.lit(_kind(f.dataType)) for f in RAW[table].fields]))])
-    return (out.withColumn("kinds", kinds[F.col("table_name")])
-               .withColumn("reason", _reason(text_limit)).drop("kinds"))
+    return split.withColumn("kinds", kinds[F.col("table_name")]).withColumn("reason", _reason(text_limit)).drop("kinds")
 
 
 @contextmanager
@@ -125,6 +129,25 @@ def parsed_once(lines: DataFrame, *by: str) -> Iterator[DataFrame]:
         file_system(spark, folder).delete(folder)
 
 
+# A field in quotes up to the separator or end that follows, or one that does not begin with a quote.
+_QUOTED_FIELD = r'"(?:[^"]|"")*"(?=[,;]|\z)|(?!")[^,;]*'
+
+
+def read_again(rejected: DataFrame, text_limit: int = TEXT_LIMIT) -> DataFrame:
+    """Bad lines read with semicolons as separators too, and with fields in double quotes.
+
+    Separators inside quotes are text, and a doubled quote stands for one.  Adds ``table_name``,
+    ``fields`` and ``reason`` as :func:`parse_lines` does; a wrongly quoted line keeps ``bad_quotes``.
+    """
+    body = F.regexp_replace("line", "\\r\\z", "")
+    well_quoted = F.concat(F.lit(","), body).rlike(rf"\A(?:[,;](?:{_QUOTED_FIELD}))*\z")
+    found = F.regexp_extract_all(F.concat(F.lit(","), body), F.lit(f"[,;]({_QUOTED_FIELD})"), F.lit(1))
+    fields = F.transform(found, lambda f: F.when(f.startswith('"'), F.replace(F.substr(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"')))
+                         .otherwise(f))
+    return _judged(rejected.withColumn("table_name", table_of(F.col("file_name"))).withColumn("fields", fields), text_limit).withColumn(
+        "reason", F.when(~well_quoted, "bad_quotes").otherwise(F.col("reason")))
+
+
 def typed_rows(parsed: DataFrame, table: str, position: Sequence[str] = ()) -> DataFrame:
     """Good lines of ``table``'s files as typed rows in the table's declared schema.
 

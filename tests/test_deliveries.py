@@ -10,6 +10,7 @@ from strata import jobs
 from strata.plans import deliveries, loads, marts
 from strata.schemas import RAW, RAW_TABLES
 from strata.session import run_folder
+from strata.sources.tables import read_table
 from tests.conftest import data_dir, rows_of
 
 AS_OF = datetime(2026, 1, 1)
@@ -106,6 +107,107 @@ def test_quality_trend_compares_runs(spark, both):
         (None, 1, 2, None), (FIRST, 1, 4, 0), (SECOND, 2, 7, 1)]
 
 
+def sales(order: int, number: int, day: int) -> str:
+    return f"SN{order},HE-1,{number},{day},{day},{day},10,2,5"
+
+
+@pytest.fixture
+def with_sales(both):
+    # Made up: the second delivery brings a late order of November, and customer 5 moves to another name.
+    return both + [(FIRST, "source_crm/sales_details_1.csv", [sales(1, 7, 20251103)]),
+                   (SECOND, "source_crm/sales_details_2.csv", [sales(2, 5, 20251104), sales(3, 5, 20251201)]),
+                   (SECOND, CUSTOMERS.format(3), ["5,AW00000005,Eve,Lee,M,F,2025-02-01"])]
+
+
+def test_restated_months_add_up(spark, with_sales):
+    root, given = start(spark, "test-restated")
+    deliveries.start_raw_tables(given, f"{root}/raw")
+    rows = rows_of(deliveries.restated_months(spark, lines_of(spark, with_sales), root, AS_OF).orderBy("delivery_date", "month_start"))
+    november, december = date(2025, 11, 1), date(2025, 12, 1)
+    assert rows == [(FIRST, november, 0, 1, None, 10, 10), (SECOND, november, 1, 2, 10, 20, 10), (SECOND, december, 0, 1, None, 10, 10)]
+
+
+def test_replaying_customer_changes_gives_the_dimension(spark, with_sales):
+    root, given = start(spark, "test-changes")
+    deliveries.start_raw_tables(given, f"{root}/raw")
+    lines = lines_of(spark, with_sales)
+    changes = deliveries.customer_changes(spark, lines, root, AS_OF).orderBy("delivery_date").collect()
+    assert sorted((r.delivery_date, r.change, r.customer_id) for r in changes) == [
+        (FIRST, "new", 5), (FIRST, "new", 7), (SECOND, "changed", 5), (SECOND, "new", 1), (SECOND, "new", 3)]
+    present = {r.customer_id: r.first_name for r in changes} | {6: None}
+    loads.build_gold(spark, f"{root}/silver", f"{root}/gold")
+    assert {r.customer_id: r.first_name for r in read_table(spark, f"{root}/gold", "dim_customers").collect()} == present
+    assert deliveries.customer_changes(spark, lines, root, AS_OF).count() == len(changes)
+
+
+def test_a_withdrawn_delivery_leaves_nothing(spark, with_sales):
+    root, given = start(spark, "test-withdraw")
+    deliveries.start_raw_tables(given, f"{root}/raw")
+    deliveries.start_raw_tables(given, f"{root}/without/raw")
+    lines = lines_of(spark, with_sales)
+    deliveries.catch_up(spark, lines, root, AS_OF)
+    deliveries.catch_up(spark, lines.where("delivery_date > '2025-12-01'"), f"{root}/without", AS_OF)
+    rows = {(r.layer, r.name): (r.rows_before, r.rows_after) for r in
+            deliveries.withdraw_delivery(spark, lines, FIRST, root, AS_OF).collect()}
+    # The file that came again in the second delivery counts now, with its one other customer.
+    assert rows["bronze", "crm_cust_info"] == (8, 7) and rows["gold", "fact_sales"] == (3, 2)
+    for name in (*RAW_TABLES, loads.QUARANTINE, deliveries.LOG):
+        ours, others = (sorted(rows_of(read_table(spark, f"{root}/{place}", name, RAW.get(name))), key=str) for place in ("raw", "without/raw"))
+        assert ours == others, name
+    again = deliveries.withdraw_delivery(spark, lines, FIRST, root, AS_OF).collect()
+    assert {(r.layer, r.name): (r.rows_after, r.rows_after) for r in again} == {k: (v[1], v[1]) for k, v in rows.items()}
+    assert all(r.rows_before == r.rows_after for r in again)
+
+
+def test_lines_with_wrong_separators_or_quotes_are_recovered(spark):
+    root, given = start(spark, "test-recover")
+    deliveries.start_raw_tables(given, root)
+    bad = ['8;AC-HE-X;"Hat, ""red""";5;R;2024-07-01;', '9;AC-HE-X,"Hat,5,R,2024-07-01,', "x,AC-HE-X,Hat,5,R,2024-07-01,",
+           ';AC-HE-X,a"b,5,R,2024-07-01,\r']
+    lines = lines_of(spark, [(FIRST, "source_crm/prd_info_1.csv", ["7,AC-HE-X,Cap,5,R,2024-07-01,", *bad])])
+    for _ in range(2):
+        found = deliveries.recover_quarantined_lines(spark, lines, root).orderBy("line_no").collect()
+        assert [(r.line_no, r.fields) for r in found] == [
+            (3, ["8", "AC-HE-X", 'Hat, "red"', "5", "R", "2024-07-01", None]), (4, None), (5, None),
+            (6, [None, "AC-HE-X", 'a"b', "5", "R", "2024-07-01", None])]
+        assert sorted(r.prd_nm for r in loads.raw_tables(spark, root)["crm_prd_info"].collect()) == ["Cap", 'Hat, "red"', 'a"b']
+        assert sorted(r.line_no for r in read_table(spark, root, loads.QUARANTINE).collect()) == [4, 5]
+
+
+def test_offers_are_the_most_bought_products_that_are_new_to_a_buyer(spark):
+    root = data_dir("odd")
+    lines = jobs.silver_sales(spark, root).selectExpr("sls_cust_id c", "upper(rtrim(sls_prd_key)) p", "year(sls_order_dt) y").where("y IS NOT NULL")
+    lines = [tuple(r) for r in lines.distinct().collect()]
+    buyers = {r.cst_id for r in jobs.silver_customers(spark, root).select("cst_id").collect()}
+    on_sale = {r[0] for r in jobs.silver_products(spark, root).where("prd_end_dt IS NULL").selectExpr("upper(rtrim(prd_key))").collect()}
+    on_sale &= {p for _, p, y in lines if p and y < 2025}
+    popular = sorted(on_sale, key=lambda p: (-len({c for c, q, y in lately if q == p}), p)) if (
+        lately := [x for x in lines if x[2] == 2024 and x[0] in buyers]) else []
+    offers = {}
+    for r in jobs.recommend_products(spark, root).collect():
+        offers.setdefault(r.customer_id, []).append((r.offer_rank, r.product, r.bought_later))
+    bought, later = {}, {(c, p) for c, p, y in lines if y == 2025}
+    for c, p, y in lines:
+        if c in buyers and y < 2025:
+            bought.setdefault(c, set()).add(p)
+    assert {c: sorted(x) for c, x in offers.items()} == {
+        c: [(i, p, (c, p) in later) for i, p in enumerate([p for p in popular if p not in had][:5], 1)] for c, had in bought.items()}
+
+
+def test_effects_of_cleaning_add_up(spark):
+    root = data_dir("odd")
+    effects = jobs.cleaning_effects(spark, root).collect()
+    assert len(effects) == sum(len(schema) for schema in RAW.values())
+    sizes = {name: getattr(jobs, f"silver_{build}")(spark, root).count() for name, build in zip(
+        RAW_TABLES, ("customers", "products", "sales", "demographics", "locations", "categories"))}
+    assert all(r.kept + r.changed + r.filled + r.blanked == sizes[r.table_name] for r in effects)
+    found = {(r.table_name, r.column_name): r for r in effects}
+    keys = jobs.raw(spark, root, "crm_sales_details").where("sls_order_dt IS NOT NULL").count()
+    dates = jobs.silver_sales(spark, root).where("sls_order_dt IS NOT NULL").count()
+    assert found["crm_sales_details", "sls_order_dt"].blanked == keys - dates > 0
+    assert found["crm_sales_details", "sls_order_dt"].changed == found["erp_px_cat_g1v2", "cat"].changed == 0
+
+
 def test_forecast_is_no_worse_than_last_year(spark):
     root = data_dir("sf0.01")
     sales, dimensions = jobs.silver_sales(spark, root), jobs._dimension_rows(spark, root)

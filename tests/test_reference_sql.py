@@ -66,6 +66,7 @@ PAIRS = {
     "customer_attribute_history": ref.CUSTOMER_ATTRIBUTE_HISTORY,
     "shipping_delay_by_year": ref.SHIPPING_DELAY_BY_YEAR,
     "late_orders": ref.LATE_ORDERS,
+    "explain_sales_change": ref.EXPLAIN_SALES_CHANGE,
     "customer_value_scores": ref.CUSTOMER_VALUE_SCORES,
     "products_bought_together": ref.PRODUCTS_BOUGHT_TOGETHER,
     "ingest_sales_extract": ref.INGEST_SALES_EXTRACT,
