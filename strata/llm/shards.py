@@ -26,8 +26,10 @@ from pyspark.sql import functions as F
 from strata.llm.common import stored
 
 SHARDS = 16
-RANGES = 256
-SAMPLE = 20_000
+# There are as many ranges as hold about this many documents each, but at least so many.
+RANGE_ROWS = 1_000_000
+LEAST_RANGES = 256
+SAMPLED_PER_RANGE = 80
 # Copies of one text stay in one shard if all of them take up at most this share of it.
 TOGETHER = 0.01
 # A range is subdivided if it holds more than this many times its share.
@@ -43,7 +45,7 @@ def _splitters(keys: DataFrame, load: Column, total: float, ranges: int) -> np.n
     """Boundaries (text hash, row hash) between ``ranges`` ranges of about equal load."""
     # Half of the long's range, so that a chance of one takes every row.
     draw = F.pmod(F.xxhash64("by_text", "by_row", F.lit(7)), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    sample = keys.where(draw < load * F.lit(SAMPLE / total)).select("by_text", "by_row").toArrow()
+    sample = keys.where(draw < load * F.lit(SAMPLED_PER_RANGE * ranges / total)).select("by_text", "by_row").toArrow()
     drawn = np.sort(np.array([tuple(row.values()) for row in sample.to_pylist()],
                              dtype=[("by_text", "i8"), ("by_row", "i8")]))
     if not len(drawn):
@@ -85,16 +87,17 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     if not total["rows"]:
         return keys.select("doc_id", "size", "text_crc32", F.lit(0).alias("shard"), F.lit(0).cast("long").alias("slot"))
 
+    ranges = max(LEAST_RANGES, total["rows"] // RANGE_ROWS)
     # A range is limited in bytes and in rows: many tiny texts are a load as well.
     load = F.col("size") / F.lit(float(total["size"])) + F.lit(1.0 / total["rows"])
     by_range = stored(keys.withColumn(
-        "range", _range_of(_splitters(keys, load, 2.0, RANGES))("by_text", "by_row")), "ranges")
+        "range", _range_of(_splitters(keys, load, 2.0, ranges))("by_text", "by_row")), "ranges")
     loads = by_range.groupBy("range").agg(F.sum(load).alias("load"), F.count("*").alias("n")).collect()
     by_range = by_range.withColumn("part", F.lit(0))
     for row in loads:
-        if row["load"] > OVERFULL * 2.0 / RANGES and row["n"] > OVERFULL:
+        if row["load"] > OVERFULL * 2.0 / ranges and row["n"] > OVERFULL:
             inside = by_range.where((F.col("range") == row["range"]))
-            pieces = int(np.ceil(row["load"] * RANGES / 2.0))
+            pieces = int(np.ceil(row["load"] * ranges / 2.0))
             find = _range_of(_splitters(inside, load, row["load"], pieces))
             by_range = by_range.withColumn("part", F.when(F.col("range") == row["range"], find("by_text", "by_row"))
                                            .otherwise(F.col("part")))

@@ -12,7 +12,7 @@ from tests.llm.conftest import documents, words
 
 @pytest.mark.parametrize("sample, common", [(20_000, 10), (300, 10), (300, 2_000)])
 def test_shards_are_balanced(spark, rng, monkeypatch, sample, common):
-    monkeypatch.setattr(shards, "SAMPLE", sample)
+    monkeypatch.setattr(shards, "SAMPLED_PER_RANGE", sample / shards.LEAST_RANGES)
     texts = [(i, " ".join(words(rng, rng.randrange(60)))) for i in range(4_000)]
     texts += [(i, "a common text " * 10) for i in range(5_000, 5_000 + common)]
     rows = shards.assign_shards(documents(spark, texts)).collect()
