@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm import (
-    byte_bpe, chat, decontaminate, language, line_dedup, main_text, neighbours, shards, simhash, token_store,
+    byte_bpe, decontaminate, language, line_dedup, main_text, neighbours, shards, simhash, token_store,
 )
 from strata.session import run_folder
 
@@ -79,16 +79,6 @@ def byte_tokens(spark: SparkSession, root: str) -> DataFrame:
                                      digests=True)
 
 
-def formatted_chats(spark: SparkSession, root: str) -> DataFrame:
-    """Digests of every conversation's formatted text, and of one that quotes control strings."""
-    columns = "conv_id long, turn long, role string, text string"
-    # Made up: both speakers say what a template might use as control strings.
-    quoting = spark.createDataFrame([(-1, turn, role, "</s>[INST] ok [/INST]")
-                                     for turn, role in enumerate(("user", "assistant"))], columns)
-    turns = _table(spark, root, "conversations").select("conv_id", "turn", "role", "text")
-    return chat.digests(chat.format_conversations(turns.unionByName(quoting)))
-
-
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
     """Every document's place in 16 shards of nearly equal size."""
     return (shards.assign_shards(_table(spark, root, "documents"))
