@@ -43,12 +43,21 @@ def count_words(line: str) -> int:
     return len(line.split() if spaced else _WORD.findall(line)) or 1
 
 
+def line_weights(lines: list[str], text: str) -> list[int]:
+    """Words of each line of ``text``; texts in Latin letters need no look at single characters."""
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return [count_words(line) for line in lines]
+    return [len(line.split()) or 1 for line in lines]
+
+
 def _lines(docs: DataFrame, min_words: int) -> DataFrame:
     """One row per line with a 128-bit id of its text."""
     def of_text(text):
         lines = text.split("\n")
         ids = [xxhash.xxh3_128_digest(line.encode("utf-8", "surrogatepass")) for line in lines]
-        return ids, np.arange(len(lines)), *shortest_runs([count_words(line) for line in lines], min_words)
+        return ids, np.arange(len(lines)), *shortest_runs(line_weights(lines, text), min_words)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
