@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from strata.sources import extract
 from strata.sources.tables import file_system, table_path
