@@ -23,15 +23,14 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.common import CHUNKS, SPACE
+from strata.llm.common import CHUNKS, SPACE, release_memory
 
 # How a text is split before encoding; no token crosses these borders.
 SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
                       .replace(r"[^\s", f"[^{SPACE}").replace(r"\S", f"[^{SPACE}]").replace(r"\s", f"[{SPACE}]"))
 # How many encodings of words and answers about pairs of tokens are kept.  Frequent ones come
 # early, so what is found once these are full is worked out again where it recurs.
-KEPT_CHUNKS = 400_000
-KEPT_PIECES = 800_000
+KEPT_WORDS = 500_000
 KEPT_PAIRS = 1_000_000
 
 
@@ -163,41 +162,35 @@ class PrefixEncoding:
         return out[::-1]
 
 
-class _Pieces(dict):
-    """Encodings of pieces (see ``SPLIT``) as little-endian 32-bit ids, made when first asked for."""
+class _Words(dict):
+    """Encodings of chunks (see ``CHUNKS``) and of the pieces they split into (see ``SPLIT``).
+
+    Each is little-endian 32-bit ids, made when first asked for.  A piece splits only into
+    itself, so most words are both and are kept once.
+    """
 
     def __init__(self, vocabulary: Vocabulary):
         super().__init__()
         self.vocabulary = vocabulary
 
-    def __missing__(self, piece: str) -> bytes:
+    def __missing__(self, word: str) -> bytes:
+        pieces = SPLIT.findall(word)
+        out = self._encoded(word) if len(pieces) == 1 else b"".join(map(self.__getitem__, pieces))
+        if len(self) < KEPT_WORDS:
+            self[word] = out
+        return out
+
+    def _encoded(self, piece: str) -> bytes:
         data = piece.encode("utf-8", "replace")
         # A piece that is a token is never merged step by step.
         whole = self.vocabulary.ranks.get(data)
         ids = PrefixEncoding(self.vocabulary, data).ids() if whole is None else [whole]
-        out = struct.pack(f"<{len(ids)}I", *ids)
-        if len(self) < KEPT_PIECES:
-            self[piece] = out
-        return out
-
-
-class _Chunks(dict):
-    """Encodings of chunks (see ``CHUNKS``), put together from their pieces."""
-
-    def __init__(self, vocabulary: Vocabulary):
-        super().__init__()
-        self.pieces = _Pieces(vocabulary)
-
-    def __missing__(self, chunk: str) -> bytes:
-        out = b"".join(map(self.pieces.__getitem__, SPLIT.findall(chunk)))
-        if len(self) < KEPT_CHUNKS:
-            self[chunk] = out
-        return out
+        return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def encoder(vocabulary: Vocabulary):
     """A function from a text to its ids, as little-endian 32-bit integers."""
-    known = _Chunks(vocabulary)
+    known = _Words(vocabulary)
     return lambda text: b"".join(map(known.__getitem__, CHUNKS.findall(text)))
 
 
@@ -234,6 +227,7 @@ def encode_documents(docs: DataFrame, ranks: bytes, digests: bool = False) -> Da
                 else:
                     columns.append(pa.array([np.frombuffer(ids, "<i4") for ids in coded], pa.list_(pa.int32())))
                 yield pa.RecordBatch.from_arrays(columns, names=names)
+        release_memory()
 
     names = ["doc_id", "n_tokens"] + (["ids_sha256", "decoded_sha256"] if digests else ["ids"])
     kinds = "ids_sha256 string, decoded_sha256 string" if digests else "ids array<int>"

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,6 +41,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def release_memory() -> None:
+    """At the end of a task over texts: return memory that Arrow has no more use for.
+
+    Spark keeps Python processes for later tasks, and they would keep it too.
+    """
+    pa.default_memory_pool().release_unused()
+
+
 def small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     """Mark a stored table of fixed-width rows for broadcast if it has at most ``rows`` rows."""
     return F.broadcast(df) if df.count() <= rows else df

@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.common import stored
+from strata.llm.common import release_memory, stored
 
 TEXTS_PER_LANGUAGE = 2_000
 LEAST_COUNT = 2
@@ -145,5 +145,6 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
             yield pa.StructArray.from_arrays([pa.array([language for language, _ in pairs], pa.string()),
                                               pa.array([score for _, score in pairs], pa.float64())],
                                              names=["lang_pred", "score"])
+        release_memory()
 
     return docs.select(F.struct("*").alias("row"), found("text").alias("found")).select("row", "found.*")

@@ -30,7 +30,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.common import document_key, small, stored
+from strata.llm.common import document_key, release_memory, small, stored
 from strata.llm.components import components
 
 SHINGLE_WORDS = 4
@@ -73,6 +73,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
             prints = np.array([fingerprint(x.as_py(), shingle_words) for x in batch.column("text")], np.uint64)
             yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(prints.view(np.int64))],
                                              names=["key", "print"])
+        release_memory()
     rows = docs.select(document_key().alias("key"), "text")
     return rows.mapInArrow(run, f"key {rows.schema['key'].dataType.simpleString()}, print bigint")
 

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 import tiktoken
 
+from strata.llm import byte_bpe
 from strata.llm.byte_bpe import PrefixEncoding, Vocabulary, decode, encode_documents, encoder
 from strata.llm.queries import tokenizer_file
 from tests.llm.conftest import documents
@@ -72,3 +73,10 @@ def test_documents(spark, ranks, library):
     digest = encode_documents(docs.where("doc_id = 2"), ranks, digests=True).first()
     assert digest.decoded_sha256 == hashlib.sha256(b"x" * 5000).hexdigest()
     assert encode_documents(docs.limit(0), ranks).count() == 0
+
+
+def test_a_full_store_of_words_changes_nothing(vocabulary, library, rng, monkeypatch):
+    monkeypatch.setattr(byte_bpe, "KEPT_WORDS", 3)
+    encode = encoder(vocabulary)
+    for text in [*TEXTS, *(random_text(rng) for _ in range(20))]:
+        assert np.frombuffer(encode(text), "<u4").tolist() == library.encode_ordinary(text)
