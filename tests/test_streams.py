@@ -9,6 +9,7 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from strata import jobs
+from strata.schemas import RAW
 from strata.session import run_folder
 from strata.sources import extract
 from strata.sources.tables import read_table
@@ -80,3 +81,16 @@ def test_delivery_files_keep_every_line_in_order(spark):
         with open(_local(f"{folder}/{name}"), encoding="utf-8", newline="") as file:
             assert file.read() == "".join(line + "\n" for of, _, line in rows if of == name)
     assert extract.read_extract_lines(spark, _local(f"{folder}/b.csv")).count() == 2
+
+
+def test_batches_follow_the_size_of_the_table_not_its_files(spark):
+    root = run_folder(spark, "test-many-files")
+    row = ("SO1", "BK-1", 1, 20240101, 20240102, 20240103, 10, 1, 10)
+    lines = spark.createDataFrame([row] * 24, RAW["crm_sales_details"])
+    lines.repartition(12).write.parquet(f"{root}/crm_sales_details.parquet")
+    runs = os.path.dirname(_local(root))
+    before = set(os.listdir(runs))
+    assert dict(jobs.stream_quality_counts(spark, root).collect())["duplicate_line"] == 23
+    batches = [names for run in set(os.listdir(runs)) - before for folder, _, names in os.walk(f"{runs}/{run}")
+               if folder.endswith("/commits")]
+    assert [len([n for n in names if n.isdigit()]) for names in batches] == [1] * 2
