@@ -90,8 +90,9 @@ def test_batches_follow_the_size_of_the_table_not_its_files(spark):
     lines.repartition(12).write.parquet(f"{root}/crm_sales_details.parquet")
     runs = os.path.dirname(_local(root))
     before = set(os.listdir(runs))
+    assert jobs.stream_silver_sales(spark, root).count() == 24
     assert [tuple(r) for r in jobs.stream_sales_by_order_date(spark, root).collect()] == [(date(2024, 1, 1), 24, 240)]
     assert dict(jobs.stream_quality_counts(spark, root).collect())["duplicate_line"] == 23
     batches = [names for run in set(os.listdir(runs)) - before for folder, _, names in os.walk(f"{runs}/{run}")
                if folder.endswith("/commits")]
-    assert [len([n for n in names if n.isdigit()]) for names in batches] == [1] * 3
+    assert [len([n for n in names if n.isdigit()]) for names in batches] == [1] * 4
