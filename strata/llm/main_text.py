@@ -1,13 +1,15 @@
 """The main text of web pages.
 
-A page that marks its article (``article`` or ``main`` elements) is decided by
-its markup: text inside counts, except in menus, headers, footers, sidebars,
-notices, adverts, forms and reader comments.
-
-A page that marks none is compared with the other pages of its host.  Their
-sequences of text blocks go into one suffix array (``suffixes``); runs of whole
-blocks with at least ``REPEATED_WORDS`` words that stand on at least ``HOST_SHARE`` of
-the host's pages, and on two, are boilerplate and removed.  What only a few pages share
+Markup comes first.  Of a page that marks its article (``article`` or ``main``
+elements) only text inside counts, and on any page what stands in menus, headers, footers,
+sidebars, notices, adverts, forms and reader comments is left out.
+
+Then every page is compared with the other pages of its host.  Their sequences of text
+blocks go into one suffix array (``suffixes``); runs of whole blocks with at least
+``REPEATED_WORDS`` words that stand on many of the host's pages are boilerplate and
+removed.  Pages with and without a marked article are compared among themselves.  Many is
+``HOST_SHARE`` of the pages, and two.  Within marked articles, where a run is more likely
+the author's, it is ``ARTICLE_SHARE`` of them, and ``ARTICLE_PAGES``.  What fewer pages share
 stays, and so do phrases that pages share inside their blocks.
 """
 
@@ -23,11 +25,13 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.common import stored
+from strata.llm.common import small, stored
 from strata.llm.suffixes import INTERVAL, repeated_intervals, shortest_runs
 
 REPEATED_WORDS = 5
 HOST_SHARE = 0.2
+ARTICLE_SHARE = 0.5
+ARTICLE_PAGES = 5
 
 # A quote opens a value only after an equals sign.  Nothing is tried twice, so broken markup takes no longer.
 _TOKEN = re.compile(
@@ -168,7 +172,7 @@ def _without_boilerplate(pages: DataFrame) -> DataFrame:
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for seq, texts in zip(batch.column("seq"), batch.column("blocks").to_pylist()):
-                host = (seq["host"].as_py() or "").encode()
+                host = f"{seq['host'].as_py() or ''}\n{seq['marked']}".encode()
                 tokens = [xxhash.xxh3_128_digest(host + b"\n" + text.encode("utf-8", "surrogatepass")) for text in texts]
                 ahead, behind = shortest_runs([len(text.split()) for text in texts], REPEATED_WORDS)
                 yield pa.RecordBatch.from_arrays(
@@ -177,19 +181,24 @@ def _without_boilerplate(pages: DataFrame) -> DataFrame:
                      pa.array(tokens, pa.binary())], names=["seq", "pos", "ahead", "behind", "token"])
 
     host = F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1))
-    key = F.struct(host.alias("host"), F.xxhash64("blocks").alias("text_hash"))
+    key = F.struct(host.alias("host"), "marked", F.xxhash64("blocks").alias("text_hash"))
     texts = pages.select(key.alias("seq"), "blocks").where(F.size("blocks") > 0)
     kind = texts.schema["seq"].dataType.simpleString()
     tokens = stored(texts.mapInArrow(hashed, f"seq {kind}, pos int, ahead int, behind int, token binary"), "page-blocks")
     found = repeated_intervals(tokens)
-    hosts = texts.select("seq").distinct().groupBy("seq.host").agg(F.count("*").alias("pages"))
-    shared = (found.select("seq", *INTERVAL).distinct().groupBy("seq.host", *INTERVAL).agg(F.count("*").alias("n"))
-              .join(hosts, "host").where((F.col("n") > 1) & (F.col("n") >= F.col("pages") * F.lit(HOST_SHARE))).select(*INTERVAL))
-    covered = (found.join(shared, INTERVAL)
-               .select("seq", F.explode(F.sequence("start", F.col("start") + F.col("length") - 1)).alias("pos"))
-               .groupBy("seq").agg(F.collect_set("pos").alias("covered")))
+    compared = ["host", "marked"]
+    hosts = tokens.select("seq").distinct().groupBy("seq.host", "seq.marked").agg(F.count("*").alias("pages"))
+    many = F.when(F.col("marked"), F.greatest(F.lit(ARTICLE_PAGES), F.col("pages") * F.lit(ARTICLE_SHARE))).otherwise(
+        F.greatest(F.lit(2), F.col("pages") * F.lit(HOST_SHARE)))
+    shared = (found.select("seq", *INTERVAL).distinct().groupBy("seq.host", "seq.marked", *INTERVAL).agg(F.count("*").alias("n"))
+              .join(hosts, compared).where(F.col("n") >= many).select(*compared, *INTERVAL))
+    covered = stored(found.select("seq.host", "seq.marked", "*").join(shared, [*compared, *INTERVAL])
+                     .select("seq", F.explode(F.sequence("start", F.col("start") + F.col("length") - 1)).alias("pos"))
+                     .groupBy("seq").agg(F.collect_set("pos").alias("covered")), "boilerplate")
+    if covered.isEmpty():
+        return pages.select("page_id", "url", "blocks")
     unique = F.filter("blocks", lambda _, i: ~F.array_contains(F.coalesce("covered", F.array().cast("array<int>")), i))
-    return (pages.withColumn("seq", key).join(covered, "seq", "left")
+    return (pages.withColumn("seq", key).join(small(covered), "seq", "left")
             .select("page_id", "url", unique.alias("blocks")))
 
 
@@ -199,9 +208,5 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     Blocks are in page order, joined by one space; a page without main text, or
     with NULL html, has an empty text.  Repeated rows are kept.
     """
-    parsed = stored(_parsed(pages), "parsed-pages")
-    rest = parsed.where("NOT marked")
-    if not rest.where(F.size("blocks") > 0).isEmpty():
-        rest = _without_boilerplate(rest)
-    columns = "page_id", "url", F.array_join("blocks", " ").alias("text")
-    return parsed.where("marked").select(*columns).unionByName(rest.select(*columns))
+    found = _without_boilerplate(stored(_parsed(pages), "parsed-pages"))
+    return found.select("page_id", "url", F.array_join("blocks", " ").alias("text"))

@@ -94,3 +94,13 @@ def test_pages_that_only_name_the_tag_are_compared(spark):
     rows = [(i, f"http://a.example/{i}", page.format(f"Text {i}", end)) for i, end in enumerate(rest)]
     found = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, PAGES)).collect()}
     assert found == {i: f"Text {i}" for i in range(len(rest))}
+
+
+def test_marked_articles_are_compared_with_others_of_their_host(spark):
+    page = "<nav>Home</nav><article><p>{}</p><div>Read our latest offers and news here</div></article>"
+    few = "<article><p>Two authors may quote the same passage</p><p>{}</p></article>"
+    rows = [(i, f"http://a.example/{i}", page.format(f"Text {i}")) for i in range(6)]
+    rows += [(i, f"http://b.example/{i}", few.format(i)) for i in range(10, 14)]
+    found = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, PAGES)).collect()}
+    assert found == {i: f"Text {i}" for i in range(6)} | {
+        i: f"Two authors may quote the same passage {i}" for i in range(10, 14)}
