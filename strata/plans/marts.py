@@ -11,7 +11,7 @@ amount is NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions import fold_key
@@ -19,6 +19,9 @@ from strata.operators.joins import join_totals, versions_at
 from strata.operators.keys import assign_keys, band_limits
 from strata.session import shared_dir
 
+# At most so many repeated keys of a dimension are sent to every task.
+BROADCAST_KEYS = 500_000
+
 
 def _sum(c: str, name: str | None = None):
     return F.sum(c).alias(name or c)
@@ -247,6 +250,30 @@ def monthly_sales_from_lines(sales: DataFrame, customer_rows: DataFrame, product
         F.sum(name).cast("long").alias(name) for name in ("sales_amount", "order_count", "customer_count", "line_count")])
 
 
+def _repeated_keys(rows: DataFrame, key: Column, name: str) -> DataFrame:
+    """Keys held by several dimension rows, with their number as ``<name>_rows``."""
+    found = (rows.select(key.alias(name)).filter(F.col(name).isNotNull())
+                 .groupBy(name).agg(F.count(F.lit(1)).alias(f"{name}_rows")).filter(F.col(f"{name}_rows") > 1))
+    shared_dir(rows.sparkSession)
+    found = found.checkpoint()
+    return F.broadcast(found) if found.count() <= BROADCAST_KEYS else found
+
+
+def monthly_totals_from_lines(sales: DataFrame, customer_rows: DataFrame, product_rows: DataFrame) -> DataFrame:
+    """Amount and lines per month of :func:`monthly_sales`, computed from cleaned lines.
+
+    As in the fact, a line counts once per pair of matching dimension rows.  Only keys that
+    a dimension repeats change a line's weight, so lines meet these alone.
+    """
+    lines = sales.select(fold_key("sls_prd_key").alias("__pk"), F.col("sls_cust_id").alias("__cid"),
+                         F.trunc("sls_order_dt", "month").alias("month_start"), "sls_sales")
+    weighted = (lines.join(_repeated_keys(product_rows, fold_key("product_number"), "__pk"), "__pk", "left")
+                     .join(_repeated_keys(customer_rows, F.col("customer_id"), "__cid"), "__cid", "left"))
+    times = F.coalesce("__pk_rows", F.lit(1)) * F.coalesce("__cid_rows", F.lit(1))
+    return weighted.groupBy("month_start").agg(F.sum(F.col("sls_sales") * times).cast("long").alias("sales_amount"),
+                                               F.sum(times).cast("long").alias("line_count"))
+
+
 def customer_cohorts(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Per month of first order and month since: customers who ordered, their share of the cohort and their amount.
 

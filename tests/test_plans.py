@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from strata import jobs
+from strata.plans import marts
 from tests.conftest import data_dir
 
 
@@ -39,3 +42,12 @@ def test_scan_prunes_columns(spark):
 def test_birthdate_range_filter_reaches_the_scan(spark):
     plan = plan_of(jobs.check_birthdate_range(spark, data_dir("sf0.001")))
     assert "PushedFilters: [IsNotNull(bdate), Or(LessThan(bdate,1924-01-01),GreaterThan(bdate,2026-01-01))]" in plan
+
+
+def test_monthly_totals_do_not_shuffle_lines(spark):
+    sales = jobs.silver_sales(spark, data_dir("odd"))
+    dimensions = jobs._dimension_rows(spark, data_dir("odd"))
+    totals = marts.monthly_totals_from_lines(sales, *dimensions)
+    assert set(re.findall(r"hashpartitioning\((\w+)#", plan_of(totals))) == {"month_start"}
+    whole = marts.monthly_sales_from_lines(sales, *dimensions).select(totals.columns)
+    assert sorted(map(str, totals.collect())) == sorted(map(str, whole.collect()))
