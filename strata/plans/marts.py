@@ -19,6 +19,8 @@ from strata.operators.joins import join_totals, versions_at
 from strata.operators.keys import assign_keys, band_limits
 from strata.session import shared_dir
 
+# Sales lines that one task sums by groups of few lines each.
+LINES_PER_TASK = 250_000
 # At most so many repeated keys of a dimension are sent to every task.
 BROADCAST_KEYS = 500_000
 
@@ -172,6 +174,16 @@ def late_orders(sales: DataFrame) -> DataFrame:
                           F.datediff("latest_earlier_order_date", "order_date").alias("days_late")))
 
 
+def _sum_lines(sales: DataFrame, group: dict[str, Column], *sums: Column) -> DataFrame:
+    """Cleaned sales lines summed by groups that hold few lines each, such as customer and month.
+
+    Sums of a whole input split would be nearly as many as its lines, all in one task's
+    memory.  Lines are therefore dealt by group first, to as many tasks as their number asks for.
+    """
+    tasks = max(int(sales.sparkSession.conf.get("spark.sql.shuffle.partitions")), sales.count() // LINES_PER_TASK)
+    return sales.withColumns(group).repartition(tasks, *group).groupBy(*group).agg(*sums)
+
+
 def _line_totals(sales: DataFrame, *group) -> DataFrame:
     """Cleaned sales lines summed by folded product number, customer id and ``group``."""
     return (sales.groupBy(fold_key("sls_prd_key").alias("__pk"), F.col("sls_cust_id").alias("__cid"), *group)
@@ -280,9 +292,9 @@ def customer_cohorts(sales: DataFrame, customers: DataFrame) -> DataFrame:
     Only customers of the cleaned table count.  Lines are summed by customer and
     month first, so a customer with very many lines adds one row per month.
     """
-    months = (sales.filter(F.col("sls_order_dt").isNotNull() & F.col("sls_cust_id").isNotNull())
-                   .groupBy("sls_cust_id", F.trunc("sls_order_dt", "month").alias("month"))
-                   .agg(F.sum("sls_sales").alias("sales_amount"))
+    dated = sales.filter(F.col("sls_order_dt").isNotNull() & F.col("sls_cust_id").isNotNull())
+    months = (_sum_lines(dated, {"sls_cust_id": F.col("sls_cust_id"), "month": F.trunc("sls_order_dt", "month")},
+                         F.sum("sls_sales").alias("sales_amount"))
                    .join(customers.select(F.col("cst_id").alias("sls_cust_id")), "sls_cust_id", "left_semi"))
     first = months.groupBy("sls_cust_id").agg(F.min("month").alias("cohort_month"))
     sizes = first.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))

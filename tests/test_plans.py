@@ -44,6 +44,16 @@ def test_birthdate_range_filter_reaches_the_scan(spark):
     assert "PushedFilters: [IsNotNull(bdate), Or(LessThan(bdate,1924-01-01),GreaterThan(bdate,2026-01-01))]" in plan
 
 
+@pytest.mark.parametrize("name", ["customer_cohorts"])
+def test_lines_are_dealt_by_group_before_they_are_summed(spark, monkeypatch, name):
+    # Without checkpoints the plan shows every step.
+    monkeypatch.setattr(type(spark.range(1)), "checkpoint", lambda df, eager=True: df)
+    monkeypatch.setattr(marts, "LINES_PER_TASK", 100)
+    plan = plan_of(getattr(jobs, name)(spark, data_dir("sf0.001")))
+    tasks = [int(n) for n in re.findall(r"hashpartitioning\(.*, (\d+)\), REPARTITION_BY_NUM", plan)]
+    assert tasks and min(tasks) > 8
+
+
 def test_monthly_totals_do_not_shuffle_lines(spark):
     sales = jobs.silver_sales(spark, data_dir("odd"))
     dimensions = jobs._dimension_rows(spark, data_dir("odd"))
