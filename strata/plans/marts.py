@@ -365,9 +365,9 @@ def customer_value_scores(sales: DataFrame, customers: DataFrame, bands: int = 5
     adds one row per order.  The customers' totals are checkpointed, since each
     score sorts them.
     """
-    orders = (sales.filter(F.col("sls_order_dt").isNotNull() & F.col("sls_cust_id").isNotNull())
-                   .groupBy(F.col("sls_cust_id").alias("customer_id"), "sls_ord_num")
-                   .agg(F.max("sls_order_dt").alias("last_order_date"), F.sum("sls_sales").alias("amount")))
+    dated = sales.filter(F.col("sls_order_dt").isNotNull() & F.col("sls_cust_id").isNotNull())
+    orders = _sum_lines(dated, {"customer_id": F.col("sls_cust_id"), "sls_ord_num": F.col("sls_ord_num")},
+                        F.max("sls_order_dt").alias("last_order_date"), F.sum("sls_sales").alias("amount"))
     totals = (orders.groupBy("customer_id")
                     .agg(F.max("last_order_date").alias("last_order_date"),
                          F.count("sls_ord_num").alias("order_count"),
