@@ -496,10 +496,10 @@ def recommend_products(sales: DataFrame, customers: DataFrame, current: DataFram
     ranks missing among those bought, so buyers and products are never paired with each other.  ``bought_later``
     tells whether the buyer did buy the product in ``year``.
     """
-    lines = (sales.filter(F.col("sls_order_dt").isNotNull() & F.col("sls_cust_id").isNotNull())
-                  .groupBy(F.col("sls_cust_id").alias("customer_id"), fold_key("sls_prd_key").alias("product"))
-                  .agg(F.max(F.year("sls_order_dt") < year).alias("earlier"), F.max(F.year("sls_order_dt") == year).alias("later"),
-                       F.max(F.year("sls_order_dt") == year - 1).alias("lately")))
+    dated = sales.filter(F.col("sls_order_dt").isNotNull() & F.col("sls_cust_id").isNotNull())
+    lines = _sum_lines(dated, {"customer_id": F.col("sls_cust_id"), "product": fold_key("sls_prd_key")},
+                       F.max(F.year("sls_order_dt") < year).alias("earlier"), F.max(F.year("sls_order_dt") == year).alias("later"),
+                       F.max(F.year("sls_order_dt") == year - 1).alias("lately"))
     # Any dated line shows that a product was sold before, also one of an unknown buyer.
     sold = sales.filter(F.year("sls_order_dt") < year).select(fold_key("sls_prd_key").alias("product")).distinct()
     on_sale = current.select(fold_key("prd_key").alias("product")).distinct().join(sold, "product", "left_semi")
