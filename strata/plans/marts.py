@@ -184,11 +184,11 @@ def _sum_lines(sales: DataFrame, group: dict[str, Column], *sums: Column) -> Dat
     return sales.withColumns(group).repartition(tasks, *group).groupBy(*group).agg(*sums)
 
 
-def _line_totals(sales: DataFrame, *group) -> DataFrame:
+def _line_totals(sales: DataFrame, **group: Column) -> DataFrame:
     """Cleaned sales lines summed by folded product number, customer id and ``group``."""
-    return (sales.groupBy(fold_key("sls_prd_key").alias("__pk"), F.col("sls_cust_id").alias("__cid"), *group)
-                 .agg(F.sum("sls_sales").alias("sales_amount"), F.sum("sls_quantity").alias("quantity"),
-                      F.count(F.lit(1)).alias("order_lines")))
+    return _sum_lines(sales, {"__pk": fold_key("sls_prd_key"), "__cid": F.col("sls_cust_id"), **group},
+                      F.sum("sls_sales").alias("sales_amount"), F.sum("sls_quantity").alias("quantity"),
+                      F.count(F.lit(1)).alias("order_lines"))
 
 
 def sales_by_country_category_year_from_lines(sales: DataFrame, customer_rows: DataFrame,
@@ -202,7 +202,7 @@ def sales_by_country_category_year_from_lines(sales: DataFrame, customer_rows: D
     product row and per matching customer row, exactly as in the fact.  The
     shuffles carry partial sums, not lines.
     """
-    partial = _line_totals(sales, F.year("sls_order_dt").alias("order_year"))
+    partial = _line_totals(sales, order_year=F.year("sls_order_dt"))
     measures = ["sales_amount", "quantity", "order_lines"]
     cats = product_rows.select(fold_key("product_number").alias("__pk"), "category")
     with_cat = join_totals(partial, cats, "__pk", ["category"], measures)
@@ -225,7 +225,7 @@ def category_share_by_year_from_lines(sales: DataFrame, customer_rows: DataFrame
     matching customer row (once when none matches).
     """
     dated = sales.filter(F.col("sls_order_dt").isNotNull())
-    partial = _line_totals(dated, F.year("sls_order_dt").alias("order_year"))
+    partial = _line_totals(dated, order_year=F.year("sls_order_dt"))
     cats = product_rows.select(fold_key("product_number").alias("__pk"), "category")
     by_cust = (join_totals(partial, cats, "__pk", ["category"], ["sales_amount"])
                .groupBy("__cid", "order_year", "category").agg(_sum("sales_amount")))
@@ -245,9 +245,9 @@ def monthly_sales_from_lines(sales: DataFrame, customer_rows: DataFrame, product
     As in the fact, a line counts once per matching product row and once per matching
     customer row, and each of these customer rows is a customer.
     """
-    month = F.trunc("sls_order_dt", "month").alias("month_start")
+    month = F.trunc("sls_order_dt", "month")
     numbers = product_rows.select(fold_key("product_number").alias("__pk"))
-    by_customer = (join_totals(_line_totals(sales, month), numbers, "__pk", [], ["sales_amount", "order_lines"])
+    by_customer = (join_totals(_line_totals(sales, month_start=month), numbers, "__pk", [], ["sales_amount", "order_lines"])
                    .groupBy("__cid", "month_start").agg(_sum("sales_amount"), _sum("order_lines")))
     rows = (customer_rows.select(F.col("customer_id").alias("__cid")).filter(F.col("__cid").isNotNull())
                          .groupBy("__cid").agg(F.count(F.lit(1)).alias("customer_count")))
@@ -255,7 +255,7 @@ def monthly_sales_from_lines(sales: DataFrame, customer_rows: DataFrame, product
     totals = by_customer.join(rows, "__cid", "left").select(
         "month_start", (F.col("sales_amount") * times).alias("sales_amount"), F.lit(0).alias("order_count"),
         F.coalesce("customer_count", F.lit(0)).alias("customer_count"), (F.col("order_lines") * times).alias("line_count"))
-    orders = sales.groupBy(month).agg(F.countDistinct("sls_ord_num").alias("order_count")).select(
+    orders = sales.groupBy(month.alias("month_start")).agg(F.countDistinct("sls_ord_num").alias("order_count")).select(
         "month_start", F.lit(None).cast("long").alias("sales_amount"), "order_count",
         F.lit(0).alias("customer_count"), F.lit(0).alias("line_count"))
     return totals.unionByName(orders).groupBy("month_start").agg(*[
@@ -340,9 +340,8 @@ def reconcile_sales_layers(sales: DataFrame, customer_rows: DataFrame, product_r
     A line gives one fact row for each pair of matching dimension rows.  Their
     number follows from the rows per key, so the fact is not built.
     """
-    lines = (sales.groupBy(fold_key("sls_prd_key").alias("__pk"), F.col("sls_cust_id").alias("__cid"),
-                           F.year("sls_order_dt").alias("order_year"))
-                  .agg(F.count(F.lit(1)).alias("lines"), F.sum("sls_sales").alias("amount")))
+    lines = _line_totals(sales, order_year=F.year("sls_order_dt")).withColumnsRenamed(
+        {"order_lines": "lines", "sales_amount": "amount"})
 
     def rows_per_key(rows, key, name):
         return rows.select(key).groupBy(name).agg(F.count(F.lit(1)).alias(f"{name}_rows"))
@@ -433,10 +432,8 @@ def forecast_category_demand(sales: DataFrame, customer_rows: DataFrame, product
     """
     month = (F.year("sls_order_dt") - (year - history)) * 12 + F.month("sls_order_dt") - 1
     last = history * 12
-    lines = (sales.filter(F.year("sls_order_dt").between(year - history, year))
-                  .groupBy(fold_key("sls_prd_key").alias("__pk"), F.col("sls_cust_id").alias("__cid"),
-                           month.alias("month"))
-                  .agg(F.sum(F.col("sls_quantity").cast("long")).alias("units")))
+    lines = _line_totals(sales.filter(F.year("sls_order_dt").between(year - history, year)), month=month).withColumnRenamed(
+        "quantity", "units")
     categories = product_rows.select(fold_key("product_number").alias("__pk"), "category")
     by_customer = (join_totals(lines, categories, "__pk", ["category"], ["units"])
                    .groupBy("__cid", "category", "month").agg(_sum("units")))

@@ -44,7 +44,8 @@ def test_birthdate_range_filter_reaches_the_scan(spark):
     assert "PushedFilters: [IsNotNull(bdate), Or(LessThan(bdate,1924-01-01),GreaterThan(bdate,2026-01-01))]" in plan
 
 
-@pytest.mark.parametrize("name", ["customer_cohorts", "customer_value_scores", "recommend_products"])
+@pytest.mark.parametrize("name", ["customer_cohorts", "customer_value_scores", "recommend_products",
+                                  "sales_by_country_category_year"])
 def test_lines_are_dealt_by_group_before_they_are_summed(spark, monkeypatch, name):
     # Without checkpoints the plan shows every step.
     monkeypatch.setattr(type(spark.range(1)), "checkpoint", lambda df, eager=True: df)
