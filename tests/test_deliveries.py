@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from strata import jobs
 from strata.plans import deliveries, loads, marts
@@ -140,6 +141,17 @@ def test_replaying_customer_changes_gives_the_dimension(spark, with_sales):
     assert deliveries.customer_changes(spark, lines, root, AS_OF).count() == len(changes)
 
 
+def test_customer_states_are_kept_for_changed_customers_only(spark, first):
+    root, given = start(spark, "test-states")
+    deliveries.start_raw_tables(given, f"{root}/raw")
+    # Made up: the second delivery has no customers, only a country of customer 5 and one of nobody.
+    lines = lines_of(spark, first + [(SECOND, "source_erp/loc_a101_2.csv", ["AW-00000005,DE", "AW-00000099,DE"])])
+    changes = deliveries.customer_changes(spark, lines, root, AS_OF).where(F.col("delivery_date") == F.lit(SECOND))
+    assert [(r.change, r.customer_id, r.country) for r in changes.collect()] == [("changed", 5, "Germany")]
+    states = read_table(spark, root, deliveries.CUSTOMER_STATES, parts=[str(SECOND)])
+    assert [r.customer_id for r in states.collect()] == [5]
+
+
 def test_a_withdrawn_delivery_leaves_nothing(spark, with_sales):
     root, given = start(spark, "test-withdraw")
     deliveries.start_raw_tables(given, f"{root}/raw")

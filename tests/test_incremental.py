@@ -64,6 +64,22 @@ def test_a_merge_writes_only_the_buckets_it_touches(spark):
     assert cleaned(spark, root, name) == multiset(rows_of(silver.silver_customers(raw.unionByName(new), AS_OF)))
 
 
+def test_a_merge_cleans_only_the_keys_of_new_rows(spark):
+    root, name = run_folder(spark, "test-merged-keys"), "crm_cust_info"
+    # Made up: many customers share each bucket with a new row.
+    raw = spark.range(200).selectExpr("id AS cst_id", "concat('CU', id) AS cst_key", "'Ann' AS cst_firstname", "'Lee' AS cst_lastname",
+                                      "'M' AS cst_marital_status", "'F' AS cst_gndr", "date'2025-01-01' AS cst_create_date")
+    incremental.stored_customers(spark, raw, root, AS_OF)
+    later = datetime(2026, 2, 1)
+    for first_name in ("Eve", "Zoe"):
+        new = raw.where("cst_id < 3").withColumns({"cst_firstname": F.lit(first_name), "cst_create_date": F.lit(date(2025, 3, 1))})
+        merged = incremental.merge_customers(spark, new, root, later)
+        assert merged.count() == 200
+        # The first name in order wins a tie on the date, also against a row that an earlier merge brought.
+        assert sorted((r.cst_id, r.cst_firstname) for r in merged.where(F.col("dwh_create_date") == F.lit(later)).collect()) == [
+            (i, "Eve") for i in range(3)]
+
+
 def test_a_reader_always_finds_one_whole_version(spark):
     root, seen, done = run_folder(spark, "test-readers"), [], threading.Event()
     replace_table(spark.range(5).selectExpr("0 AS n"), root, "t")
