@@ -65,3 +65,27 @@ def test_fact_keeps_lines_and_repeats_matches(spark):
     rows = fact_sales(sales, products, customers).select("order_number", "product_key", "customer_key").collect()
     assert sorted(map(tuple, rows), key=str) == [
         ("S1", 7, 1), ("S2", 7, 2), ("S2", 7, 3), ("S3", None, 2), ("S3", None, 3), ("S4", None, None)]
+
+
+def test_written_fact_does_not_shuffle_lines(spark, monkeypatch):
+    from strata.plans.gold import fact_sales
+    monkeypatch.setattr(type(spark.range(1)), "checkpoint", lambda df, eager=True: df.sparkSession.createDataFrame(df.collect(), df.schema))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        customers, products = jobs._dims(spark, data_dir("sf0.001"))
+        fact = fact_sales(jobs.silver_sales(spark, data_dir("sf0.001")), products, customers)
+        assert "Exchange hashpartitioning" not in fact._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.mark.parametrize("numbered", [True, False])
+def test_numbered_lookup_equals_a_join(spark, numbered):
+    from strata.operators.joins import lookup_keys, lookup_numbered
+    # Made-up ids around the ends of blocks, below zero and far apart; some have several rows, one has none.
+    ids = sorted([-65, -64, -1, 0, 0, 0, 1, 62, 63, 63, 64, 64, 127, 128, 9_000_000_000_000_000_000, 9_000_000_000_000_000_000])
+    keys = range(1, len(ids) + 1) if numbered else [len(ids) - i for i in range(len(ids))]
+    dim = spark.createDataFrame([(None, 100), *zip(ids, keys)], "id long, key long")
+    fact = spark.createDataFrame([(i,) for i in [*ids, None, 2, 61, 65, -2, -63, 500]], "number long")
+    found, joined = (lookup(fact, "number", dim, "id", "key").collect() for lookup in (lookup_numbered, lookup_keys))
+    assert sorted(map(str, found)) == sorted(map(str, joined))
