@@ -11,7 +11,7 @@ from strata import jobs
 from strata.plans import deliveries, loads, marts
 from strata.schemas import RAW, RAW_TABLES
 from strata.session import run_folder
-from strata.sources.tables import read_table
+from strata.sources.tables import read_table, version
 from tests.conftest import data_dir, rows_of
 
 AS_OF = datetime(2026, 1, 1)
@@ -171,6 +171,21 @@ def test_a_withdrawn_delivery_leaves_nothing(spark, with_sales):
     assert all(r.rows_before == r.rows_after for r in again)
 
 
+def test_a_withdrawal_keeps_what_was_cleaned_before_the_delivery(spark, with_sales):
+    root, given = start(spark, "test-withdraw-base")
+    # Made up: an order line from before all deliveries.
+    given["crm_sales_details"] = spark.createDataFrame([("SN0", "HE-1", 6, 20250101, 20250101, 20250101, 10, 2, 5)], RAW["crm_sales_details"])
+    deliveries.start_raw_tables(given, f"{root}/raw")
+    lines = lines_of(spark, with_sales)
+    deliveries.catch_up(spark, lines, root, AS_OF)
+    base = version(spark, f"{root}/raw", "crm_sales_details")["parts"]["base"]
+    made = version(spark, f"{root}/silver", "crm_sales_details")["made"]
+    deliveries.withdraw_delivery(spark, lines, FIRST, root, AS_OF)
+    left = version(spark, f"{root}/silver", "crm_sales_details")["made"]
+    assert [part for part, notes in made.items() if base in notes["sources"]] == [part for part, notes in left.items() if base in notes["sources"]]
+    assert sorted(r[0] for r in read_table(spark, f"{root}/silver", "crm_sales_details").select("sls_ord_num").collect()) == ["SN0", "SN2", "SN3"]
+
+
 def test_lines_with_wrong_separators_or_quotes_are_recovered(spark):
     root, given = start(spark, "test-recover")
     deliveries.start_raw_tables(given, root)
