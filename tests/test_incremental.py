@@ -64,6 +64,15 @@ def test_a_merge_writes_only_the_buckets_it_touches(spark):
     assert cleaned(spark, root, name) == multiset(rows_of(silver.silver_customers(raw.unionByName(new), AS_OF)))
 
 
+def test_customers_are_ranked_once_when_first_stored(spark, monkeypatch):
+    ranked, keep = [], silver.keep_latest
+    monkeypatch.setattr(silver, "keep_latest", lambda *args: ranked.append(1) or keep(*args))
+    raw = jobs.raw(spark, data_dir("odd"), "crm_cust_info")
+    stored = incremental.stored_customers(spark, raw, run_folder(spark, "test-ranked-once"), AS_OF)
+    assert len(ranked) == 1
+    assert multiset(rows_of(stored)) == multiset(rows_of(silver.silver_customers(raw, AS_OF)))
+
+
 def test_a_merge_cleans_only_the_keys_of_new_rows(spark):
     root, name = run_folder(spark, "test-merged-keys"), "crm_cust_info"
     # Made up: many customers share each bucket with a new row.
